@@ -10,116 +10,133 @@ success wins and is range-checked once: outside 1900-2100 gives null.
 
 from __future__ import annotations
 
+import re
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from servq.functions.text import col_of, trim_ws
-
-# English month names and abbreviations, mapped to their month numbers.
-_MONTHS = (
-    (r"jan(uary)?", 1),
-    (r"feb(ruary)?", 2),
-    (r"mar(ch)?", 3),
-    (r"apr(il)?", 4),
-    (r"may", 5),
-    (r"june?", 6),
-    (r"july?", 7),
-    (r"aug(ust)?", 8),
-    (r"sep(t(ember)?)?", 9),
-    (r"oct(ober)?", 10),
-    (r"nov(ember)?", 11),
-    (r"dec(ember)?", 12),
-)
-
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
+
+from servq.functions.text import WHITESPACE, col_of
+
+# English month names and abbreviations, with their month numbers.
+MONTHS = {
+    "january": 1, "february": 2, "march": 3, "april": 4, "may": 5, "june": 6,
+    "july": 7, "august": 8, "september": 9, "october": 10, "november": 11, "december": 12,
+    "jan": 1, "feb": 2, "mar": 3, "apr": 4, "jun": 6, "jul": 7, "aug": 8,
+    "sep": 9, "sept": 9, "oct": 10, "nov": 11, "dec": 12,
+}
 PIVOT_YEAR = 68
+FIRST_YEAR, LAST_YEAR = 1900, 2100
+
+_MONTH_RE = re.compile(r"\b(" + "|".join(sorted(MONTHS, key=len, reverse=True)) + r")\b", re.IGNORECASE)
+_FIELD_RE = re.compile(r"[0-9]+")
+_STANDALONE_RE = re.compile(r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])")
+_TRAILING_RE = re.compile(r"(?:^|[/.\-])([0-9]{2})$")
+_MONTH_DAYS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
+
+def _two_digit(yy: int) -> int:
+    return 2000 + yy if yy <= PIVOT_YEAR else 1900 + yy
+
+
+def _year_field(text: str) -> int | None:
+    if len(text) == 4:
+        return int(text)
+    if len(text) == 2:
+        return _two_digit(int(text))
+    return None
+
+
+def _valid(y: str, m: str, d: str) -> int | None:
+    """The year of (y, m, d) when it is a real calendar date."""
+    year = _year_field(y)
+    if year is None or not (1 <= len(m) <= 2 and 1 <= len(d) <= 2):
+        return None
+    month, day = int(m), int(d)
+    if not 1 <= month <= 12 or not 1 <= day <= _MONTH_DAYS[month - 1]:
+        return None
+    leap = (year % 4 == 0 and year % 100 != 0) or year % 400 == 0
+    if month == 2 and day == 29 and not leap:
+        return None
+    return year
+
+
+def _readings(fields: list[str]):
+    """(y, m, d) texts in month-day-year, year-month-day, day-month-year order."""
+    if len(fields) == 3:
+        a, b, c = fields
+        return ((c, a, b), (a, b, c), (c, b, a))
+    if len(fields) == 1 and len(fields[0]) == 8:
+        f = fields[0]
+        return ((f[4:], f[:2], f[2:4]), (f[:4], f[4:6], f[6:]), (f[4:], f[2:4], f[:2]))
+    if len(fields) == 1 and len(fields[0]) == 6:
+        f = fields[0]
+        return ((f[4:], f[:2], f[2:4]), (f[:2], f[2:4], f[4:]), (f[4:], f[2:4], f[:2]))
+    return ()
+
+
+def year_of(text: str | None) -> int | None:
+    """Reporting year of one date text, or None."""
+    if text is None:
+        return None
+    text = text.strip(WHITESPACE)
+    if not text:
+        return None
+    numeric = _MONTH_RE.sub(lambda m: str(MONTHS[m.group(1).lower()]), text)
+    year = None
+    for y, m, d in _readings(_FIELD_RE.findall(numeric)):
+        year = _valid(y, m, d)
+        if year is not None:
+            break
+    if year is None:
+        found = _STANDALONE_RE.search(text)
+        if found:
+            year = int(found.group(1))
+    if year is None:
+        found = _TRAILING_RE.search(text)
+        if found:
+            year = _two_digit(int(found.group(1)))
+    if year is None or not FIRST_YEAR <= year <= LAST_YEAR:
+        return None
+    return year
+
+
+# Ship this module's parser to Python workers by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@pandas_udf(IntegerType())
+def _year_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(year_of).astype("Int32")
 
 
-def _two_digit_year(yy: Column) -> Column:
-    return F.when(yy <= PIVOT_YEAR, yy + 2000).otherwise(yy + 1900)
-
-
-def _year_field(text: Column) -> Column:
-    """A year field: four digits as is, two digits through the 68 pivot."""
-    n = F.length(text)
-    value = text.try_cast("int")
-    return F.when(n == 4, value).when(n == 2, _two_digit_year(value))
-
-
-def _day_month_field(text: Column) -> Column:
-    return F.when(F.length(text).between(1, 2), text.try_cast("int"))
-
-
-def _valid_year(y: Column, m: Column, d: Column) -> Column:
-    """y when (y, m, d) is a real calendar date, else null (fields already integers)."""
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    days = (
-        F.when(m == 2, F.when(leap, 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    return F.when(y.isNotNull() & m.between(1, 12) & d.between(1, 31) & (d <= days), y)
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate `value` once and pass it to `body` (a one-element array transform).
+def reporting_year(date_text: Column | str) -> Column:
+    """Integer reporting year of a free-form date text (null when none can be read).
 
-    Keeps the expression tree small: without it every use of a field would
-    repeat the regular expressions that produce it, and optimiser rewrites
-    (such as pushing a year filter below the projection) copy the whole tree.
+    A vectorised (Arrow-batched) helper; `with_reporting_year` applies it to
+    distinct texts only.
     """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _reading(y: Column, m: Column, d: Column) -> Column:
-    ymd = F.struct(_year_field(y).alias("y"), _day_month_field(m).alias("m"), _day_month_field(d).alias("d"))
-    return _let(ymd, lambda r: _valid_year(r["y"], r["m"], r["d"]))
-
-
-def _year_from_fields(fields: Column) -> Column:
-    """First valid month-day-year, year-month-day, day-month-year reading of the
-    numeric fields: three fields, or one compact 8- or 6-digit field."""
-    s = F.substring
-    n = F.size(fields)
-    a, b, c = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
-    three = F.coalesce(_reading(c, a, b), _reading(a, b, c), _reading(c, b, a))
-    eight = F.coalesce(
-        _reading(s(a, 5, 4), s(a, 1, 2), s(a, 3, 2)),
-        _reading(s(a, 1, 4), s(a, 5, 2), s(a, 7, 2)),
-        _reading(s(a, 5, 4), s(a, 3, 2), s(a, 1, 2)),
-    )
-    six = F.coalesce(
-        _reading(s(a, 5, 2), s(a, 1, 2), s(a, 3, 2)),
-        _reading(s(a, 1, 2), s(a, 3, 2), s(a, 5, 2)),
-        _reading(s(a, 5, 2), s(a, 3, 2), s(a, 1, 2)),
-    )
-    return (
-        F.when(n == 3, three)
-        .when((n == 1) & (F.length(a) == 8), eight)
-        .when((n == 1) & (F.length(a) == 6), six)
-    )
-
-
-def _year_of_text(text: Column) -> Column:
-    numeric = text
-    for pattern, number in _MONTHS:
-        numeric = F.regexp_replace(numeric, rf"(?i)\b{pattern}\b", str(number))
-    fields = F.regexp_extract_all(numeric, F.lit(r"(\d+)"), 1)
-    standalone = F.regexp_extract(text, r"(?<![0-9])((19|20)[0-9]{2})(?![0-9])", 1)
-    trailing = F.regexp_extract(text, r"(?:^|[/.\-])([0-9]{2})$", 1)
-    year = F.coalesce(
-        _let(fields, _year_from_fields),
-        F.when(standalone != "", standalone.cast("int")),
-        F.when(trailing != "", _two_digit_year(trailing.cast("int"))),
-    )
-    return F.when(year.between(1900, 2100), year)
-
-
-def reporting_year(date_text: Column | str) -> Column:
-    """Integer reporting year of a free-form date text (null when none can be read)."""
-    text = trim_ws(col_of(date_text))
-    return _let(F.when(text != "", text), _year_of_text).cast("int")
+    return _year_udf(col_of(date_text))
 
 
 def with_reporting_year(df: DataFrame, source: str = "transaction_date", target: str = "dashboard_year") -> DataFrame:
-    """Adds integer `target`, the reporting year of the date text in `source`."""
-    return df.withColumn(target, reporting_year(source))
+    """Adds integer `target`, the reporting year of the date text in `source`.
+
+    Date texts repeat endlessly (a few thousand distinct values cover years of
+    responses), so the parse runs once per distinct text and the years are
+    joined back: a partial aggregation, a small size-checked broadcast, and no
+    per-row parsing of the fact table. Streams parse row by row.
+    """
+    if df.isStreaming:
+        return df.withColumn(target, reporting_year(source))
+    from servq.session import broadcast_if_small
+
+    texts = df.select(F.col(source).alias("_ry_text")).where(F.col("_ry_text").isNotNull()).distinct()
+    years = broadcast_if_small(texts.select("_ry_text", reporting_year("_ry_text").alias("_ry_year")))
+    joined = df.join(years, df[source] == years["_ry_text"], "left")
+    return joined.drop("_ry_text").withColumnRenamed("_ry_year", target)

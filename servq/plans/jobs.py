@@ -178,7 +178,7 @@ def demographic_distribution(spark: SparkSession, folder: str, variable: str = D
     """Zero-filled External/Internal/Total submissions per category of one profile variable."""
     rows = _listed_year_rows(spark, folder)
     firsts = demo.recode_demographics(
-        demo.one_row_per_submission(rows, ["dashboard_year"], ["service_type", variable])
+        demo.one_row_per_submission(rows, ["dashboard_year"], ["service_type", *demo.PROFILE_COLUMNS])
     )
     counts = demo.demographic_counts(firsts, ["dashboard_year"], [variable])
     return counts.select(

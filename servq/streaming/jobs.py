@@ -32,6 +32,9 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if os.path.isfile(path):
+        # A table stored as one file: watch its folder for files of that name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
