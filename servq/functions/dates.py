@@ -134,9 +134,9 @@ def with_reporting_year(df: DataFrame, source: str = "transaction_date", target:
     """
     if df.isStreaming:
         return df.withColumn(target, reporting_year(source))
-    from servq.session import broadcast_if_small
+    from servq.session import small_table
 
     texts = df.select(F.col(source).alias("_ry_text")).where(F.col("_ry_text").isNotNull()).distinct()
-    years = broadcast_if_small(texts.select("_ry_text", reporting_year("_ry_text").alias("_ry_year")))
+    years = small_table(texts.select("_ry_text", reporting_year("_ry_text").alias("_ry_year")))
     joined = df.join(years, df[source] == years["_ry_text"], "left")
     return joined.drop("_ry_text").withColumnRenamed("_ry_year", target)

@@ -31,7 +31,7 @@ from servq.operators import coverage as cov
 from servq.operators.demographics import demographic_counts, one_row_per_submission, recode_demographics
 from servq.operators.scoring import count_outstanding, service_scores, slice_aggregates
 from servq.operators.slicing import filter_office, selects_everything, with_listed_flag
-from servq.session import broadcast_if_small
+from servq.session import broadcast_if_small, small_table
 from servq.sources.catalog import conform_catalog
 from servq.sources.responses import conform_response_log
 from servq.sources.settings import read_settings
@@ -51,7 +51,8 @@ class Survey:
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_catalog(read_table_with_position(spark, folder, "service_catalog"))
+    """The conformed catalog, computed once (it is a small, size-checked dimension)."""
+    return small_table(conform_catalog(read_table_with_position(spark, folder, "service_catalog")))
 
 
 def load_settings(spark: SparkSession, folder: str) -> DataFrame:

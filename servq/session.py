@@ -40,7 +40,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
 
 
+# Small tables gathered once and re-created on the driver stay below this size.
+LOCAL_ROW_LIMIT = 50_000
+
+
 def broadcast_if_small(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking it holds at most `limit` rows."""
     rows = df.limit(limit + 1).count()
     return F.broadcast(df) if rows <= limit else df
+
+
+def small_table(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
+    """Compute a small derived table once and keep it as a broadcastable local table.
+
+    The rows are gathered only after checking there are at most `limit` of
+    them (a broadcast gathers them on the driver anyway); later plans then
+    reuse the result instead of recomputing its lineage. A larger table is
+    returned unchanged and joined the distributed way.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
