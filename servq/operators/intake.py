@@ -148,7 +148,13 @@ def office_aliases(catalog: DataFrame) -> DataFrame:
     """(alias, resolved_name, resolved_display): each code, name and display name
     mapped to the first catalog row carrying it, ordered by display name, type,
     service, then catalog position."""
-    order = F.struct("office_display_name", "type", "services", "catalog_pos")
+    # Catalog order puts missing values last, as a sorted listing does.
+    order = F.struct(
+        F.col("office_display_name").isNull(), F.col("office_display_name"),
+        F.col("type").isNull(), F.col("type"),
+        F.col("services").isNull(), F.col("services"),
+        F.col("catalog_pos"),
+    )
     refs = catalog.select(
         order.alias("_order"),
         "office",

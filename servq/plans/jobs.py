@@ -544,8 +544,7 @@ def demographic_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, y
 
 
 def raw_data_slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
-    rows = single(_slice(spark, folder, office, year, scope).rows())
-    return rows.drop("listed")
+    return _slice(spark, folder, office, year, scope).rows().drop("selected_office", "listed")
 
 
 # ---------------------------------------------------------------- settings

@@ -218,7 +218,7 @@ def write_report_bundle(
             "demographics": single(slices.demographics(rows)).select(
                 "ordinal", "section", "category", "external", "internal", "total"
             ),
-            "raw_data": single(rows).drop("listed"),
+            "raw_data": rows.drop("selected_office", "listed"),
             "summary": single(slices.summary(rows, worksheet)),
             "scores": single(slices.scorecard(worksheet, rows)).select(
                 "office", "office_display_name", "type", "service_name", "score_text", "rating", "ordinal"
