@@ -41,6 +41,7 @@ from servq.plans.slices import (
     single,
     tag_offices,
 )
+from servq.session import broadcast_if_small
 from servq.sources.grants import clean_grants as clean_grants_table
 from servq.sources.responses import load_import_template as template_rows
 from servq.sources.responses import nullify_blanks as nullify
@@ -161,16 +162,34 @@ def responded_services(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remarks_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-blank remarks per year and office, newest first."""
+    """Non-blank remarks per year and office, newest first.
+
+    Ranking all remarks of an office in one window would sort a hot office in
+    one task. Rows are instead ranked within (year, office, submission day),
+    and each day's offset comes from a small table of per-day counts, so the
+    largest sorted group is one office's remarks of one day.
+    """
     rows = _listed_year_rows(spark, folder).where(not_blank("remarks"))
-    return rows.select(
-        "row_seq", "dashboard_year", "office", "service_name", "submitted_at", "remarks",
-        _ordinal(
-            ["dashboard_year", "office"],
-            F.col("submitted_at").desc_nulls_last(),
-            F.col("transaction_date").desc_nulls_last(),
-            F.col("row_seq").asc(),
-        ).alias("ordinal"),
+    rows = rows.withColumn("_day", F.substring("submitted_at", 1, 10))
+    group = ["dashboard_year", "office"]
+    days = rows.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy(F.col("_day").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = days.select(*group, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = _ordinal(
+        [*group, "_day"],
+        F.col("submitted_at").desc_nulls_last(),
+        F.col("transaction_date").desc_nulls_last(),
+        F.col("row_seq").asc(),
+    )
+    ranked = rows.withColumn("_rank", within)
+    o = broadcast_if_small(offsets).alias("o")
+    r = ranked.alias("r")
+    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*group, "_day")]
+    return r.join(o, on, "inner").select(
+        "r.row_seq", "r.dashboard_year", "r.office", "r.service_name", "r.submitted_at", "r.remarks",
+        (F.col("o._offset") + F.col("r._rank")).cast("int").alias("ordinal"),
     )
 
 
