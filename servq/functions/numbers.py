@@ -12,13 +12,33 @@ from servq.functions.text import col_of
 _EXACT_LIMIT = 1e14
 
 
+def pct_sql(n: str, d: str) -> str:
+    """SQL text of `pct` for two SQL expressions (see `pct`)."""
+    n, d = f"CAST(({n}) AS DOUBLE)", f"CAST(({d}) AS DOUBLE)"
+    a = f"CAST(abs({n}) * 10000 AS BIGINT)"
+    b = f"greatest(CAST(abs({d}) AS BIGINT), 1)"
+    q = f"(({a} - {a} % {b}) div {b})"
+    r = f"({a} % {b})"
+    bump = f"CASE WHEN 2 * {r} > {b} OR (2 * {r} = {b} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    exact = f"signum({n}) * signum({d}) * ({q} + {bump}) / 100.0"
+    whole = f"{n} = floor({n}) AND {d} = floor({d}) AND abs({n}) < {_EXACT_LIMIT} AND abs({d}) < {_EXACT_LIMIT}"
+    return (
+        f"CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN 0.0 "
+        f"WHEN {whole} THEN {exact} + 0.0 "
+        f"ELSE bround(100.0 * {n} / {d}, 2) END"
+    )
+
+
 def pct(n: Column | str, d: Column | str) -> Column:
     """100 * n / d rounded to 2 decimals, exact ties to even; 0 when d is null or 0.
 
     Whole-number inputs are rounded exactly in integer arithmetic, so 1/32 gives
     3.12 and 3/32 gives 9.38 as the exact decimal rule demands. Fractional inputs
-    fall back to Spark's half-even rounding of the double quotient.
+    fall back to Spark's half-even rounding of the double quotient. Text inputs
+    are SQL expressions (usually column names) and build one SQL expression.
     """
+    if isinstance(n, str) and isinstance(d, str):
+        return F.expr(pct_sql(n, d))
     n, d = col_of(n).cast("double"), col_of(d).cast("double")
     whole = (
         (n == F.floor(n))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,28 +13,28 @@ from servq.config import (
     UNRATED_ORDINAL,
     Questionnaire,
 )
-from servq.functions.text import col_of, trim_ws
+from servq.functions.text import col_of
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
 def favourable_cells(q: Questionnaire = DEFAULT) -> Column:
     """Number of the row's items answered exactly 'Strongly Agree' or 'Agree'."""
-    return reduce(
-        add,
-        [F.when(F.col(c).isin(*q.favourable), 1).otherwise(0) for c in q.sqd_columns],
-    ).cast("long")
+    fav = _sql_list(q.favourable)
+    terms = [f"CASE WHEN {c} IN ({fav}) THEN 1 ELSE 0 END" for c in q.sqd_columns]
+    return F.expr("CAST(" + " + ".join(terms) + " AS BIGINT)")
 
 
 def scorable_cells(q: Questionnaire = DEFAULT) -> Column:
     """Number of the row's items that are answered and not 'Not applicable'."""
-    return reduce(
-        add,
-        [
-            F.when(
-                F.col(c).isNotNull() & (trim_ws(c) != "") & (F.col(c) != q.not_applicable), 1
-            ).otherwise(0)
-            for c in q.sqd_columns
-        ],
-    ).cast("long")
+    na = _sql_list([q.not_applicable])
+    terms = [
+        f"CASE WHEN {c} IS NOT NULL AND btrim({c}, ' \t\r\n') <> '' AND {c} <> {na} THEN 1 ELSE 0 END"
+        for c in q.sqd_columns
+    ]
+    return F.expr("CAST(" + " + ".join(terms) + " AS BIGINT)")
 
 
 def rating(score: Column | str) -> Column:

@@ -162,7 +162,7 @@ def sample_gap(count: str, transactions: str, sample: str):
     """Distance of the responses from the required sample, in percent of the sample."""
     return F.when(
         (F.col(transactions) <= 0) | (F.col(sample) <= 0), F.lit(0.0)
-    ).otherwise(pct(F.col(count) - F.col(sample), F.col(sample)))
+    ).otherwise(pct(f"{count} - {sample}", sample))
 
 
 def estimated_rate(count: str, transactions: str):

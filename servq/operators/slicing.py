@@ -69,32 +69,50 @@ def _listed_condition(df: DataFrame, keys: DataFrame, match_type: bool, name_fal
     return cond
 
 
+def _keys(catalog: DataFrame, match_type: bool, name_fallback: bool, keys: DataFrame | None) -> DataFrame:
+    """The listed-key table: given (already size-checked) or derived and checked here."""
+    if keys is not None and not match_type and not name_fallback:
+        return F.broadcast(keys)
+    return broadcast_if_small(listed_keys(catalog, match_type, name_fallback))
+
+
 def filter_listed(
-    df: DataFrame, catalog: DataFrame, match_type: bool = False, name_fallback: bool = False
+    df: DataFrame,
+    catalog: DataFrame,
+    match_type: bool = False,
+    name_fallback: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Rows whose service is listed in the catalog for the row's office.
 
     A row is listed when a catalog row with a non-null type has the same office
     code and the same trimmed service. Null services and null codes are never
     listed. A left-semi join against the catalog's key table, broadcast after
-    its size is checked, so the fact side is never shuffled for it.
+    its size is checked, so the fact side is never shuffled for it. `keys` may
+    pass a key table computed once for several jobs.
     """
-    keys = broadcast_if_small(listed_keys(catalog, match_type, name_fallback))
-    return df.join(keys, _listed_condition(df, keys, match_type, name_fallback), "left_semi")
+    k = _keys(catalog, match_type, name_fallback, keys)
+    return df.join(k, _listed_condition(df, k, match_type, name_fallback), "left_semi")
 
 
 def filter_unlisted(
-    df: DataFrame, catalog: DataFrame, match_type: bool = False, name_fallback: bool = False
+    df: DataFrame,
+    catalog: DataFrame,
+    match_type: bool = False,
+    name_fallback: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The complement of `filter_listed`: together they partition the input."""
-    keys = broadcast_if_small(listed_keys(catalog, match_type, name_fallback))
-    return df.join(keys, _listed_condition(df, keys, match_type, name_fallback), "left_anti")
+    k = _keys(catalog, match_type, name_fallback, keys)
+    return df.join(k, _listed_condition(df, k, match_type, name_fallback), "left_anti")
 
 
-def with_listed_flag(df: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_listed_flag(df: DataFrame, catalog: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Adds boolean `listed` with one pass over the rows (left join to distinct keys)."""
-    keys = broadcast_if_small(listed_keys(catalog).withColumn("_hit", F.lit(True)))
-    joined = df.join(keys, _listed_condition(df, keys, False, False), "left")
+    base = keys if keys is not None else listed_keys(catalog)
+    hits = base.withColumn("_hit", F.lit(True))
+    k = F.broadcast(hits) if keys is not None else broadcast_if_small(hits)
+    joined = df.join(k, _listed_condition(df, k, False, False), "left")
     return joined.withColumn("listed", F.coalesce(F.col("_hit"), F.lit(False))).drop(
         "_office", "_service", "_hit"
     )

@@ -41,7 +41,7 @@ from servq.plans.slices import (
     single,
     tag_offices,
 )
-from servq.session import broadcast_if_small
+from servq.session import broadcast_if_small, small_table
 from servq.sources.grants import clean_grants as clean_grants_table
 from servq.sources.responses import load_import_template as template_rows
 from servq.sources.responses import nullify_blanks as nullify
@@ -63,7 +63,7 @@ PAGE = 1
 def _listed_year_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Listed conformed rows with a reporting year: the per-office reports' rows."""
     survey = load_survey(spark, folder)
-    return filter_listed(survey.conformed.where(F.col("dashboard_year").isNotNull()), survey.catalog)
+    return filter_listed(survey.conformed.where(F.col("dashboard_year").isNotNull()), survey.catalog, keys=survey.keys)
 
 
 def _ordinal(partition, *order) -> F.Column:
@@ -290,12 +290,12 @@ def filter_year_job(spark: SparkSession, folder: str, year: int | None = REPORT_
 
 def filter_listed_job(spark: SparkSession, folder: str) -> DataFrame:
     survey = load_survey(spark, folder)
-    return filter_listed(survey.conformed, survey.catalog)
+    return filter_listed(survey.conformed, survey.catalog, keys=survey.keys)
 
 
 def unlisted_services(spark: SparkSession, folder: str) -> DataFrame:
     survey = load_survey(spark, folder)
-    rows = filter_unlisted(survey.conformed.where(F.col("dashboard_year").isNotNull()), survey.catalog)
+    rows = filter_unlisted(survey.conformed.where(F.col("dashboard_year").isNotNull()), survey.catalog, keys=survey.keys)
     return rows.select("dashboard_year", "office", "office_display_name", "service_name", "service_type").distinct()
 
 
@@ -325,7 +325,7 @@ def office_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _office_types(catalog: DataFrame) -> DataFrame:
-    tagged = tag_offices(catalog, codes=office_codes(catalog))
+    tagged = tag_offices(catalog, codes=small_table(office_codes(catalog)))
     return tagged.where(F.col("type").isNotNull()).select(F.col("selected_office").alias("office"), "type", "services")
 
 
@@ -412,10 +412,10 @@ def overall_response_rate(spark: SparkSession, folder: str) -> DataFrame:
     totals = worksheet_totals(spark, folder)
     subs = count_submissions(spark, folder)
     joined = totals.join(subs, ["dashboard_year", "office"], "left")
-    n = F.coalesce("submissions", F.lit(0))
+    rate = pct("coalesce(submissions, 0)", "total_transactions")
     return joined.select(
         "dashboard_year", "office",
-        F.when(F.col("total_transactions") <= 0, F.lit(0.0)).otherwise(pct(n, "total_transactions")).alias("response_rate"),
+        F.when(F.col("total_transactions") <= 0, F.lit(0.0)).otherwise(rate).alias("response_rate"),
     )
 
 
@@ -482,7 +482,7 @@ def grant_scoped_summary(spark: SparkSession, folder: str) -> DataFrame:
     slices = Slices(survey, scope=SCOPE_LISTED, years=years, codes=True, include_all=True)
     by_user = ["username", "dashboard_year"]
     rows = access.with_granted_users(
-        with_listed_flag(survey.conformed.where(F.col("dashboard_year").isin(*years)), survey.catalog)
+        with_listed_flag(survey.conformed.where(F.col("dashboard_year").isin(*years)), survey.catalog, survey.keys)
         .where(F.col("listed")),
         resolved,
     )

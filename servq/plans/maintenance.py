@@ -180,12 +180,12 @@ def duplicate_response_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     survey = load_survey(spark, folder)
-    return quality.response_quality_profile(with_listed_flag(survey.conformed, survey.catalog))
+    return quality.response_quality_profile(with_listed_flag(survey.conformed, survey.catalog, survey.keys))
 
 
 def write_in_catalog_candidates(spark: SparkSession, folder: str) -> DataFrame:
     survey = load_survey(spark, folder)
-    return quality.write_in_candidates(filter_unlisted(survey.conformed, survey.catalog))
+    return quality.write_in_candidates(filter_unlisted(survey.conformed, survey.catalog, keys=survey.keys))
 
 
 # ---------------------------------------------------------------- report bundle

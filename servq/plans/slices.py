@@ -25,12 +25,12 @@ from servq.config import (
     SUMMARY_METRICS,
     Questionnaire,
 )
-from servq.functions.numbers import pct
+from servq.functions.numbers import pct_sql
 from servq.functions.ratings import rating, score_text
 from servq.operators import coverage as cov
 from servq.operators.demographics import demographic_counts, one_row_per_submission, recode_demographics
 from servq.operators.scoring import count_outstanding, service_scores, slice_aggregates
-from servq.operators.slicing import filter_office, selects_everything, with_listed_flag
+from servq.operators.slicing import filter_office, listed_keys, selects_everything, with_listed_flag
 from servq.session import broadcast_if_small, small_table
 from servq.sources.catalog import conform_catalog
 from servq.sources.responses import conform_response_log
@@ -43,11 +43,23 @@ OFFICE_REFS = ("office", "office_name", "office_display_name")
 
 @dataclass
 class Survey:
-    """The three inputs every report reads."""
+    """The inputs every report reads, with the catalog's small lookup tables.
+
+    `keys` (listed office/service pairs) and `codes` (office codes) are
+    computed once from the size-checked catalog and broadcast wherever used.
+    """
 
     conformed: DataFrame
     catalog: DataFrame
     settings: DataFrame
+    keys: DataFrame | None = None
+    codes: DataFrame | None = None
+
+    def __post_init__(self):
+        if self.keys is None:
+            self.keys = small_table(listed_keys(self.catalog))
+        if self.codes is None:
+            self.codes = small_table(office_codes(self.catalog))
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +105,9 @@ def tag_offices(
     """Adds `selected_office`: one copy of each row per selection it belongs to.
 
     `office` is one selection (null, blank or 'All' select everything); `codes`
-    is a table of selections matched exactly against the row's code, name or
-    display name through a broadcast equi-join (no OR join); `include_all`
+    is a small, size-checked table of selections matched exactly against the
+    row's code, name or display name through a broadcast equi-join (no OR
+    join); `include_all`
     adds every row under 'All'.
     """
     parts = []
@@ -106,7 +119,7 @@ def tag_offices(
     if codes is not None:
         refs = F.array_distinct(F.array(*[F.col(c) for c in OFFICE_REFS]))
         exploded = df.withColumn("selected_office", F.explode(refs))
-        parts.append(exploded.join(broadcast_if_small(codes.select("selected_office").distinct()), "selected_office"))
+        parts.append(exploded.join(F.broadcast(codes.select("selected_office").distinct()), "selected_office"))
     if include_all:
         parts.append(df.withColumn("selected_office", F.lit(ALL_OFFICES)))
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -138,7 +151,7 @@ class Slices:
         self.scope = scope
         self.years = [int(y) for y in years]
         self.office = office
-        self.codes = office_codes(survey.catalog) if codes else None
+        self.codes = survey.codes if codes else None
         self.include_all = include_all
         self.q = q
 
@@ -148,7 +161,7 @@ class Slices:
     def flagged_rows(self) -> DataFrame:
         """Conformed rows of the chosen years with a `listed` flag, tagged by selection."""
         rows = self.survey.conformed.where(F.col("dashboard_year").isin(*self.years))
-        return self._tag(with_listed_flag(rows, self.survey.catalog))
+        return self._tag(with_listed_flag(rows, self.survey.catalog, self.survey.keys))
 
     def rows(self) -> DataFrame:
         """The slice rows: listed rows unless the scope is all services."""
@@ -244,29 +257,27 @@ def summary_rows(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     `stats` holds total_transactions, total_services and the counts of
     `slice_aggregates` and `count_outstanding` (null for an empty slice).
     """
-    z = {c: F.coalesce(F.col(c), F.lit(0)) for c in (
+    z = {c: f"coalesce({c}, 0)" for c in (
         "submissions", "aware", "cc2_favourable", "cc2_answered", "cc3_favourable",
         "cc3_answered", "favourable", "scorable", "outstanding",
     )}
-    transactions = F.coalesce(F.col("total_transactions"), F.lit(0.0))
+    transactions = "coalesce(total_transactions, 0.0)"
     values = [
         z["submissions"],
         transactions,
-        F.when(transactions <= 0, F.lit(0.0)).otherwise(pct(z["submissions"], transactions)),
-        pct(z["aware"], z["submissions"]),
-        pct(z["cc2_favourable"], z["cc2_answered"]),
-        pct(z["cc3_favourable"], z["cc3_answered"]),
-        pct(z["favourable"], z["scorable"]),
+        f"CASE WHEN {transactions} <= 0 THEN 0.0 ELSE {pct_sql(z['submissions'], transactions)} END",
+        pct_sql(z["aware"], z["submissions"]),
+        pct_sql(z["cc2_favourable"], z["cc2_answered"]),
+        pct_sql(z["cc3_favourable"], z["cc3_answered"]),
+        pct_sql(z["favourable"], z["scorable"]),
         z["outstanding"],
-        F.coalesce(F.col("total_services"), F.lit(0)),
+        "coalesce(total_services, 0)",
     ]
-    metrics = F.array(
-        *[
-            F.struct(F.lit(i).alias("ordinal"), F.lit(name).alias("metric"), v.cast("double").alias("value"))
-            for i, (name, v) in enumerate(zip(SUMMARY_METRICS, values), start=1)
-        ]
+    rows = ", ".join(
+        f"named_struct('ordinal', {i}, 'metric', '{name}', 'value', CAST({v} AS DOUBLE))"
+        for i, (name, v) in enumerate(zip(SUMMARY_METRICS, values), start=1)
     )
-    return stats.select(*by, F.explode(metrics).alias("_m")).select(*by, "_m.ordinal", "_m.metric", "_m.value")
+    return stats.selectExpr(*by, f"explode(array({rows})) AS _m").select(*by, "_m.ordinal", "_m.metric", "_m.value")
 
 
 def single(df: DataFrame) -> DataFrame:

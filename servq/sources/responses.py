@@ -51,6 +51,10 @@ IMPORT_TEMPLATE_COLUMNS = (
 LOG_COLUMNS = RESPONSE_COLUMNS + ("row_seq",)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def to_current_layout(df: DataFrame) -> DataFrame:
     """Any log layout as the current 31 columns plus row_seq, absent columns null.
 
@@ -59,17 +63,16 @@ def to_current_layout(df: DataFrame) -> DataFrame:
     """
     present = set(df.columns)
 
-    def source(c: str):
+    def source(c: str) -> str:
         if c in present:
-            return F.col(c)
+            return f"CAST({_quoted(c)} AS STRING)"
         legacy = next((k for k, v in LEGACY_RENAMES.items() if v == c and k in present), None)
         if legacy is not None:
-            return F.col(legacy)
-        return F.lit(None)
+            return f"CAST({_quoted(legacy)} AS STRING)"
+        return "CAST(NULL AS STRING)"
 
-    cols = [source(c).cast("string").alias(c) for c in RESPONSE_COLUMNS]
-    seq = F.col("row_seq").cast("long") if "row_seq" in present else F.lit(None).cast("long")
-    return df.select(*cols, seq.alias("row_seq"))
+    seq = "CAST(row_seq AS BIGINT)" if "row_seq" in present else "CAST(NULL AS BIGINT)"
+    return df.selectExpr(*[f"{source(c)} AS {c}" for c in RESPONSE_COLUMNS], f"{seq} AS row_seq")
 
 
 def nullify_blanks(df: DataFrame, na_literal: bool = False) -> DataFrame:
@@ -78,14 +81,15 @@ def nullify_blanks(df: DataFrame, na_literal: bool = False) -> DataFrame:
     With `na_literal`, the text 'NA' (how spreadsheets write a missing value) is
     null too. Non-text columns are unchanged. Idempotent.
     """
-    def fix(c: str):
-        value = blank_to_null(F.col(c))
-        if na_literal:
-            value = F.when(F.col(c) != "NA", value)
-        return value.alias(c)
-
-    return df.select(
-        *[fix(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields]
+    blank = "btrim({c}, ' \t\r\n') = ''"
+
+    def fix(name: str) -> str:
+        c = _quoted(name)
+        cond = blank.format(c=c) + (f" OR {c} = 'NA'" if na_literal else "")
+        return f"CASE WHEN {cond} THEN NULL ELSE {c} END AS {c}"
+
+    return df.selectExpr(
+        *[fix(f.name) if isinstance(f.dataType, StringType) else _quoted(f.name) for f in df.schema.fields]
     )
 
 
