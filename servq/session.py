@@ -51,16 +51,16 @@ def broadcast_if_small(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataF
 
 
 def small_table(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
-    """Compute a small derived table once and keep it, broadcast-ready, for later plans.
+    """Compute a small derived table once and keep it as a broadcastable local table.
 
-    The table is written once as a reliable checkpoint under the shared work
-    folder (so later plans read the result instead of recomputing its
-    lineage, and a lost executor loses nothing), then counted; only a table of
-    at most `limit` rows gets the broadcast hint. A larger one is returned for
-    ordinary distributed joins.
+    The rows are gathered only after checking there are at most `limit` of
+    them (a broadcast gathers them on the driver anyway); later plans then
+    reuse the result instead of recomputing its lineage. A larger table is
+    returned unchanged and joined the distributed way.
     """
-    work_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    if stored.limit(limit + 1).count() > limit:
-        return stored
-    return F.broadcast(stored)
+    # The limit sits inside the plan (not at its root), so Spark runs one job
+    # over all partitions instead of scanning them a few at a time.
+    rows = df.limit(limit + 1).repartition(1).collect()
+    if len(rows) > limit:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
