@@ -110,3 +110,38 @@ def number_in_scan_order(df: DataFrame, name: str = "_pos") -> DataFrame:
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
         .drop("_part", "_mid", "_first", "_offset")
     )
+
+
+def read_first_existing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read the first of `paths` that exists; an error names them all when none does."""
+    for path in paths:
+        if _exists(spark, path):
+            return read_path(spark, path)
+    raise FileNotFoundError(f"none of these tables exists: {paths}")
+
+
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A response log, or an empty table of `schema` when the path is missing or empty.
+
+    A zero-byte file (a log created but never written) reads as no rows.
+    """
+    if not _exists(spark, path) or _size(spark, path) == 0:
+        return spark.createDataFrame([], schema)
+    return read_path(spark, path)
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _status(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    fs, hpath = _status(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
