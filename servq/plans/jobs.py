@@ -109,10 +109,12 @@ def charter_awareness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charter_visibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered charter-visibility questions rating the charter easy to see, in percent, per year and office."""
     return _charter(spark, folder).select("dashboard_year", "office", "visibility")
 
 
 def charter_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered charter-helpfulness questions saying it helped very much, in percent, per year and office."""
     return _charter(spark, folder).select("dashboard_year", "office", "helpfulness")
 
 
@@ -127,11 +129,13 @@ def service_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_outstanding(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of services scoring at least 95 per year and office (counted from responses)."""
     scores = scoring.service_scores(_listed_year_rows(spark, folder), ["dashboard_year"])
     return scoring.count_outstanding(scores, ["dashboard_year", "office"])
 
 
 def rating_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service score with its adjectival rating band and band order."""
     scores = scoring.service_scores(_listed_year_rows(spark, folder), ["dashboard_year"])
     return scoring.rating_bands(scores).select(
         "dashboard_year", "office", "office_display_name", "service_type", "service_name", "score", "rating", "rating_ordinal"
@@ -156,6 +160,7 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def responded_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct service names that received listed responses, per year."""
     rows = _listed_year_rows(spark, folder).where(not_blank("service_name"))
     names = rows.select("dashboard_year", "service_name").distinct()
     return names.withColumn("ordinal", _ordinal(["dashboard_year"], F.col("service_name")))
@@ -206,6 +211,7 @@ def demographic_distribution(spark: SparkSession, folder: str, variable: str = D
 
 
 def demographic_series(spark: SparkSession, folder: str, variable: str = DEMOGRAPHIC_VARIABLE) -> DataFrame:
+    """Long form of the demographic distribution (External, Internal, Total) for charts."""
     dist = demographic_distribution(spark, folder, variable)
     series = F.array(
         *[F.struct(F.lit(s).alias("series"), F.col(c).alias("count")) for s, c in
@@ -220,14 +226,17 @@ def demographic_series(spark: SparkSession, folder: str, variable: str = DEMOGRA
 
 
 def conform_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog with its seven standard columns, input positions and repaired display names."""
     return load_catalog(spark, folder)
 
 
 def match_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Case- and punctuation-free keys of each catalog row's office references."""
     return access.match_keys(load_catalog(spark, folder))
 
 
 def nullify_blanks(spark: SparkSession, folder: str) -> DataFrame:
+    """The current log with empty or white-space-only text turned into nulls."""
     return nullify(read_table(spark, folder, "survey_responses"))
 
 
@@ -238,6 +247,7 @@ def _logs_in_current_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log row's reporting year, read from its free-form transaction date."""
     from servq.functions.dates import with_reporting_year
 
     logs = _logs_in_current_layout(spark, folder).select("row_seq", "transaction_date")
@@ -245,27 +255,33 @@ def reporting_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log row's submission id, falling back through the available id columns."""
     return load_conformed(spark, folder).select("row_seq", "dashboard_response_id")
 
 
 def recode_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile values and the External/Internal bucket as demographic reports use them."""
     recoded = demo.recode_demographics(load_conformed(spark, folder))
     return recoded.select("row_seq", "service_bucket", "age_group", "sex", "region", "client_type")
 
 
 def read_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved worksheet settings in their eight typed columns."""
     return load_settings(spark, folder).drop("_pos")
 
 
 def clean_grants(spark: SparkSession, folder: str) -> DataFrame:
+    """Office grants without passwords: trimmed, blank rows dropped, distinct."""
     return clean_grants_table(read_table(spark, folder, "office_grants"))
 
 
 def load_import_template(spark: SparkSession, folder: str) -> DataFrame:
+    """Import-template rows as response-log rows, each its own submission."""
     return template_rows(read_table_with_position(spark, folder, "import_rows"))
 
 
 def one_row_per_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """The first row (smallest row_seq) of every submission, for respondent counts."""
     return demo.one_row_per_submission(load_conformed(spark, folder))
 
 
@@ -279,33 +295,39 @@ def default_office(catalog: DataFrame) -> str | None:
 
 
 def filter_office_job(spark: SparkSession, folder: str, office: str | None = None) -> DataFrame:
+    """Conformed rows of one office (by code, name or display name)."""
     survey = load_survey(spark, folder)
     office = default_office(survey.catalog) if office is None else office
     return filter_office(survey.conformed, office)
 
 
 def filter_year_job(spark: SparkSession, folder: str, year: int | None = REPORT_YEAR) -> DataFrame:
+    """Conformed rows of one reporting year."""
     return filter_year(load_conformed(spark, folder), year)
 
 
 def filter_listed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed rows whose service is listed in the catalog for their office."""
     survey = load_survey(spark, folder)
     return filter_listed(survey.conformed, survey.catalog, keys=survey.keys)
 
 
 def unlisted_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct write-in services respondents named, per reporting year."""
     survey = load_survey(spark, folder)
     rows = filter_unlisted(survey.conformed.where(F.col("dashboard_year").isNotNull()), survey.catalog, keys=survey.keys)
     return rows.select("dashboard_year", "office", "office_display_name", "service_name", "service_type").distinct()
 
 
 def resolve_offices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's office reference mapped to the catalog's office name and display name."""
     survey = load_survey(spark, folder)
     resolved = intake.resolve_offices(survey.conformed, survey.catalog, F.coalesce("office", "office_name"))
     return resolved.select("row_seq", "reference", "resolved_name", "resolved_display")
 
 
 def office_directory_of(catalog: DataFrame) -> DataFrame:
+    """Catalog offices with a display label and picker order."""
     coded = catalog.where(not_blank("office"))
     first = coded.groupBy("office").agg(
         F.min(F.struct("catalog_pos", "office_display_name", "office_name")).alias("_f")
@@ -321,6 +343,7 @@ def office_directory_of(catalog: DataFrame) -> DataFrame:
 
 
 def office_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog offices with a display label, sorted for office pickers."""
     return office_directory_of(load_catalog(spark, folder))
 
 
@@ -330,6 +353,7 @@ def _office_types(catalog: DataFrame) -> DataFrame:
 
 
 def office_service_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct service types each office offers."""
     types = _office_types(load_catalog(spark, folder)).select("office", "type").distinct()
     return types.withColumn("ordinal", _ordinal(["office"], F.col("type")))
 
@@ -346,6 +370,7 @@ def office_services(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_catalog_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog sequence numbers and office code for each expanded form row."""
     forms = intake.unique_forms(read_table(spark, folder, "survey_forms"))
     rows = intake.explode_services(forms)
     keyed = intake.attach_catalog_keys(rows, load_catalog(spark, folder))
@@ -353,15 +378,18 @@ def attach_catalog_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_grants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's grant resolved to one catalog office or to all offices."""
     return access.resolve_grants(clean_grants(spark, folder), load_catalog(spark, folder))
 
 
 def default_user(resolved: DataFrame) -> str | None:
+    """The smallest username with a valid grant (an example user for checks)."""
     first = resolved.where(F.col("valid")).select(F.min("username")).collect()
     return first[0][0] if first else None
 
 
 def restrict_to_grants(spark: SparkSession, folder: str, username: str | None = None) -> DataFrame:
+    """Conformed rows of the offices one user may see."""
     survey = load_survey(spark, folder)
     resolved = access.resolve_grants(clean_grants(spark, folder), survey.catalog)
     username = default_user(resolved) if username is None else username
@@ -378,18 +406,22 @@ def _forms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_service_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each form's final service list from ticked and typed services."""
     return intake.expand_service_selection(_forms(spark, folder)).select("submission_key", "final_services")
 
 
 def apply_skip_logic(spark: SparkSession, folder: str) -> DataFrame:
+    """Charter answers with visibility and helpfulness nulled for unaware respondents."""
     return intake.apply_skip_logic(_forms(spark, folder)).select("submission_key", "cc1", "cc2", "cc3")
 
 
 def fill_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine item answers per form and service, unanswered items defaulted."""
     return intake.fill_ratings(_forms(spark, folder))
 
 
 def reject_invalid_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Forms that fail validation, with the first rule each breaks."""
     _, rejected = intake.validate_forms(_forms(spark, folder))
     return rejected
 
@@ -402,6 +434,7 @@ def _all_offices_listed(survey: Survey, years) -> Slices:
 
 
 def worksheet_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and number of services on each office's worksheet per year."""
     survey = load_survey(spark, folder)
     ws = _all_offices_listed(survey, reporting_year_list(survey.conformed)).worksheet()
     totals = cov.worksheet_totals(ws, BY)
@@ -409,6 +442,7 @@ def worksheet_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overall_response_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions as a percentage of reported transactions, per year and office."""
     totals = worksheet_totals(spark, folder)
     subs = count_submissions(spark, folder)
     joined = totals.join(subs, ["dashboard_year", "office"], "left")
@@ -420,6 +454,7 @@ def overall_response_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def worksheet_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and latest save time of each office's worksheet per year."""
     survey = load_survey(spark, folder)
     ws = _all_offices_listed(survey, reporting_year_list(survey.conformed)).worksheet()
     status = cov.worksheet_status(ws, BY)
@@ -427,12 +462,14 @@ def worksheet_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage status of every worksheet service for every office and year."""
     survey = load_survey(spark, folder)
     ws = _all_offices_listed(survey, reporting_year_list(survey.conformed)).worksheet()
     return ws.select("dashboard_year", "office", "office_display_name", "type", "service_name", "response_count", "csm_coverage")
 
 
 def coverage_all_offices_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage worksheets with response rate and sample gap for every office and year."""
     survey = load_survey(spark, folder)
     slices = _all_offices_listed(survey, reporting_year_list(survey.conformed))
     rows = slices.rows()
@@ -447,6 +484,7 @@ def coverage_all_offices_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorecard_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Service scorecards for every office and reporting year in one run."""
     survey = load_survey(spark, folder)
     card = _all_offices_listed(survey, reporting_year_list(survey.conformed)).scorecard()
     return card.select(
@@ -468,6 +506,7 @@ def summary_all_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demographics_by_office_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32-row demographic report for every office (and all offices) and year."""
     survey = load_survey(spark, folder)
     years = [y for y in reporting_year_list(survey.conformed)]
     counts = Slices(survey, scope=SCOPE_LISTED, years=years, codes=True, include_all=True).demographics()
@@ -506,10 +545,12 @@ def _slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_Y
 
 
 def coverage_worksheet(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """The coverage worksheet of one office, year and scope."""
     return single(_slice(spark, folder, office, year, scope).worksheet())
 
 
 def service_universe(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """The services a slice's worksheet covers, in report order."""
     universe = single(_slice(spark, folder, office, year, scope).universe()).distinct()
     return universe.withColumn(
         "ordinal",
@@ -518,11 +559,13 @@ def service_universe(spark: SparkSession, folder: str, office=REPORT_OFFICE, yea
 
 
 def service_scorecard(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """Every worksheet service of a slice, rated by its score, in report order."""
     card = single(_slice(spark, folder, office, year, scope).scorecard())
     return card.select("office", "office_display_name", "type", "service_name", "score_pct", "score_text", "rating", "ordinal")
 
 
 def order_scorecard(spark: SparkSession, folder: str, page: int = PAGE, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the ordered service scorecard."""
     card = service_scorecard(spark, folder)
     low, high = page_size * (page - 1) + 1, page_size * page
     return card.where(F.col("ordinal").between(low, high)).select(
@@ -531,10 +574,12 @@ def order_scorecard(spark: SparkSession, folder: str, page: int = PAGE, page_siz
 
 
 def summary_metrics(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """The nine headline metrics of one office, year and scope."""
     return single(_slice(spark, folder, office, year, scope).summary())
 
 
 def sampling_insights(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """Per worksheet service: response rate, gap to the required sample, score and rating."""
     out = single(_slice(spark, folder, office, year, scope).insights())
     return out.select(
         "office", "office_display_name", "type", "service_name", "response_count", "sample_size",
@@ -543,11 +588,13 @@ def sampling_insights(spark: SparkSession, folder: str, office=REPORT_OFFICE, ye
 
 
 def coverage_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """Exportable coverage table of a slice with estimated response rate."""
     ws = single(_slice(spark, folder, office, year, scope).worksheet())
     return coverage_report_of(ws)
 
 
 def coverage_report_of(ws: DataFrame) -> DataFrame:
+    """The exportable coverage table of a worksheet."""
     return ws.select(
         "office_display_name", "service_name", "type", "csm_coverage", "total_transaction", "sample_size",
         "response_count", cov.estimated_rate("response_count", "total_transaction").alias("estimated_rate"),
@@ -558,11 +605,13 @@ def coverage_report_of(ws: DataFrame) -> DataFrame:
 
 
 def demographic_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """Respondent counts by age, sex, region and client type for one slice (32 rows)."""
     counts = single(_slice(spark, folder, office, year, scope).demographics())
     return counts.select("ordinal", "section", "category", "external", "internal", "total")
 
 
 def raw_data_slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+    """The conformed rows of one slice, as exported in the raw data table."""
     return _slice(spark, folder, office, year, scope).rows().drop("selected_office", "listed")
 
 
@@ -570,26 +619,31 @@ def raw_data_slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=
 
 
 def latest_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest saved settings row per office, year, type and service."""
     return cov.latest_settings(load_settings(spark, folder))
 
 
 def settings_for_year(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Current saved settings of one year, keyed like the worksheet."""
     return cov.settings_for_year(load_settings(spark, folder), year)
 
 
 def sample_size_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Required sample size of each saved service from its transaction count."""
     latest = cov.latest_settings(load_settings(spark, folder))
     return latest.select(*("office_name", "dashboard_year", "service_type", "service_name", "total_transaction"),
                          sample_size("total_transaction").alias("sample_size"))
 
 
 def parse_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved shortfall remarks split into selected reasons and 'Other' text."""
     settings = read_table_with_position(spark, folder, "coverage_settings", "settings_pos")
     parsed = settings.select("settings_pos", parse_reasons("remarks").alias("_r"))
     return parsed.select("settings_pos", "_r.selected", "_r.other_text")
 
 
 def serialize_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Edited shortfall reasons joined back into saved and display form."""
     edits = read_table_with_position(spark, folder, "worksheet_edits", "edit_pos")
     return edits.where(F.col("reasons").isNotNull()).select(
         "edit_pos",

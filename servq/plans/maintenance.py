@@ -164,6 +164,7 @@ def compact_settings_history(spark: SparkSession, folder: str, target: str | Non
 
 
 def write_settings_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The settings table written to its eight-column layout as a new snapshot."""
     base = target or os.path.join(run_folder(spark, "write_settings_snapshot"), "settings")
     sinks.write_settings_snapshot(load_settings(spark, folder).drop("_pos"), base)
     return sinks.read_latest_snapshot(spark, base)
@@ -173,17 +174,20 @@ def write_settings_snapshot(spark: SparkSession, folder: str, target: str | None
 
 
 def duplicate_response_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows appended twice by retried saves, with the first copy's row_seq."""
     current = quality.duplicate_rows(read_table(spark, folder, "survey_responses"), "survey_responses")
     legacy = quality.duplicate_rows(read_table(spark, folder, "legacy_responses"), "legacy_responses")
     return current.unionByName(legacy)
 
 
 def response_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of data problems in the response logs per reporting year."""
     survey = load_survey(spark, folder)
     return quality.response_quality_profile(with_listed_flag(survey.conformed, survey.catalog, survey.keys))
 
 
 def write_in_catalog_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Write-in services ranked per office by how often respondents name them."""
     survey = load_survey(spark, folder)
     return quality.write_in_candidates(filter_unlisted(survey.conformed, survey.catalog, keys=survey.keys))
 

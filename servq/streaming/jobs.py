@@ -50,6 +50,7 @@ def _run(query_builder, available_now: bool = True):
 
 
 def read_batches(spark: SparkSession, base: str, schema=None) -> DataFrame:
+    """All rows a stream has written to its per-batch folders."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(base)
 
@@ -89,6 +90,7 @@ def ingest_stream(
 
 
 def stream_ingest_forms(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Form intake run as a stream over survey_forms; returns the ingested rows."""
     from servq.plans.slices import load_catalog
 
     base = base or run_folder(spark, "stream_ingest_forms")
@@ -123,6 +125,7 @@ def running_scores(responses: DataFrame, catalog: DataFrame, sink: str, checkpoi
 
 
 def stream_running_scores(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Running row counts, scores and ratings per year and listed service, from a stream."""
     from servq.plans.slices import load_catalog
 
     base = base or run_folder(spark, "stream_running_scores")
@@ -167,6 +170,7 @@ def office_year_counts(
 
 
 def stream_office_year_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Running rows and exact distinct submissions per year and office, from a stream."""
     from servq.plans.slices import load_catalog
 
     base = base or run_folder(spark, "stream_office_year_counts")
