@@ -107,15 +107,23 @@ def filter_unlisted(
     return df.join(k, _listed_condition(df, k, match_type, name_fallback), "left_anti")
 
 
-def with_listed_flag(df: DataFrame, catalog: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Adds boolean `listed` with one pass over the rows (left join to distinct keys)."""
-    base = keys if keys is not None else listed_keys(catalog)
+def with_listed_flag(
+    df: DataFrame,
+    catalog: DataFrame,
+    keys: DataFrame | None = None,
+    match_type: bool = False,
+    name_fallback: bool = False,
+) -> DataFrame:
+    """Adds boolean `listed` with one pass over the rows (left join to distinct keys).
+
+    `keys` may pass a size-checked key table built with the same options.
+    """
+    base = keys if keys is not None else listed_keys(catalog, match_type, name_fallback)
     hits = base.withColumn("_hit", F.lit(True))
     k = F.broadcast(hits) if keys is not None else broadcast_if_small(hits)
-    joined = df.join(k, _listed_condition(df, k, False, False), "left")
-    return joined.withColumn("listed", F.coalesce(F.col("_hit"), F.lit(False))).drop(
-        "_office", "_service", "_hit"
-    )
+    joined = df.join(k, _listed_condition(df, k, match_type, name_fallback), "left")
+    drop = ["_office", "_service", "_hit"] + (["_type"] if match_type else [])
+    return joined.withColumn("listed", F.coalesce(F.col("_hit"), F.lit(False))).drop(*drop)
 
 
 def slice_responses(

@@ -146,8 +146,14 @@ class Slices:
         codes: bool = False,
         include_all: bool = False,
         q: Questionnaire = DEFAULT,
+        match_type: bool = False,
+        name_fallback: bool = False,
     ):
+        """`match_type` and `name_fallback` switch the listed test to also compare
+        the service type, and to match rows without a code by office name."""
         self.survey = survey
+        self.match_type = match_type
+        self.name_fallback = name_fallback
         self.scope = scope
         self.years = [int(y) for y in years]
         self.office = office
@@ -161,7 +167,12 @@ class Slices:
     def flagged_rows(self) -> DataFrame:
         """Conformed rows of the chosen years with a `listed` flag, tagged by selection."""
         rows = self.survey.conformed.where(F.col("dashboard_year").isin(*self.years))
-        return self._tag(with_listed_flag(rows, self.survey.catalog, self.survey.keys))
+        if self.match_type or self.name_fallback:
+            keys = small_table(listed_keys(self.survey.catalog, self.match_type, self.name_fallback))
+            flagged = with_listed_flag(rows, self.survey.catalog, keys, self.match_type, self.name_fallback)
+        else:
+            flagged = with_listed_flag(rows, self.survey.catalog, self.survey.keys)
+        return self._tag(flagged)
 
     def rows(self) -> DataFrame:
         """The slice rows: listed rows unless the scope is all services."""
@@ -285,5 +296,8 @@ def single(df: DataFrame) -> DataFrame:
     return df.drop(*BY)
 
 
-def one_slice(survey: Survey, office: str | None, year: int, scope: str, q: Questionnaire = DEFAULT) -> Slices:
-    return Slices(survey, scope=scope, years=[year], office=office if office is not None else ALL_OFFICES, q=q)
+def one_slice(
+    survey: Survey, office: str | None, year: int, scope: str, q: Questionnaire = DEFAULT, **options
+) -> Slices:
+    """Slices holding the single (office, year, scope) slice; options as for `Slices`."""
+    return Slices(survey, scope=scope, years=[year], office=office if office is not None else ALL_OFFICES, q=q, **options)

@@ -89,3 +89,11 @@ def test_all_slices_equal_single_slices(spark, folder):
 def test_display_name_repaired(spark, folder):
     names = {r["office"]: r["office_display_name"] for r in jobs.conform_catalog(spark, folder).collect()}
     assert names["LIB"] == "Library"
+
+
+def test_summary_with_type_matching(spark, folder):
+    from servq.plans.slices import load_survey, one_slice, single
+
+    slices = one_slice(load_survey(spark, folder), "All", 2025, "cc_listed_only", match_type=True)
+    got = single(slices.summary()).orderBy("ordinal").collect()
+    assert [r["value"] for r in got] == pytest.approx([3, 110, 2.73, 100, 66.67, 66.67, 88.46, 0, 4])
