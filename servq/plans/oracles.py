@@ -221,7 +221,7 @@ WITH c AS (SELECT *, row_number() OVER () AS pos FROM service_catalog WHERE trim
 f AS (SELECT office_code AS office, arg_min(
         coalesce(nullif(trim(office_display_name, {WS}), ''), nullif(trim(office_name, {WS}), ''), office_code), pos) AS raw_label
       FROM c GROUP BY office_code)
-SELECT office, raw_label AS label FROM f
+SELECT office, raw_label AS label, CAST(row_number() OVER (ORDER BY raw_label, office) AS INTEGER) AS ordinal FROM f
 """
 
 ORACLE_SQL: dict[str, str] = {
