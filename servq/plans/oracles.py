@@ -224,6 +224,42 @@ f AS (SELECT office_code AS office, arg_min(
 SELECT office, raw_label AS label, CAST(row_number() OVER (ORDER BY raw_label, office) AS INTEGER) AS ordinal FROM f
 """
 
+RESPONDED_SERVICES_SQL = CONFORMED + f"""
+SELECT dashboard_year, service_name,
+  CAST(row_number() OVER (PARTITION BY dashboard_year ORDER BY service_name) AS INTEGER) AS ordinal
+FROM (SELECT DISTINCT dashboard_year, service_name FROM listed WHERE trim(service_name, {WS}) <> '')
+"""
+
+RATING_BANDS_SQL = f"""
+SELECT dashboard_year, office, office_display_name, service_type, service_name, score,
+  CASE WHEN score IS NULL THEN 'NA' WHEN score < 60 THEN 'Poor' WHEN score < 80 THEN 'Fair'
+       WHEN score < 90 THEN 'Satisfactory' WHEN score < 95 THEN 'Very Satisfactory' ELSE 'Outstanding' END AS rating,
+  CAST(CASE WHEN score IS NULL THEN 6 WHEN score < 60 THEN 5 WHEN score < 80 THEN 4
+       WHEN score < 90 THEN 3 WHEN score < 95 THEN 2 ELSE 1 END AS INTEGER) AS rating_ordinal
+FROM ({SERVICE_SCORES_SQL})
+"""
+
+READ_SETTINGS_SQL = f"""
+SELECT coalesce(office_name, '') AS office_name,
+  CAST(trunc(try_cast(trim(dashboard_year, {WS}) AS DOUBLE)) AS INTEGER) AS dashboard_year,
+  coalesce(service_type, '') AS service_type, coalesce(service_name, '') AS service_name,
+  coalesce(csm_coverage, '') AS csm_coverage, try_cast(trim(total_transaction, {WS}) AS DOUBLE) AS total_transaction,
+  coalesce(remarks, '') AS remarks, coalesce(saved_at, '') AS saved_at
+FROM coverage_settings
+"""
+
+MATCH_KEYS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER () AS catalog_pos FROM service_catalog),
+d AS (SELECT *, CASE WHEN trim(office_display_name, {WS}) = '' OR office_display_name IS NULL
+                       OR length(trim(office_display_name, {WS})) < length(trim(office_name, {WS}))
+                     THEN office_name ELSE office_display_name END AS display FROM c)
+SELECT CAST(catalog_pos AS BIGINT) AS catalog_pos,
+  regexp_replace(lower(trim(office_code, {WS})), '[^a-z0-9]+', '_', 'g') AS office_key,
+  regexp_replace(lower(trim(office_name, {WS})), '[^a-z0-9]+', '_', 'g') AS name_key,
+  regexp_replace(lower(trim(display, {WS})), '[^a-z0-9]+', '_', 'g') AS display_key
+FROM d
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "response_counts": RESPONSE_COUNTS_SQL,
     "count_submissions": COUNT_SUBMISSIONS_SQL,
@@ -240,4 +276,8 @@ ORACLE_SQL: dict[str, str] = {
     "latest_settings": LATEST_SETTINGS_SQL,
     "duplicate_response_rows": DUPLICATE_ROWS_SQL,
     "office_directory": OFFICE_DIRECTORY_SQL,
+    "responded_services": RESPONDED_SERVICES_SQL,
+    "rating_bands": RATING_BANDS_SQL,
+    "read_settings": READ_SETTINGS_SQL,
+    "match_keys": MATCH_KEYS_SQL,
 }
