@@ -260,6 +260,36 @@ SELECT CAST(catalog_pos AS BIGINT) AS catalog_pos,
 FROM d
 """
 
+REJECT_INVALID_FORMS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (submission_key) * FROM survey_forms),
+g AS (
+  SELECT *,
+    coalesce(list_contains(services, 'Other/s'), false) AS has_other,
+    CASE WHEN coalesce(list_contains(services, 'Other/s'), false)
+      THEN len(list_filter(services, lambda x: x <> 'Other/s'))
+           + len(list_filter(list_transform(string_split_regex(coalesce(service_other, ''), '[;,]'),
+                                            lambda x: trim(x, {WS})), lambda x: x <> ''))
+      ELSE coalesce(len(services), 0) END AS n_final,
+    coalesce(list_bool_or(list_transform(ratings, lambda r: coalesce(list_contains(r, ''), false))), false) AS empty_item,
+    coalesce(starts_with(cc1, '4.'), false) AS unaware
+  FROM f
+)
+SELECT submission_key, reason AS reject_reason FROM (
+  SELECT submission_key, CASE
+    WHEN cc1 IS NULL OR trim(cc1, {WS}) = '' THEN 'cc1'
+    WHEN (cc2 IS NULL OR trim(cc2, {WS}) = '') AND NOT unaware THEN 'cc2'
+    WHEN (cc3 IS NULL OR trim(cc3, {WS}) = '') AND NOT unaware THEN 'cc3'
+    WHEN transaction_date IS NULL THEN 'transaction_date'
+    WHEN office IS NULL OR trim(office, {WS}) = '' THEN 'office'
+    WHEN service_type IS NULL OR trim(service_type, {WS}) = '' THEN 'service_type'
+    WHEN services IS NULL OR len(services) = 0 THEN 'services'
+    WHEN has_other AND (service_other IS NULL OR trim(service_other, {WS}) = '') THEN 'service_other'
+    WHEN n_final = 0 THEN 'no_service'
+    WHEN empty_item THEN 'ratings'
+  END AS reason FROM g
+) WHERE reason IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "response_counts": RESPONSE_COUNTS_SQL,
     "count_submissions": COUNT_SUBMISSIONS_SQL,
@@ -280,4 +310,5 @@ ORACLE_SQL: dict[str, str] = {
     "rating_bands": RATING_BANDS_SQL,
     "read_settings": READ_SETTINGS_SQL,
     "match_keys": MATCH_KEYS_SQL,
+    "reject_invalid_forms": REJECT_INVALID_FORMS_SQL,
 }
