@@ -165,7 +165,15 @@ class Slices:
         return tag_offices(df, self.office, self.codes, self.include_all)
 
     def flagged_rows(self) -> DataFrame:
-        """Conformed rows of the chosen years with a `listed` flag, tagged by selection."""
+        """Conformed rows of the chosen years with a `listed` flag, tagged by selection.
+
+        Built once per instance; every report of these slices reuses the plan.
+        """
+        if getattr(self, "_flagged", None) is None:
+            self._flagged = self._build_flagged_rows()
+        return self._flagged
+
+    def _build_flagged_rows(self) -> DataFrame:
         rows = self.survey.conformed.where(F.col("dashboard_year").isin(*self.years))
         if self.match_type or self.name_fallback:
             keys = small_table(listed_keys(self.survey.catalog, self.match_type, self.name_fallback))
