@@ -19,6 +19,7 @@ FORM_SCHEMA = (
 )
 
 
+# Forms below, including names and remarks, are made up for the tests.
 def form(key, services, other=None, cc=(1, 1, 1), ratings=None, office="REG", stype="External", date=dt.date(2025, 3, 4)):
     return (
         key, dt.datetime(2025, 3, 4, 10, 11, 12), date, "  Ana  ", " ", None, None, None, None, office, stype,

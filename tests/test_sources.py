@@ -12,6 +12,7 @@ from servq.sources.tables import read_first_existing, read_log, read_path
 
 
 def test_csv_log_keeps_multiline_remarks(spark, scratch):
+    # A made-up two-row log; the remark spans two lines and holds quotes.
     path = os.path.join(scratch, "log.csv")
     header = ",".join(RESPONSE_COLUMNS + ("row_seq",))
     values = ["G1-01", "G1", "2025-01-01 00:00:00", "1/15/25"] + [""] * 27 + ["1"]
