@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servq.llm.store import shuffle_parts, whole_text
+from servq.llm.store import shuffle_parts, stored, whole_text
 from servq.session import small_table
 
 
@@ -23,9 +23,10 @@ def tempered_rates(documents: DataFrame, power: float = 0.7) -> DataFrame:
     any text get rate 1. Returns source, rate.
     """
     sizes = documents.groupBy("source").agg(F.sum(F.length(whole_text()).cast("double")).alias("size"))
-    whole = sizes.agg(F.sum("size").alias("all"), F.sum(F.pow("size", F.lit(power))).alias("tempered"))
-    rate = F.when(F.col("size") > 0, F.pow("size", F.lit(power - 1)) * F.col("all") / F.col("tempered")).otherwise(1.0)
-    return sizes.join(F.broadcast(whole)).select("source", rate.alias("rate"))
+    sizes = stored(sizes, "source-sizes")
+    whole = sizes.agg(F.sum("size").alias("all"), F.sum(F.pow("size", F.lit(power))).alias("tempered")).first()
+    scale = (whole["all"] or 0.0) / (whole["tempered"] or 1.0)
+    return sizes.select("source", F.when(F.col("size") > 0, F.pow("size", F.lit(power - 1)) * scale).otherwise(1.0).alias("rate"))
 
 
 def with_steps(rates: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servq.llm import exact_copies, mixing, personal_data, quality
+from servq.llm import exact_copies, mixing, packing, personal_data, pieces, quality, token_counts as counting
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +47,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-piece_ids = token_counts = near_duplicates = packed_tokens = language_model_scores = line_duplicates = None
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names on the driver and all executors."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    return pieces.encode_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, and which exceed a context of 1024 tokens."""
+    counted = counting.count_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of token ids."""
+    return packing.pack_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+near_duplicates = language_model_scores = line_duplicates = None
