@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servq.llm import exact_copies, mixing, packing, personal_data, pieces, quality, token_counts as counting
+from servq.llm import exact_copies, mixing, packing, personal_data, pieces, quality, similar_sets, token_counts as counting
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,4 +68,9 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
 
 
-near_duplicates = language_model_scores = line_duplicates = None
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicates among all documents."""
+    return similar_sets.find_similar(documents(spark, folder))
+
+
+language_model_scores = line_duplicates = None
