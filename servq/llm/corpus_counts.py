@@ -15,55 +15,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servq.llm.store import shuffle_parts, whole_text
+from servq.llm.store import whole_text
 
 # Set in a returned count for one of the blocks that hold the key.
 OWNER = np.uint32(1 << 31)
+# Text that is counted together in one task. Small inputs still make enough blocks for all tasks.
+BLOCK_BYTES = 8 << 20
+LEAST_BLOCKS = 64
 # Sorted distinct keys of a block, and one row of counts per kind of count.
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def text_blocks(documents: DataFrame) -> DataFrame:
-    """doc_id and whole text (null is empty) with the block of each row."""
-    blocks = 2 * shuffle_parts(documents.sparkSession)
+    """doc_id and whole text (null is empty) with the block of each row, of `blocks` that hold BLOCK_BYTES each."""
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = F.lit(max(LEAST_BLOCKS, size // BLOCK_BYTES))
+    return rows.withColumns({"block": F.pmod(F.xxhash64("doc_id", F.length("text")), blocks).cast("int"), "blocks": blocks.cast("int")})
 
 
-def merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Adds up the counts of equal keys."""
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    rows = np.concatenate(counts, axis=1)
-    return found, np.stack([np.bincount(place, row, len(found)) for row in rows]).astype(np.uint32)
+def packed(numbers: np.ndarray) -> bytes:
+    """The bytes of all numbers, first bytes first: sorted keys and small counts compress well that way."""
+    return np.ascontiguousarray(numbers.reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def count_in_corpus(blocks: DataFrame, tally: Tally) -> DataFrame:
     """The counts over all blocks of each block's keys: block, range, counts."""
-    ranges = 4 * shuffle_parts(blocks.sparkSession)
-
     def send(block: pa.Table) -> pa.Table:
         keys, counts = tally(block)
+        ranges = block["blocks"][0].as_py()
         part = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         ends = np.searchsorted(part, np.arange(ranges + 1))
         used = np.flatnonzero(np.diff(ends))
         columns = [
             pa.array(np.full(len(used), block["block"][0].as_py(), np.int32)),
             pa.array(used.astype(np.int32)),
-            pa.array([keys[ends[r] : ends[r + 1]].tobytes() for r in used], pa.binary()),
-            pa.array([counts[:, ends[r] : ends[r + 1]].tobytes() for r in used], pa.binary()),
+            pa.array([packed(keys[ends[r] : ends[r + 1]]) for r in used], pa.binary()),
+            pa.array([packed(counts[:, ends[r] : ends[r + 1]]) for r in used], pa.binary()),
         ]
         return pa.table(columns, ["block", "range", "keys", "counts"])
 
     def add(part: pa.Table) -> pa.Table:
         part = part.sort_by("block")
-        keys = [np.frombuffer(x, np.uint64) for x in part["keys"].to_pylist()]
-        counts = [np.frombuffer(x, np.uint32).reshape(-1, len(k)) for x, k in zip(part["counts"].to_pylist(), keys, strict=True)]
+        keys = [unpacked(x, np.uint64) for x in part["keys"].to_pylist()]
+        counts = [unpacked(x, np.uint32).reshape(-1, len(k)) for x, k in zip(part["counts"].to_pylist(), keys, strict=True)]
         found, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         rows = np.concatenate(counts, axis=1)
         totals = np.stack([np.bincount(place, row, len(found)) for row in rows]).astype(np.uint32)[:, place]
         totals[0, first] |= OWNER
         ends = np.cumsum([0] + [len(k) for k in keys])
-        answers = [totals[:, a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+        answers = [packed(totals[:, a:b]) for a, b in zip(ends, ends[1:], strict=False)]
         return pa.table([part["block"], part["range"], pa.array(answers, pa.binary())], ["block", "range", "counts"])
 
     sent = blocks.groupBy("block").applyInArrow(send, "block int, range int, keys binary, counts binary")
@@ -76,7 +82,7 @@ def with_counts(blocks: DataFrame, tally: Tally, finish: Callable[[pa.Table, np.
     def join(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts = tally(block)
         rows = len(counts)
-        parts = [np.frombuffer(x, np.uint32).reshape(rows, -1) for x in answers.sort_by("range")["counts"].to_pylist()]
+        parts = [unpacked(x, np.uint32).reshape(rows, -1) for x in answers.sort_by("range")["counts"].to_pylist()]
         return finish(block, keys, np.concatenate(parts, axis=1) if parts else counts)
 
     answers = count_in_corpus(blocks, tally)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servq.llm import exact_copies, mixing, packing, personal_data, pieces, quality, similar_sets, token_counts as counting
+from servq.llm import exact_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts as counting
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,4 +73,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return similar_sets.find_similar(documents(spark, folder))
 
 
-language_model_scores = line_duplicates = None
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a model learned from four fifths of them."""
+    return ngram_model.score_documents(documents(spark, folder))
+
+
+line_duplicates = None
