@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servq.llm import exact_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts as counting
+from servq.llm import exact_copies, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts as counting
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,4 +78,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_model.score_documents(documents(spark, folder))
 
 
-line_duplicates = None
+def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document, with the earliest one like it."""
+    return line_copies.find_repeated_lines(documents(spark, folder))
