@@ -36,7 +36,7 @@ def text_blocks(documents: DataFrame) -> DataFrame:
 
 def packed(numbers: np.ndarray) -> bytes:
     """The bytes of all numbers, first bytes first: sorted keys and small counts compress well that way."""
-    return np.ascontiguousarray(numbers.reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+    return np.ascontiguousarray(np.ascontiguousarray(numbers).reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:

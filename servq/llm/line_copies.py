@@ -30,9 +30,9 @@ CHANGED, LONGER, WHOLE = range(3)
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no, line and its digest for every line that has more than white space."""
+    """doc_id, line_no, line, its digest and a short code of that for every line that has more than white space."""
     lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("digest", F.substring(F.sha2("line", 256), 1, 32))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("digest", F.substring(F.sha2("line", 256), 1, 32)).withColumn("code", F.xxhash64("digest"))
 
 
 def half_keys() -> Column:
@@ -89,13 +89,13 @@ def find_repeated_lines(documents: DataFrame) -> DataFrame:
     Columns: doc_id, line_no, keep_doc_id, keep_line_no, kept.
     """
     lines = text_lines(documents)
-    placed = stored(lines.select("doc_id", "line_no", "digest", F.when(F.length("line") >= MIN_CHARS, half_keys()).alias("halves")), "line-places")
-    halves = placed.select("digest", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("half")
-    close = stored(halves.join(shared, "half").select("digest").distinct(), "line-candidates")
+    placed = stored(lines.select("doc_id", "line_no", "digest", "code", F.when(F.length("line") >= MIN_CHARS, half_keys()).alias("halves")), "line-places")
+    halves = placed.select("code", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high").select("half")
+    close = stored(halves.join(shared, "half").select("code").distinct(), "line-candidates")
 
     first = placed.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    texts = lines.select("digest", "line").join(broadcast_if_small(close), "digest").dropDuplicates(["digest"])
+    texts = lines.select("digest", "code", "line").join(broadcast_if_small(close), "code").drop("code").dropDuplicates(["digest"])
     near = neighbours(stored(texts.join(first, "digest"), "line-texts"))
     keep = first.join(near, "digest", "left").select("digest", F.least("first", F.coalesce("near", "first")).alias("keep"))
     return placed.join(keep, "digest").select(

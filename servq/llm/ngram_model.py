@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servq.llm.arrays import STEP, Words, mix, split_words, text_slices
-from servq.llm.corpus_counts import OWNER, text_blocks, with_counts
+from servq.llm.corpus_counts import OWNER, packed, text_blocks, unpacked, with_counts
 from servq.llm.store import stored
 
 # Documents are dealt out by the checksum of their id: one part in five is held out, one gives the weights.
@@ -71,6 +71,15 @@ def ratio(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray
     return np.divide(pair, context * (word + 0.5), out=np.zeros(len(pair)), where=context > 0)
 
 
+def short_floats(values: np.ndarray) -> bytes:
+    """The upper three bytes of 32-bit floats, 16 bits of precision; sorted values compress well."""
+    return packed((values.astype(np.float32).view(np.uint32) + np.uint32(128)) >> np.uint32(8))[: 3 * len(values)]
+
+
+def long_floats(data: bytes) -> np.ndarray:
+    return (unpacked(data + bytes(len(data) // 3), np.uint32) << np.uint32(8)).view(np.float32)
+
+
 def bucket(context: np.ndarray) -> np.ndarray:
     """0 for a context never seen, then one bucket for each doubling of its count."""
     return np.minimum(np.frexp(context)[1], BUCKETS - 1)
@@ -98,11 +107,11 @@ def measure(block: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     logs = np.log10(totals[0, at_word] + 0.5)
     rows = []
     for i, (a, b) in enumerate(zip(tokens.first, tokens.first[1:], strict=False)):
-        order = a + np.argsort(group[a:b], kind="stable")
+        order = a + np.lexsort((ratios[a:b], group[a:b]))
         seen = order[ratios[order] > 0]
         rows.append((
             np.count_nonzero(totals[0, at_word[a:b]]), float(logs[a:b].sum()),
-            np.bincount(group[a:b], minlength=BUCKETS), np.bincount(group[seen], minlength=BUCKETS), ratios[seen].astype(np.float32).tobytes(),
+            np.bincount(group[a:b], minlength=BUCKETS), np.bincount(group[seen], minlength=BUCKETS), short_floats(ratios[seen]),
             codes if i == 0 else [], numbers if i == 0 else [],
         ))
     new_words = int(np.count_nonzero((counts[0] & OWNER).astype(bool) & (keys & np.uint64(1)).astype(bool) & (totals[0] > 0)))
@@ -161,7 +170,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             for base, contexts, seen, data in zip(*(batch[c].to_pylist() for c in ("base_score", "contexts", "seen", "ratios")), strict=True):
                 own = np.repeat(weights, seen)
                 new = np.array(contexts) - np.array(seen)
-                scores.append(base + float(np.log10(1 - own + own * scale * np.frombuffer(data, np.float32)).sum() + new @ np.log10(1 - weights)))
+                scores.append(base + float(np.log10(1 - own + own * scale * long_floats(data)).sum() + new @ np.log10(1 - weights)))
             kept = batch.select(["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores, pa.float64())], [*kept.schema.names, "score"])
 

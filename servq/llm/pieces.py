@@ -40,6 +40,7 @@ class PieceCoder(dict):
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor, merges: bool = True):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         size = model.get_piece_size()
         self.merges = merges
         self.bytes_of: list[bytes] = []
@@ -65,9 +66,10 @@ class PieceCoder(dict):
         self.joins = lru_cache(1 << 19)(self._joins)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED:  # words in use move on to the next generation, the others go
+            self.older = dict(self)
             self.clear()
-        ids = np.array(self.solve(word), "<i4").tobytes()
+        ids = self.older.get(word) or np.array(self.solve(word), "<i4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids

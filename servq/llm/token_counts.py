@@ -11,6 +11,7 @@ overlaps are widened until they do, or until one chunk holds the whole text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,7 @@ from servq.llm.store import stored, whole_text
 
 CHUNK = 32_768
 OVERLAP = 256
+REMEMBERED = 1_000_000
 
 
 @lru_cache(2)
@@ -38,16 +40,48 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+class WordCounts(dict):
+    """Token counts of words with a space before them.
+
+    No token of the first split holds a space after another character. So a
+    text whose spaces all stand between two other characters has as many
+    tokens as its words have, each counted with its space.
+    """
+
+    BESIDE = re.compile(r"^\s|\s$|\s | \s")
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def count_texts(self, texts: list[str]) -> list[int]:
+        plain = [not self.BESIDE.search(t) for t in texts]
+        words = [t.split(" ") if p else [] for t, p in zip(texts, plain, strict=True)]
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = list({w for own in words for w in own[1:]} - self.keys())
+        self.update(zip(new, self.encoded([" " + w for w in new]), strict=True))
+        starts = self.encoded([own[0] if own else t for own, t in zip(words, texts, strict=True)])
+        return [n + sum(map(self.__getitem__, own[1:])) for n, own in zip(starts, words, strict=True)]
+
+    def encoded(self, texts: list[str]) -> list[int]:
+        return [len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(2)
+def load_counts(path: str) -> WordCounts:
+    return WordCounts(load_tokenizer(path))
+
+
 def count_batches(path: str):
     """Adds n_tokens to batches of whole texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
+        known = load_counts(path)
         for batch in batches:
             counts = []
             for start, stop in text_slices(batch["text"]):
-                coded = tokenizer.encode_batch_fast(batch["text"][start:stop].to_pylist(), add_special_tokens=False)
-                counts += [len(x) for x in coded]
+                counts += known.count_texts(batch["text"][start:stop].to_pylist())
             kept = [batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())]
             yield pa.RecordBatch.from_arrays(kept, ["doc_id", "n_bytes", "n_tokens"])
 
