@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servq.config import ALL_OFFICES
 from servq.functions.text import match_key, trim_ws
-from servq.session import broadcast_if_small
+from servq.session import broadcast_if_small, small_table
 
 ALL_SCOPE = "all"
 ALL_LABEL = "All Offices"
@@ -65,24 +65,13 @@ def user_scopes(resolved: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def grant_lists(resolved: DataFrame, limit: int = 100_000) -> tuple[dict[str, list[str]], list[str]]:
-    """({office code: [users]}, [users with every office]) from the resolved grants.
-
-    Grants are a small dimension (one row per user and office); the size is
-    checked before the lists are brought to the driver as query parameters.
-    """
+def grant_sets(resolved: DataFrame) -> DataFrame:
+    """(username, grant_set, selected_office): users who see the same offices share one set."""
     scopes = user_scopes(resolved)
-    rows = scopes.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} grants; split the user list")
-    by_office: dict[str, list[str]] = {}
-    everything: list[str] = []
-    for r in rows:
-        if r["selected_office"] == ALL_OFFICES:
-            everything.append(r["username"])
-        else:
-            by_office.setdefault(r["selected_office"], []).append(r["username"])
-    return by_office, sorted(everything)
+    everything = F.array_contains("_offices", ALL_OFFICES)
+    offices = scopes.groupBy("username").agg(F.sort_array(F.collect_set("selected_office")).alias("_offices"))
+    offices = offices.withColumn("_offices", F.when(everything, F.array(F.lit(ALL_OFFICES))).otherwise(F.col("_offices")))
+    return offices.select("username", F.to_json("_offices").alias("grant_set"), F.explode("_offices").alias("selected_office"))
 
 
 def restrict_to_grants(rows: DataFrame, resolved: DataFrame, username: str) -> DataFrame:
@@ -91,36 +80,27 @@ def restrict_to_grants(rows: DataFrame, resolved: DataFrame, username: str) -> D
     A row is visible when its code, name or display name equals a granted
     office code (as the office filter matches), or the user may see all.
     """
-    by_office, everything = grant_lists(resolved.where(F.col("username") == F.lit(username.strip())))
-    if everything:
-        return rows
-    codes = sorted(by_office)
-    if not codes:
-        return rows.limit(0)
-    return rows.where(
-        F.col("office").isin(*codes) | F.col("office_name").isin(*codes) | F.col("office_display_name").isin(*codes)
-    )
+    return with_grant_sets(rows, resolved.where(F.col("username") == F.lit(username.strip()))).drop("grant_set")
 
 
-def with_granted_users(rows: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Adds `username`: one copy of each row per user allowed to see it.
+def with_grant_sets(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Adds `grant_set`: one copy of each row per distinct set of offices that includes it.
 
-    The office-to-users lists become a literal map, so tagging is a narrow
-    projection: no join against the fact rows and no duplicates to remove.
+    However many users share a set, its rows are copied and aggregated once.
     """
-    by_office, everything = grant_lists(resolved)
-    empty = F.array().cast("array<string>")
-    found = []
-    if by_office:
-        pairs = []
-        for office, users in sorted(by_office.items()):
-            pairs += [F.lit(office), F.array(*[F.lit(u) for u in sorted(users)])]
-        lookup = F.create_map(*pairs)
-        for c in ("office", "office_name", "office_display_name"):
-            hit = F.when(F.col(c).isNotNull(), F.try_element_at(lookup, F.col(c)))
-            found.append(F.coalesce(hit, empty))
-    if everything:
-        found.append(F.array(*[F.lit(u) for u in everything]))
-    if not found:
-        return rows.withColumn("username", F.lit(None).cast("string")).limit(0)
-    return rows.withColumn("username", F.explode(F.array_distinct(F.concat(*found))))
+    sets = grant_sets(resolved).select("grant_set", "selected_office").distinct()
+    by_office = small_table(sets.groupBy("selected_office").agg(F.collect_set("grant_set").alias("_sets")))
+    everything = by_office.where(F.col("selected_office") == ALL_OFFICES).select("_sets").collect()
+    found = [F.array(*[F.lit(x) for r in everything for x in r["_sets"]]).cast("array<string>")]
+    tagged = rows
+    for i, c in enumerate(("office", "office_name", "office_display_name")):
+        own = by_office.select(F.col("selected_office").alias(f"_office_{i}"), F.col("_sets").alias(f"_sets_{i}"))
+        tagged = tagged.join(own, F.col(c) == F.col(f"_office_{i}"), "left")
+        found.append(F.coalesce(F.col(f"_sets_{i}"), F.array().cast("array<string>")))
+    return tagged.withColumn("grant_set", F.explode(F.array_distinct(F.concat(*found)))).select(*rows.columns, "grant_set")
+
+
+def with_granted_users(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Adds `username`: one copy of each row per user allowed to see it."""
+    users = grant_sets(resolved).select("username", "grant_set").distinct()
+    return with_grant_sets(rows, resolved).join(broadcast_if_small(users), "grant_set").drop("grant_set")

@@ -72,7 +72,7 @@ def _listed_condition(df: DataFrame, keys: DataFrame, match_type: bool, name_fal
 def _keys(catalog: DataFrame, match_type: bool, name_fallback: bool, keys: DataFrame | None) -> DataFrame:
     """The listed-key table: given (already size-checked) or derived and checked here."""
     if keys is not None and not match_type and not name_fallback:
-        return F.broadcast(keys)
+        return keys
     return broadcast_if_small(listed_keys(catalog, match_type, name_fallback))
 
 
@@ -120,7 +120,7 @@ def with_listed_flag(
     """
     base = keys if keys is not None else listed_keys(catalog, match_type, name_fallback)
     hits = base.withColumn("_hit", F.lit(True))
-    k = F.broadcast(hits) if keys is not None else broadcast_if_small(hits)
+    k = hits if keys is not None else broadcast_if_small(hits)
     joined = df.join(k, _listed_condition(df, k, match_type, name_fallback), "left")
     drop = ["_office", "_service", "_hit"] + (["_type"] if match_type else [])
     return joined.withColumn("listed", F.coalesce(F.col("_hit"), F.lit(False))).drop(*drop)

@@ -519,25 +519,26 @@ def grant_scoped_summary(spark: SparkSession, folder: str) -> DataFrame:
     resolved = access.resolve_grants(clean_grants(spark, folder), survey.catalog)
     years = [y for y in reporting_year_list(survey.conformed)]
     slices = Slices(survey, scope=SCOPE_LISTED, years=years, codes=True, include_all=True)
-    by_user = ["username", "dashboard_year"]
-    rows = access.with_granted_users(
+    by_set = ["grant_set", "dashboard_year"]
+    rows = access.with_grant_sets(
         with_listed_flag(survey.conformed.where(F.col("dashboard_year").isin(*years)), survey.catalog, survey.keys)
         .where(F.col("listed")),
         resolved,
     )
-    scopes = access.user_scopes(resolved)
-    ws = slices.worksheet().join(scopes, "selected_office")
-    user_ws = ws.select(
-        *by_user, "office", "office_display_name", "type", "service_name", "total_transaction"
+    grants = access.grant_sets(resolved)
+    ws = slices.worksheet().join(grants.select("grant_set", "selected_office").distinct(), "selected_office")
+    set_ws = ws.select(
+        *by_set, "office", "office_display_name", "type", "service_name", "total_transaction"
     ).distinct()
-    totals = cov.worksheet_totals(user_ws, by_user)
-    aggs = scoring.slice_aggregates(rows, by_user)
-    outstanding = scoring.count_outstanding(scoring.service_scores(rows, by_user), by_user)
+    totals = cov.worksheet_totals(set_ws, by_set)
+    aggs = scoring.slice_aggregates(rows, by_set)
+    outstanding = scoring.count_outstanding(scoring.service_scores(rows, by_set), by_set)
     from servq.plans.slices import summary_rows
 
-    stats = totals.join(aggs, by_user, "left").join(outstanding, by_user, "left")
+    stats = totals.join(aggs, by_set, "left").join(outstanding, by_set, "left")
+    stats = stats.join(grants.select("username", "grant_set").distinct(), "grant_set").drop("grant_set")
     data_years = survey.conformed.where(F.col("dashboard_year").isNotNull()).select("dashboard_year").distinct()
-    return summary_rows(stats.join(data_years, "dashboard_year", "left_semi"), by_user)
+    return summary_rows(stats.join(data_years, "dashboard_year", "left_semi"), ["username", "dashboard_year"])
 
 
 def _slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE):

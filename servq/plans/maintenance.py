@@ -53,27 +53,39 @@ def conform_response_log(spark: SparkSession, folder: str, target: str | None =
 def migrate_legacy_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rewrite legacy and import-template rows in the current layout into the unified log.
 
-    Rows land under `source=legacy` and `source=import` partitions (then by
-    reporting year), which are overwritten as a whole: a rerun replaces its own
-    rows instead of adding them twice, and other sources are never touched.
+    Each source has its own folder of snapshots, partitioned by reporting year,
+    and readers take the newest: a rerun replaces its own rows, even where their
+    year has changed since, and other sources are never touched.
     """
     target = target or os.path.join(run_folder(spark, "migrate_legacy_log"), "unified")
     legacy = to_current_layout(read_table(spark, folder, "legacy_responses"))
     imported = load_import_template(read_table_with_position(spark, folder, "import_rows"))
     rows = legacy.withColumn("source", F.lit("legacy")).unionByName(imported.withColumn("source", F.lit("import")))
     rows = with_reporting_year(rows, "transaction_date", "dashboard_year")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "dashboard_year")
-        .parquet(target)
-    )
-    return spark.read.parquet(target).select(*RESPONSE_COLUMNS, "row_seq")
+    sources = [os.path.join(target, name) for name in ("legacy", "import")]
+    for base in sources:
+        own = rows.where(F.col("source") == os.path.basename(base)).drop("source")
+        sinks.write_snapshot(own, base, "dashboard_year")
+    log = [sinks.read_latest_snapshot(spark, base, rows.drop("source").schema) for base in sources]
+    return log[0].unionByName(log[1]).select(*RESPONSE_COLUMNS, "row_seq")
 
 
 # ---------------------------------------------------------------- intake
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key, nulls included, is not in `stored` yet."""
+    new, old = rows.alias("new"), stored.select(*key).distinct().alias("old")
+    return new.join(old, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in key], "left_anti")
+
+
+def _stored_settings(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """The newest saved settings under `base`, or the folder's own before the first save."""
+    if sinks.latest_snapshot(spark, base):
+        return sinks.read_latest_snapshot(spark, base)
+    return load_settings(spark, folder).drop("_pos")
+
+
 def _ingest_to(spark: SparkSession, forms: DataFrame, catalog: DataFrame, log_path: str, quarantine_path: str,
                batch_id: int = 0) -> None:
     """Validate and expand a batch of forms, append accepted rows and quarantine the rest.
@@ -82,13 +94,15 @@ def _ingest_to(spark: SparkSession, forms: DataFrame, catalog: DataFrame, log_pa
     partition) is skipped, so redelivered forms are ingested once.
     """
     rows, rejected = intake.ingest_forms(forms, catalog)
-    fs_jvm = spark.sparkContext._jvm
-    path = fs_jvm.org.apache.hadoop.fs.Path(log_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        stored = spark.read.parquet(log_path).select("dashboard_year", "submission_group_id")
-        rows = rows.join(stored, ["dashboard_year", "submission_group_id"], "left_anti")
-    seq = (F.lit(int(batch_id)) * F.lit(1 << 50) + F.monotonically_increasing_id()).cast("long")
+    first = batch_id << 50
+    if sinks.exists(spark, log_path):
+        log = spark.read.schema(f"submission_group_id string, row_seq long, dashboard_year {rows.schema['dashboard_year'].dataType.simpleString()}").parquet(log_path)
+        rows = _not_stored(rows, log, ["dashboard_year", "submission_group_id"])
+        # Positions go on above the log's, so that the first row of a submission stays the first.
+        first = max(first, (log.agg(F.max("row_seq")).first()[0] or 0) + 1)
+    if sinks.exists(spark, quarantine_path):
+        rejected = _not_stored(rejected, spark.read.schema(rejected.schema).parquet(quarantine_path), ["submission_key"])
+    seq = (F.lit(first) + F.monotonically_increasing_id()).cast("long")
     rows = rows.withColumn("row_seq", seq).drop("submission_key", "position")
     rows.select(*RESPONSE_COLUMNS, "row_seq", "dashboard_year").write.mode("append").partitionBy(
         "dashboard_year"
@@ -134,7 +148,7 @@ def upsert_settings(
 ) -> DataFrame:
     """Merge one year's edited settings into the stored settings as a new snapshot."""
     base = target or os.path.join(run_folder(spark, "upsert_settings"), "settings")
-    stored = load_settings(spark, folder).drop("_pos")
+    stored = _stored_settings(spark, folder, base)
     edits = read_table_with_position(spark, folder, "worksheet_edits")
     batch, _ = ed.apply_worksheet_edits(_current_worksheet(spark, folder, year), edits, year, saved_at)
     merged = ed.upsert_settings(stored, batch)
@@ -148,8 +162,8 @@ def save_worksheet(
 ) -> DataFrame:
     """Apply a year's edits, merge them into the settings and snapshot the result."""
     base = target or run_folder(spark, "save_worksheet")
-    apply_rows = apply_worksheet_edits(spark, folder, year, saved_at, os.path.join(base, "rejected_edits"))
-    merged = ed.upsert_settings(load_settings(spark, folder).drop("_pos"), apply_rows)
+    apply_rows = apply_worksheet_edits(spark, folder, year, saved_at, sinks.new_snapshot_path(os.path.join(base, "rejected_edits")))
+    merged = ed.upsert_settings(_stored_settings(spark, folder, os.path.join(base, "settings")), apply_rows)
     sinks.write_settings_snapshot(merged, os.path.join(base, "settings"))
     return sinks.read_latest_snapshot(spark, os.path.join(base, "settings"))
 

@@ -119,7 +119,7 @@ def tag_offices(
     if codes is not None:
         refs = F.array_distinct(F.array(*[F.col(c) for c in OFFICE_REFS]))
         exploded = df.withColumn("selected_office", F.explode(refs))
-        parts.append(exploded.join(F.broadcast(codes.select("selected_office").distinct()), "selected_office"))
+        parts.append(exploded.join(codes.select("selected_office").distinct(), "selected_office"))
     if include_all:
         parts.append(df.withColumn("selected_office", F.lit(ALL_OFFICES)))
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -245,8 +245,11 @@ class Slices:
         order = Window.partitionBy(*BY).orderBy(
             *[F.col(c).asc_nulls_last() for c in ("office_display_name", "type", "service_name", "office")]
         )
+        # Rows may lack an office code or a type, so keys are compared null-safe.
+        w, c = worksheet.alias("w"), card.alias("c")
+        on = [F.col(f"w.{k}").eqNullSafe(F.col(f"c.{k}")) for k in (*BY, "office", "office_display_name", "type", "service_name")]
         return (
-            worksheet.join(card, [*BY, "office", "office_display_name", "type", "service_name"], "left")
+            w.join(c, on, "left").select("w.*", "c.score_pct", "c.rating")
             .withColumn("response_rate", cov.response_rate("response_count", "total_transaction"))
             .withColumn("sample_gap", cov.sample_gap("response_count", "total_transaction", "sample_size"))
             .withColumn("ordinal", F.row_number().over(order))

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from servq.config import SETTINGS_COLUMNS
 from servq.functions.dates import with_reporting_year as add_reporting_year
@@ -66,10 +67,15 @@ def latest_snapshot(spark: SparkSession, base: str) -> str | None:
     return max(done, key=lambda p: p.rsplit("/", 1)[-1]) if done else None
 
 
-def write_snapshot(df: DataFrame, base: str) -> str:
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def write_snapshot(df: DataFrame, base: str, *partition_by: str) -> str:
     """Write `df` as a new snapshot under `base` and return its path."""
     path = new_snapshot_path(base)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -90,11 +96,12 @@ def write_settings_snapshot(df: DataFrame, base: str) -> str:
     return write_snapshot(settings_layout(df), base)
 
 
-def read_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete snapshot; with a schema, one without rows can be read too."""
     path = latest_snapshot(spark, base)
     if path is None:
         raise FileNotFoundError(f"no complete snapshot under {base}")
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_report_bundle(tables: dict[str, DataFrame], base: str, name: str) -> dict[str, str]:
