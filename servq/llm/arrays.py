@@ -38,6 +38,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A fingerprint of the codes from each start up to the next; codes of 0 at its end do not count."""
+    lengths = np.diff(starts, append=len(codes))
+    place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(int(lengths.max()) + 1, STEP))
+    return mix(np.add.reduceat(codes * powers[place], starts))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about `size` bytes each; a longer text stands alone."""
     ends = offsets(texts)[1:]
@@ -69,12 +77,9 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     starts = np.flatnonzero(begins)
     if len(starts) == 0:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    lengths = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()) + 1, STEP))
-    values = BYTE_KEYS[LOWER[data[starts[0] :]] if lower else data[starts[0] :]] * powers[place]
-    values *= solid[starts[0] :]
-    keys = mix(np.add.reduceat(values, starts - starts[0]))
+    codes = BYTE_KEYS[LOWER[data[starts[0] :]] if lower else data[starts[0] :]]
+    codes *= solid[starts[0] :]
+    keys = span_keys(codes, starts - starts[0])
     return Words(keys, np.searchsorted(starts, ends))
 
 

@@ -9,15 +9,17 @@ itself, a bounded number of tokens at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servq.llm.arrays import text_slices
-from servq.llm.pieces import load_coder
+from servq.llm.pieces import CODED_BYTES, MARK, PieceCoder
 from servq.llm.store import whole_text
 
 ROW_LENGTH = 4096
@@ -26,6 +28,25 @@ POOL_TOKENS = 4_000_000
 PACKED = "doc_ids array<long>, part_starts array<long>, cumulative_lengths array<int>, ids binary, positions binary"
 
 
+class LibraryCoder(PieceCoder):
+    """Leaves new words to the SentencePiece library, but for those that it would not give back unchanged."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        super().__init__(model)
+        self.model = model
+
+    def solve_all(self, words: list[str]) -> list[list[int]]:
+        # The library puts a space before each text by itself.
+        found = self.model.encode([w[1:] for w in words], num_threads=1)
+        return [self.solve(w) if w == " " or MARK in w else ids for w, ids in zip(words, found, strict=True)]
+
+
+@lru_cache(2)
+def load_coder(path: str) -> LibraryCoder:
+    """The coder of a model file, once per Python worker."""
+    return LibraryCoder(sentencepiece.SentencePieceProcessor(model_file=path))
+
+
 class Part(NamedTuple):
     doc_id: int | None
     start: int
@@ -122,11 +143,11 @@ def pack_documents(documents: DataFrame, model_path: str, length: int = ROW_LENG
         kind = "<u2" if max(len(coder.bytes_of), length) <= 1 << 16 else "<u4"
         pool, size = [], 0
         for batch in batches:
-            for start, stop in text_slices(batch["text"]):
-                for doc_id, text in zip(batch["doc_id"][start:stop].to_pylist(), batch["text"][start:stop].to_pylist(), strict=True):
-                    ids = np.append(coder.encode(text), end_id).astype(kind)
-                    pool += split(doc_id, ids, length)
-                    size += len(ids)
+            for start, stop in text_slices(batch["text"], CODED_BYTES):
+                ids, ends = coder.encode(batch["text"][start:stop])
+                for doc_id, a, b in zip(batch["doc_id"][start:stop].to_pylist(), ends, ends[1:], strict=False):
+                    pool += split(doc_id, np.append(ids[a:b], end_id).astype(kind), length)
+                size += len(ids) + stop - start
                 if size >= POOL_TOKENS:
                     yield packed(pool, length, kind)
                     pool, size = [], 0

@@ -6,41 +6,46 @@ the best score of that position from where the piece begins. For a vocabulary
 made by merges, a piece may only follow another if merging their characters
 anew gives the same two pieces; then the path equals the merge order's result.
 
-No piece reaches over the start of a run of spaces, so words are solved once
-and remembered.
+No piece reaches over the start of a run of spaces. So the distinct words of
+some texts are solved once and remembered, and their ids are dealt out to all
+places where they stand.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servq.llm.arrays import text_slices
+from servq.llm.arrays import BYTE_KEYS, offsets, span_keys, text_slices
 from servq.llm.store import whole_text
 
 MARK = "▁"  # stands for a space inside pieces
 REMEMBERED = 400_000
-WORD = re.compile(" *[^ ]+| +")
+LONGEST_REMEMBERED = 64
+# Texts coded together: the more, the fewer distinct words there are to look up.
+CODED_BYTES = 4 << 20
 
 
-class PieceCoder(dict):
-    """Maps words to the ids of their pieces, as little-endian 32-bit numbers.
+class PieceCoder:
+    """Finds the ids of the pieces of texts.
 
     `merges` tells whether the vocabulary was made by merges (BPE) or is a
     unigram model, where the best sum of scores wins.
     """
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor, merges: bool = True):
-        super().__init__()
-        self.older: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         size = model.get_piece_size()
         self.merges = merges
         self.bytes_of: list[bytes] = []
@@ -65,14 +70,19 @@ class PieceCoder(dict):
         self.unknown_score = min(self.scores.values()) - 10
         self.joins = lru_cache(1 << 19)(self._joins)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:  # words in use move on to the next generation, the others go
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(word) or np.array(self.solve(word), "<i4").tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words, as 32-bit numbers; words in use stay in memory."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        found = [self.known.get(w) or self.older.get(w) for w in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self.solve_all([words[i].decode() for i in new]), strict=True):
+            found[i] = array("i", ids).tobytes()
+        self.known.update((w, ids) for w, ids in zip(words, found, strict=True) if len(w) <= LONGEST_REMEMBERED)
+        return found
+
+    def solve_all(self, words: list[str]) -> list[list[int]]:
+        return [self.solve(w) for w in words]
 
     def _joins(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces anew gives these two pieces."""
@@ -117,8 +127,27 @@ class PieceCoder(dict):
         """What a merge could reach to the left; a character without a piece never merges."""
         return last[0] if last[1] >= 0 else ""
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(" " + text))) if text else b"", "<i4")
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text's ids end (after a first 0)."""
+        spaced = pc.binary_join_element_wise("", texts, " ")
+        bounds = offsets(spaced).astype(np.int64)
+        data = np.frombuffer(spaced.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+        bounds -= bounds[0]
+        begins = data == 32
+        begins[1:] &= data[:-1] != 32
+        begins[bounds[:-1]] = True
+        starts = np.flatnonzero(begins)
+        _, first, word = np.unique(span_keys(BYTE_KEYS[data], starts), return_index=True, return_inverse=True)
+        stops, raw = np.append(starts[1:], len(data)), data.tobytes()
+        found = self.ids_of([raw[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)])
+
+        sizes = np.array([len(x) for x in found]) // 4
+        counts = sizes[word]
+        text_starts = np.searchsorted(starts, bounds)
+        counts[text_starts[:-1][np.diff(bounds) == 1]] = 0  # an empty text has no ids
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(found), np.int32)[places], ends[text_starts]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -140,12 +169,11 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load_coder(model_path)
         for batch in batches:
-            for start, stop in text_slices(batch["text"]):
-                texts = batch["text"][start:stop].to_pylist()
-                coded = [coder.encode(t) for t in texts]
-                same = [coder.decode(ids) == t for ids, t in zip(coded, texts, strict=True)]
-                ends = np.cumsum([0] + [len(ids) for ids in coded]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded)))
+            for start, stop in text_slices(batch["text"], CODED_BYTES):
+                texts = batch["text"][start:stop]
+                ids, ends = coder.encode(texts)
+                same = [coder.decode(ids[a:b]) == t for a, b, t in zip(ends, ends[1:], texts.to_pylist(), strict=False)]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], lists, pa.array(np.diff(ends).astype(np.int64)), pa.array(same)], ["doc_id", "ids", "n_pieces", "same_text"])
 
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

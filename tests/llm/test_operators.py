@@ -109,14 +109,14 @@ def test_pieces_equal_the_library_and_decode(docs, texts):
 
 
 def test_packing_loses_no_token(docs, texts):
-    coder = pieces.load_coder(piece_model())
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
     parts = defaultdict(dict)
     for r in packing.pack_documents(docs, piece_model(), length=64).collect():
         ids, places, ends = np.frombuffer(r.ids, "<u2"), np.frombuffer(r.positions, "<u2"), r.cumulative_lengths
         for i, (doc_id, start) in enumerate(zip(r.doc_ids, r.part_starts, strict=True)):
             parts[doc_id][start] = ids[ends[i] : ends[i + 1]].tolist()
             assert places[ends[i] : ends[i + 1]].tolist() == list(range(ends[i + 1] - ends[i]))
-    assert {i: sum((p[k] for k in sorted(p)), []) for i, p in parts.items()} == {i: [*coder.encode(t or "").tolist(), 2] for i, t in texts.items()}
+    assert {i: sum((p[k] for k in sorted(p)), []) for i, p in parts.items()} == {i: [*model.encode(t or ""), 2] for i, t in texts.items()}
 
 
 def test_best_fit_takes_the_fullest_row_that_fits():
