@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from servq.llm.store import whole_text
 
 # Set in a returned count for one of the blocks that hold the key.
-OWNER = np.uint32(1 << 31)
+OWNER = np.uint64(1 << 63)
 # Text that is counted together in one task. Small inputs still make enough blocks for all tasks.
 BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 64
@@ -66,7 +66,7 @@ def count_in_corpus(blocks: DataFrame, tally: Tally) -> DataFrame:
         counts = [unpacked(x, np.uint32).reshape(-1, len(k)) for x, k in zip(part["counts"].to_pylist(), keys, strict=True)]
         found, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         rows = np.concatenate(counts, axis=1)
-        totals = np.stack([np.bincount(place, row, len(found)) for row in rows]).astype(np.uint32)[:, place]
+        totals = np.stack([np.bincount(place, row, len(found)) for row in rows]).astype(np.uint64)[:, place]
         totals[0, first] |= OWNER
         ends = np.cumsum([0] + [len(k) for k in keys])
         answers = [packed(totals[:, a:b]) for a, b in zip(ends, ends[1:], strict=False)]
@@ -82,7 +82,7 @@ def with_counts(blocks: DataFrame, tally: Tally, finish: Callable[[pa.Table, np.
     def join(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts = tally(block)
         rows = len(counts)
-        parts = [unpacked(x, np.uint32).reshape(rows, -1) for x in answers.sort_by("range")["counts"].to_pylist()]
+        parts = [unpacked(x, np.uint64).reshape(rows, -1) for x in answers.sort_by("range")["counts"].to_pylist()]
         return finish(block, keys, np.concatenate(parts, axis=1) if parts else counts)
 
     answers = count_in_corpus(blocks, tally)
