@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Packed numbers, compressed: the shuffle's own compression leaves small counts much larger."""
+    return zstandard.ZstdCompressor(level=1).compress(packed(numbers))
+
+
+def released(data: bytes, kind: type) -> np.ndarray:
+    return unpacked(zstandard.ZstdDecompressor().decompress(data), kind)
+
+
 def count_in_corpus(blocks: DataFrame, tally: Tally) -> DataFrame:
     """The counts over all blocks of each block's keys: block, range, counts."""
     def send(block: pa.Table) -> pa.Table:
@@ -55,21 +65,21 @@ def count_in_corpus(blocks: DataFrame, tally: Tally) -> DataFrame:
         columns = [
             pa.array(np.full(len(used), block["block"][0].as_py(), np.int32)),
             pa.array(used.astype(np.int32)),
-            pa.array([packed(keys[ends[r] : ends[r + 1]]) for r in used], pa.binary()),
-            pa.array([packed(counts[:, ends[r] : ends[r + 1]]) for r in used], pa.binary()),
+            pa.array([squeezed(keys[ends[r] : ends[r + 1]]) for r in used], pa.binary()),
+            pa.array([squeezed(counts[:, ends[r] : ends[r + 1]]) for r in used], pa.binary()),
         ]
         return pa.table(columns, ["block", "range", "keys", "counts"])
 
     def add(part: pa.Table) -> pa.Table:
         part = part.sort_by("block")
-        keys = [unpacked(x, np.uint64) for x in part["keys"].to_pylist()]
-        counts = [unpacked(x, np.uint32).reshape(-1, len(k)) for x, k in zip(part["counts"].to_pylist(), keys, strict=True)]
+        keys = [released(x, np.uint64) for x in part["keys"].to_pylist()]
+        counts = [released(x, np.uint32).reshape(-1, len(k)) for x, k in zip(part["counts"].to_pylist(), keys, strict=True)]
         found, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         rows = np.concatenate(counts, axis=1)
         totals = np.stack([np.bincount(place, row, len(found)) for row in rows]).astype(np.uint64)[:, place]
         totals[0, first] |= OWNER
         ends = np.cumsum([0] + [len(k) for k in keys])
-        answers = [packed(totals[:, a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+        answers = [squeezed(totals[:, a:b]) for a, b in zip(ends, ends[1:], strict=False)]
         return pa.table([part["block"], part["range"], pa.array(answers, pa.binary())], ["block", "range", "counts"])
 
     sent = blocks.groupBy("block").applyInArrow(send, "block int, range int, keys binary, counts binary")
@@ -82,7 +92,7 @@ def with_counts(blocks: DataFrame, tally: Tally, finish: Callable[[pa.Table, np.
     def join(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts = tally(block)
         rows = len(counts)
-        parts = [unpacked(x, np.uint64).reshape(rows, -1) for x in answers.sort_by("range")["counts"].to_pylist()]
+        parts = [released(x, np.uint64).reshape(rows, -1) for x in answers.sort_by("range")["counts"].to_pylist()]
         return finish(block, keys, np.concatenate(parts, axis=1) if parts else counts)
 
     answers = count_in_corpus(blocks, tally)
