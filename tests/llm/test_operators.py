@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from servq.llm import exact_copies, fuse_filter, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
+from servq.llm import components, exact_copies, fuse_filter, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -189,3 +189,17 @@ def test_repeated_lines_within_one_edit(spark):
     assert {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in found} == {
         (1, 0): (1, 0), (1, 1): (1, 1), (2, 0): (1, 0), (2, 1): (2, 1), (3, 0): (1, 0), (3, 2): (1, 1),
     }
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    draw = random.Random(8)
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)] + [(300, 300)]
+    names = list(range(301))
+    draw.shuffle(names)
+    links = [(names[a], names[b]) for a, b in links]
+    root = {i: i for link in links for i in link if link[0] != link[1]}
+    for a, b in links * 41:
+        if a != b:
+            root[a] = root[b] = min(root[a], root[b])
+    found = components.connected(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.root) for r in found) == sorted(root.items())
