@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from servq.config import SAMPLE_N0
 from servq.functions.text import col_of
 
-# Beyond these magnitudes the exact integer path could overflow a long.
-_EXACT_LIMIT = 1e14
+# Counts are longs, so whole numbers stay far below this.
+_WHOLE_LIMIT = 1e23
 
 
 def pct_sql(n: str, d: str) -> str:
     """SQL text of `pct` for two SQL expressions (see `pct`)."""
     n, d = f"CAST(({n}) AS DOUBLE)", f"CAST(({d}) AS DOUBLE)"
-    a = f"CAST(abs({n}) * 10000 AS BIGINT)"
-    b = f"greatest(CAST(abs({d}) AS BIGINT), 1)"
-    q = f"(({a} - {a} % {b}) div {b})"
+    a = f"(CAST(abs({n}) AS DECIMAL(24, 0)) * 10000)"
+    b = f"CAST(greatest(abs({d}), 1D) AS DECIMAL(24, 0))"
     r = f"({a} % {b})"
+    q = f"CAST(({a} - {r}) / {b} AS DECIMAL(30, 0))"
     bump = f"CASE WHEN 2 * {r} > {b} OR (2 * {r} = {b} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
-    exact = f"signum({n}) * signum({d}) * ({q} + {bump}) / 100.0"
-    whole = f"{n} = floor({n}) AND {d} = floor({d}) AND abs({n}) < {_EXACT_LIMIT} AND abs({d}) < {_EXACT_LIMIT}"
+    exact = f"signum({n}) * signum({d}) * CAST({q} + {bump} AS DOUBLE) / 100D"
+    whole = f"{n} = floor({n}) AND {d} = floor({d}) AND abs({n}) < {_WHOLE_LIMIT}D AND abs({d}) < {_WHOLE_LIMIT}D"
     return (
         f"CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN 0.0 "
         f"WHEN {whole} THEN {exact} + 0.0 "
@@ -29,35 +29,15 @@ def pct_sql(n: str, d: str) -> str:
     )
 
 
-def pct(n: Column | str, d: Column | str) -> Column:
+def pct(n: str, d: str) -> Column:
     """100 * n / d rounded to 2 decimals, exact ties to even; 0 when d is null or 0.
 
-    Whole-number inputs are rounded exactly in integer arithmetic, so 1/32 gives
-    3.12 and 3/32 gives 9.38 as the exact decimal rule demands. Fractional inputs
-    fall back to Spark's half-even rounding of the double quotient. Text inputs
-    are SQL expressions (usually column names) and build one SQL expression.
+    `n` and `d` are SQL expressions, usually column names. Whole numbers are
+    rounded exactly in decimal arithmetic, so 1/32 gives 3.12 and 3/32 gives
+    9.38 as the exact decimal rule demands, for counts of any size. Fractions
+    take Spark's half-even rounding of the double quotient.
     """
-    if isinstance(n, str) and isinstance(d, str):
-        return F.expr(pct_sql(n, d))
-    n, d = col_of(n).cast("double"), col_of(d).cast("double")
-    whole = (
-        (n == F.floor(n))
-        & (d == F.floor(d))
-        & (F.abs(n) < F.lit(_EXACT_LIMIT))
-        & (F.abs(d) < F.lit(_EXACT_LIMIT))
-    )
-    a = (F.abs(n) * F.lit(10000)).cast("long")
-    b_raw = F.abs(d).cast("long")
-    b = F.when(b_raw == 0, F.lit(1).cast("long")).otherwise(b_raw)
-    r = a % b
-    q = ((a - r) / b).cast("long")
-    bump = ((r * 2) > b) | (((r * 2) == b) & ((q % 2) == 1))
-    exact = (q + F.when(bump, 1).otherwise(0)).cast("double") / F.lit(100.0)
-    sign = F.signum(n) * F.signum(d)
-    safe_d = F.when(d == 0, F.lit(1.0)).otherwise(d)
-    approx = F.bround(F.lit(100.0) * n / safe_d, 2)
-    value = F.when(whole, exact * sign).otherwise(approx)
-    return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(0.0)).otherwise(value + F.lit(0.0))
+    return F.expr(pct_sql(n, d))
 
 
 def round2(x: Column | str) -> Column:

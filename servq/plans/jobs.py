@@ -103,8 +103,14 @@ def _charter(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.charter_metrics(scoring.slice_aggregates(rows, ["dashboard_year", "office"]))
 
 
-def charter_awareness(spark: SparkSession, folder: str) -> DataFrame:
-    """Aware rows over distinct submissions, in percent (may exceed 100)."""
+def charter_awareness(spark: SparkSession, folder: str, per_submission: bool = False) -> DataFrame:
+    """Aware rows over distinct submissions, in percent (may exceed 100); or aware submissions over all."""
+    if per_submission:
+        aware = F.when(F.col("cc1").isin(*DEFAULT.aware_options), F.col("dashboard_response_id"))
+        counts = _listed_year_rows(spark, folder).groupBy("dashboard_year", "office").agg(
+            F.count_distinct(aware).alias("aware"), F.count_distinct("dashboard_response_id").alias("submissions")
+        )
+        return counts.select("dashboard_year", "office", pct("aware", "submissions").alias("awareness"))
     return _charter(spark, folder).select("dashboard_year", "office", "awareness")
 
 
@@ -166,8 +172,8 @@ def responded_services(spark: SparkSession, folder: str) -> DataFrame:
     return names.withColumn("ordinal", _ordinal(["dashboard_year"], F.col("service_name")))
 
 
-def remarks_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-blank remarks per year and office, newest first.
+def remarks_feed(spark: SparkSession, folder: str, service: str | None = None) -> DataFrame:
+    """Non-blank remarks per year and office, newest first; of one service if it is named.
 
     Ranking all remarks of an office in one window would sort a hot office in
     one task. Rows are instead ranked within (year, office, submission day),
@@ -175,6 +181,8 @@ def remarks_feed(spark: SparkSession, folder: str) -> DataFrame:
     largest sorted group is one office's remarks of one day.
     """
     rows = _listed_year_rows(spark, folder).where(not_blank("remarks"))
+    if service is not None:
+        rows = rows.where(F.col("service_name") == service)
     rows = rows.withColumn("_day", F.substring("submitted_at", 1, 10))
     group = ["dashboard_year", "office"]
     days = rows.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n"))
@@ -342,9 +350,12 @@ def office_directory_of(catalog: DataFrame) -> DataFrame:
     )
 
 
-def office_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog offices with a display label, sorted for office pickers."""
-    return office_directory_of(load_catalog(spark, folder))
+def office_directory(spark: SparkSession, folder: str, include_all: bool = False) -> DataFrame:
+    """Catalog offices with a display label, sorted for office pickers; `include_all` puts 'All' first, at 0."""
+    offices = office_directory_of(load_catalog(spark, folder))
+    if not include_all:
+        return offices
+    return spark.createDataFrame([(ALL_OFFICES, ALL_OFFICES, 0)], offices.schema).unionByName(offices)
 
 
 def _office_types(catalog: DataFrame) -> DataFrame:
@@ -541,27 +552,28 @@ def grant_scoped_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary_rows(stats.join(data_years, "dashboard_year", "left_semi"), ["username", "dashboard_year"])
 
 
-def _slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE):
-    return one_slice(load_survey(spark, folder), office, year, scope)
+def _slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None):
+    """One slice of the survey; `log` may name the stored log that `conform_response_log` writes."""
+    return one_slice(load_survey(spark, folder, log), office, year, scope)
 
 
-def coverage_worksheet(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def coverage_worksheet(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """The coverage worksheet of one office, year and scope."""
-    return single(_slice(spark, folder, office, year, scope).worksheet())
+    return single(_slice(spark, folder, office, year, scope, log).worksheet())
 
 
-def service_universe(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def service_universe(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """The services a slice's worksheet covers, in report order."""
-    universe = single(_slice(spark, folder, office, year, scope).universe()).distinct()
+    universe = single(_slice(spark, folder, office, year, scope, log).universe()).distinct()
     return universe.withColumn(
         "ordinal",
         _ordinal([], *[F.col(c).asc_nulls_last() for c in ("office_display_name", "type", "service_name", "office")]),
     )
 
 
-def service_scorecard(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def service_scorecard(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """Every worksheet service of a slice, rated by its score, in report order."""
-    card = single(_slice(spark, folder, office, year, scope).scorecard())
+    card = single(_slice(spark, folder, office, year, scope, log).scorecard())
     return card.select("office", "office_display_name", "type", "service_name", "score_pct", "score_text", "rating", "ordinal")
 
 
@@ -574,23 +586,23 @@ def order_scorecard(spark: SparkSession, folder: str, page: int = PAGE, page_siz
     )
 
 
-def summary_metrics(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def summary_metrics(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """The nine headline metrics of one office, year and scope."""
-    return single(_slice(spark, folder, office, year, scope).summary())
+    return single(_slice(spark, folder, office, year, scope, log).summary())
 
 
-def sampling_insights(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def sampling_insights(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """Per worksheet service: response rate, gap to the required sample, score and rating."""
-    out = single(_slice(spark, folder, office, year, scope).insights())
+    out = single(_slice(spark, folder, office, year, scope, log).insights())
     return out.select(
         "office", "office_display_name", "type", "service_name", "response_count", "sample_size",
         "response_rate", "sample_gap", "score_pct", "rating", "ordinal",
     )
 
 
-def coverage_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def coverage_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """Exportable coverage table of a slice with estimated response rate."""
-    ws = single(_slice(spark, folder, office, year, scope).worksheet())
+    ws = single(_slice(spark, folder, office, year, scope, log).worksheet())
     return coverage_report_of(ws)
 
 
@@ -605,15 +617,15 @@ def coverage_report_of(ws: DataFrame) -> DataFrame:
     )
 
 
-def demographic_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def demographic_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """Respondent counts by age, sex, region and client type for one slice (32 rows)."""
-    counts = single(_slice(spark, folder, office, year, scope).demographics())
+    counts = single(_slice(spark, folder, office, year, scope, log).demographics())
     return counts.select("ordinal", "section", "category", "external", "internal", "total")
 
 
-def raw_data_slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE) -> DataFrame:
+def raw_data_slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """The conformed rows of one slice, as exported in the raw data table."""
-    return _slice(spark, folder, office, year, scope).rows().drop("selected_office", "listed")
+    return _slice(spark, folder, office, year, scope, log).rows().drop("selected_office", "listed")
 
 
 # ---------------------------------------------------------------- settings

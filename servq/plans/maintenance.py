@@ -19,10 +19,10 @@ from servq.operators import edits as ed
 from servq.operators import intake, quality
 from servq.operators.slicing import filter_unlisted, with_listed_flag
 from servq.plans import jobs
-from servq.plans.slices import Slices, load_catalog, load_settings, load_survey, one_slice, single
+from servq.plans.slices import Slices, load_catalog, load_conformed, load_settings, load_survey, one_slice, single
 from servq.session import run_folder
 from servq.sources import sinks
-from servq.sources.responses import RESPONSE_COLUMNS, load_import_template, to_current_layout
+from servq.sources.responses import LOG_SCHEMA, RESPONSE_COLUMNS, load_import_template, to_current_layout
 from servq.sources.tables import read_table, read_table_with_position
 
 
@@ -45,9 +45,9 @@ def append_responses(spark: SparkSession, folder: str, target: str | None = None
 def conform_response_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the conformed log (both layouts) partitioned by reporting year."""
     target = target or os.path.join(run_folder(spark, "conform_response_log"), "conformed")
-    survey = load_survey(spark, folder)
-    survey.conformed.write.mode("overwrite").partitionBy("dashboard_year").parquet(target)
-    return spark.read.parquet(target)
+    conformed = load_conformed(spark, folder)
+    conformed.write.mode("overwrite").partitionBy("dashboard_year").parquet(target)
+    return spark.read.schema(conformed.schema).parquet(target)
 
 
 def migrate_legacy_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def ingest_survey_forms(spark: SparkSession, folder: str, target: str | None = N
     base = target or run_folder(spark, "ingest_survey_forms")
     log_path, quarantine_path = os.path.join(base, "responses"), os.path.join(base, "quarantine")
     _ingest_to(spark, read_table(spark, folder, "survey_forms"), load_catalog(spark, folder), log_path, quarantine_path)
-    return spark.read.parquet(log_path).select(*RESPONSE_COLUMNS, "row_seq")
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path).select(*RESPONSE_COLUMNS, "row_seq")
 
 
 # ---------------------------------------------------------------- settings

@@ -33,9 +33,9 @@ from servq.operators.scoring import count_outstanding, service_scores, slice_agg
 from servq.operators.slicing import filter_office, listed_keys, selects_everything, with_listed_flag
 from servq.session import broadcast_if_small, small_table
 from servq.sources.catalog import conform_catalog
-from servq.sources.responses import conform_response_log
+from servq.sources.responses import LOG_SCHEMA, conform_response_log
 from servq.sources.settings import read_settings
-from servq.sources.tables import read_table, read_table_with_position
+from servq.sources.tables import read_log, read_table_with_position, table_path
 
 BY = ("dashboard_year", "selected_office")
 OFFICE_REFS = ("office", "office_name", "office_display_name")
@@ -71,14 +71,20 @@ def load_settings(spark: SparkSession, folder: str) -> DataFrame:
     return read_settings(read_table_with_position(spark, folder, "coverage_settings"))
 
 
-def load_conformed(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_response_log(
-        read_table(spark, folder, "survey_responses"), read_table(spark, folder, "legacy_responses")
-    )
+def load_conformed(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """The conformed rows of both logs; a log that does not exist yet has none.
+
+    `log` names a stored conformed log, partitioned by reporting year. Reports
+    of some years then read only those years, and parse no dates.
+    """
+    if log is not None:
+        return spark.read.parquet(log)
+    logs = [read_log(spark, table_path(folder, name), LOG_SCHEMA) for name in ("survey_responses", "legacy_responses")]
+    return conform_response_log(*logs)
 
 
-def load_survey(spark: SparkSession, folder: str) -> Survey:
-    return Survey(load_conformed(spark, folder), load_catalog(spark, folder), load_settings(spark, folder))
+def load_survey(spark: SparkSession, folder: str, log: str | None = None) -> Survey:
+    return Survey(load_conformed(spark, folder, log), load_catalog(spark, folder), load_settings(spark, folder))
 
 
 def reporting_year_list(conformed: DataFrame, q: Questionnaire = DEFAULT) -> list[int]:

@@ -50,6 +50,9 @@ IMPORT_TEMPLATE_COLUMNS = (
 
 LOG_COLUMNS = RESPONSE_COLUMNS + ("row_seq",)
 
+# A response log's columns: all text but the row's position.
+LOG_SCHEMA = ", ".join(f"{c} string" for c in RESPONSE_COLUMNS) + ", row_seq long"
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

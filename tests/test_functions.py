@@ -20,8 +20,8 @@ def one(spark, rows, schema, expr):
 
 
 def test_pct_ties_to_even(spark):
-    got = one(spark, [(1, 32), (3, 32), (2, 3), (5, 0), (5, None), (-3, 8), (1, 8)], "n long, d long", pct("n", "d"))
-    assert got == [3.12, 9.38, 66.67, 0.0, 0.0, -37.5, 12.5]
+    got = one(spark, [(1, 32), (3, 32), (2, 3), (5, 0), (5, None), (-3, 8), (1, 8), (10**17, 32 * 10**17), (3 * 10**17, 32 * 10**17)], "n long, d long", pct("n", "d"))
+    assert got == [3.12, 9.38, 66.67, 0.0, 0.0, -37.5, 12.5, 3.12, 9.38]
 
 
 @settings(max_examples=1, deadline=None)

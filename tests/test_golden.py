@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from servq.plans import jobs
+from servq.plans import jobs, maintenance
 from tests.golden import write_tables
 
 
@@ -97,3 +97,42 @@ def test_summary_with_type_matching(spark, folder):
     slices = one_slice(load_survey(spark, folder), "All", 2025, "cc_listed_only", match_type=True)
     got = single(slices.summary()).orderBy("ordinal").collect()
     assert [r["value"] for r in got] == pytest.approx([3, 110, 2.73, 100, 66.67, 66.67, 88.46, 0, 4])
+
+
+def test_reports_read_only_their_year_of_a_stored_log(spark, folder, scratch):
+    log = f"{scratch}/conformed"
+    maintenance.conform_response_log(spark, folder, log)
+    got = jobs.summary_metrics(spark, folder, "All", 2025, "cc_listed_only", log=log)
+    assert [r["value"] for r in got.orderBy("ordinal").collect()] == pytest.approx(EXPECTED["All", "cc_listed_only"])
+    rows = jobs.raw_data_slice(spark, folder, log=log)
+    assert "PartitionFilters: [isnotnull(dashboard_year" in rows._jdf.queryExecution().toString()
+
+
+def test_missing_and_empty_logs_have_no_rows(spark, folder, scratch):
+    spark.read.parquet(f"{folder}/service_catalog.parquet").write.parquet(f"{scratch}/service_catalog.parquet")
+    assert maintenance.conform_response_log(spark, scratch).count() == 0
+
+
+def test_worksheet_totals_rates_and_status_per_office(spark, folder):
+    def of(df, *columns):
+        return {r["office"]: tuple(r[c] for c in columns) for r in df.where("dashboard_year = 2025").collect()}
+
+    assert of(jobs.worksheet_totals(spark, folder), "total_transactions", "total_services") == {"REG": (110, 3), "LIB": (0, 1)}
+    assert of(jobs.overall_response_rate(spark, folder), "response_rate") == {"REG": (2.73,), "LIB": (0,)}
+    assert of(jobs.worksheet_status(spark, folder), "rows", "last_saved")["REG"] == (3, "2025-12-01 09:00:00")
+
+
+def test_office_lists(spark, folder):
+    offices = jobs.office_directory(spark, folder, include_all=True).orderBy("ordinal").collect()
+    assert [(r["office"], r["ordinal"]) for r in offices] == [("All", 0), ("LIB", 1), ("REG", 2)]
+    types = jobs.office_service_types(spark, folder).orderBy("office", "ordinal").collect()
+    assert [(r["office"], r["type"]) for r in types] == [("LIB", "External"), ("REG", "External"), ("REG", "Internal")]
+    services = jobs.office_services(spark, folder).where("office = 'REG' and type = 'External'").orderBy("ordinal").collect()
+    assert [r["service_name"] for r in services][:2] == ["Enrollment", "Transcript"] and len(services) == 3
+    years = jobs.reporting_years(spark, folder, current_year=2026).orderBy("ordinal").collect()
+    assert [r["dashboard_year"] for r in years if r["is_default"]] == [2026]
+
+
+def test_awareness_per_submission_counts_each_once(spark, folder):
+    got = {r["office"]: r["awareness"] for r in jobs.charter_awareness(spark, folder, per_submission=True).where("dashboard_year = 2025").collect()}
+    assert got == {"REG": 66.67, "LIB": 100}
