@@ -170,7 +170,8 @@ def cross_pairs(n, place, bits, groups, _turn: int) -> Iterator[tuple[int, np.nd
     names, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
     if len(names) == 1:
         return
-    order = np.argsort(sizes[group], kind="stable")
+    # Groups of one size stay whole, so that the end of the order is one group.
+    order = np.lexsort((group, sizes[group]))
     for k, i in enumerate(order[: len(order) - sizes.max()]):
         rest = order[k + 1 :]
         found = possible(n, place, bits, i, rest[group[rest] != group[i]])

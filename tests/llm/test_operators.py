@@ -101,6 +101,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+@pytest.mark.parametrize("groups", ["ABAB", "ABCABCC", "AABBC", "BAABBA", "AAAA"])
+def test_sets_of_different_groups_are_all_compared(groups):
+    size = len(groups)
+    found = similar_sets.cross_pairs(np.full(size, 10), np.zeros(size, int), np.zeros((size, 8), np.uint64), np.array(list(groups)), 0)
+    pairs = sorted(tuple(sorted((int(i), int(j)))) for i, rest in found for j in rest)
+    assert pairs == [(i, j) for i in range(size) for j in range(i + 1, size) if groups[i] != groups[j]]
+
+
 def test_pieces_equal_the_library_and_decode(docs, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
     found = by_id(pieces.encode_documents(docs, piece_model()))
