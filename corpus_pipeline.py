@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from servq.session import broadcast_if_small
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep. Rows with one id are judged together and go if any is rejected."""
-    return without(docs, quality.judge(docs).where("not kept"))
+    """Documents that the quality rules keep."""
+    return without(docs, lambda rows: quality.judge(rows).where("not kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +24,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without text or id stay."""
-    return without(docs, similar_sets.find_similar(docs).where("component_id != doc_id"))
+    """One document of each group of near-duplicates; documents without text stay.
+
+    It is the one with the smallest id, where a null or repeated id counts as a hash of its row.
+    """
+    return without(docs, lambda rows: similar_sets.find_similar(rows).where("component_id != doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +50,23 @@ STAGES = [
 ]
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not among the rejected ones."""
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The documents with `_own`: their id, or a hash of the row where the id is null or stands on several rows."""
+    count = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    shared = stored(count.select(F.col("doc_id").alias("_shared"), F.lit(True).alias("_several")), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_own", F.col("doc_id"))
+    marked = docs.join(broadcast_if_small(shared), docs["doc_id"].eqNullSafe(shared["_shared"]), "left")
+    own = F.when(F.col("_several"), F.xxhash64("doc_id", "text", "lang")).otherwise(F.col("doc_id"))
+    return marked.withColumn("_own", own).drop("_shared", "_several")
+
+
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that `find` does not reject; it sees each under an id of its own, so that none goes for another."""
+    rows = with_own_ids(docs)
+    rejected = find(rows.withColumn("doc_id", F.col("_own")).drop("_own"))
     gone = stored(rejected.select(F.col("doc_id").alias("_gone")).distinct(), "rejected-documents")
-    return docs.join(broadcast_if_small(gone), docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    return rows.join(broadcast_if_small(gone), rows["_own"] == gone["_gone"], "left_anti").select(docs.columns)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

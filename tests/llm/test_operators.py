@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from servq.llm import components, exact_copies, fuse_filter, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string"
@@ -181,6 +182,17 @@ def test_personal_data_patterns(spark):
     assert all(set(r.base) <= set(r.spans) for r in found.values())
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_no_document_goes_for_another_with_its_id(spark, shared):
+    clean, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = spark.createDataFrame([(3, clean, "en"), (shared, clean + " more", "en"), (shared, other, "en"), (shared, "too short", "en")], "doc_id long, text string, lang string")
+    good = corpus_pipeline.drop_low_quality(spark, rows, "")
+    assert sorted(r.text for r in good.collect()) == sorted([clean, clean + " more", other])
+    left = [r.text for r in corpus_pipeline.drop_near_copies(spark, good, "").collect()]
+    assert len(left) == 2
+    assert other in left
+
+
 def test_mixture_follows_the_rates(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "'abc' as text", "if(id % 2 = 0, 'a', null) as source")
     rates = spark.createDataFrame([("a", 2.5), (None, 0.2)], "source string, rate double")
