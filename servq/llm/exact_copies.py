@@ -71,9 +71,12 @@ def screen(batch: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def same_bytes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Digests of `pairs` (digest, keep_id, old_id) whose two texts are the same byte for byte."""
+    """Digests of `pairs` (digest, keep_id, old_id) whose two texts are the same byte for byte.
+
+    An id may also stand on other texts; those are not compared.
+    """
     wanted = stored(pairs.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id")).distinct(), "copies-to-compare")
-    texts = documents.select("doc_id", bare_text().alias("bare")).join(broadcast_if_small(wanted), "doc_id")
+    texts = documents.select("doc_id", bare_text().alias("bare")).join(broadcast_if_small(wanted), "doc_id").where(F.sha2("bare", 256) == F.col("digest"))
     return texts.groupBy("digest").agg(F.min("bare").alias("low"), F.max("bare").alias("high")).where("low = high").select("digest")
 
 

@@ -79,6 +79,12 @@ def test_exact_copies_keep_the_longest_then_first(docs, texts):
     assert left.count() == len(groups)
 
 
+def test_exact_copies_with_an_id_on_two_texts(spark):
+    rows = spark.createDataFrame([(1, "alpha"), (1, "beta"), (2, "alpha")], "doc_id long, text string")
+    found = exact_copies.find_copies(rows, F.col("doc_id") == 2).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(1, 1, 1), (1, 1, 2), (2, 1, 2)]
+
+
 @pytest.mark.parametrize("n", [0, 1, 3, 500, 40_000])
 def test_fuse_filter_finds_all_its_keys(n):
     keys = np.random.default_rng(n).integers(0, 2**62, n)
