@@ -23,8 +23,6 @@ from servq.llm.arrays import STEP, mix
 from servq.llm.store import stored, whole_text
 from servq.session import broadcast_if_small
 
-# Shorter lines must be equal: one character is too much of them.
-MIN_CHARS = 20
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 CHANGED, LONGER, WHOLE = range(3)
 
@@ -80,16 +78,17 @@ def neighbours(lines: DataFrame) -> DataFrame:
     return met.where(one_edit_apart("line", "near_line")).groupBy("digest").agg(F.min("near").alias("near"))
 
 
-def find_repeated_lines(documents: DataFrame) -> DataFrame:
+def find_repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFrame:
     """Every line that is not blank, with the earliest line that is equal or one edit away.
 
     Lines are ordered by doc_id, then place; a line stays if no earlier one is
-    that close. Null and blank texts have no lines. Repeated rows of one
+    that close. Lines of fewer than `least_chars` characters must be equal; with
+    1, all lines are compared up to one edit. Null and blank texts have no lines. Repeated rows of one
     document hold the same places, so their lines stay or go together.
     Columns: doc_id, line_no, keep_doc_id, keep_line_no, kept.
     """
     lines = text_lines(documents)
-    placed = stored(lines.select("doc_id", "line_no", "digest", "code", F.when(F.length("line") >= MIN_CHARS, half_keys()).alias("halves")), "line-places")
+    placed = stored(lines.select("doc_id", "line_no", "digest", "code", F.when(F.length("line") >= least_chars, half_keys()).alias("halves")), "line-places")
     halves = placed.select("code", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high").select("half")
     close = stored(halves.join(shared, "half").select("code").distinct(), "line-candidates")

@@ -79,5 +79,5 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every document, with the earliest one like it."""
-    return line_copies.find_repeated_lines(documents(spark, folder))
+    """Every line of every document, short ones too, with the earliest one like it."""
+    return line_copies.find_repeated_lines(documents(spark, folder), least_chars=1)

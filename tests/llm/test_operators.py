@@ -217,6 +217,12 @@ def test_repeated_lines_within_one_edit(spark):
     }
 
 
+def test_short_lines_within_one_edit(spark):
+    lines = ["short", "shirt", "x", "y", "shor", "far away", "ab", "b"]
+    found = line_copies.find_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"), least_chars=1).collect()
+    assert {r.line_no: r.keep_line_no for r in found} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 0, 5: 5, 6: 6, 7: 2}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     draw = random.Random(8)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)] + [(300, 300)]
