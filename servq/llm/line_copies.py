@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servq.llm.arrays import STEP, mix
+from servq.llm.components import connected
 from servq.llm.store import stored, whole_text
 from servq.session import broadcast_if_small
 
@@ -62,9 +63,9 @@ def one_edit_apart(a: str, b: str) -> str:
 
 
 def neighbours(lines: DataFrame) -> DataFrame:
-    """The earliest line one edit away, for each of the distinct lines that has one: digest, near.
+    """The earliest line one edit away, for each of the distinct lines that has one: first, near.
 
-    `lines` has digest, line and first, the place (doc_id, line_no) where it first stands.
+    `lines` has line and first, the place (doc_id, line_no) where it first stands.
     """
     keys = stored(lines.select("first", "line").mapInArrow(deletions, "key long, role byte, first struct<doc_id:long,line_no:int>"), "line-deletions")
     # A changed character and a longer or shorter line never share a hash, so one table serves both.
@@ -73,16 +74,17 @@ def neighbours(lines: DataFrame) -> DataFrame:
     )
     near = F.when(F.col("role") == LONGER, F.col("whole")).otherwise(F.col("other"))
     met = keys.join(earliest.where("n > 1"), "key").select("first", near.alias("near")).where("near != first").distinct()
-    texts = lines.select("digest", "line", "first")
+    texts = lines.select("line", "first")
     met = met.join(texts, "first").join(texts.select(F.col("first").alias("near"), F.col("line").alias("near_line")), "near")
-    return met.where(one_edit_apart("line", "near_line")).groupBy("digest").agg(F.min("near").alias("near"))
+    return met.where(one_edit_apart("line", "near_line")).groupBy("first").agg(F.min("near").alias("near"))
 
 
 def find_repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFrame:
-    """Every line that is not blank, with the earliest line that is equal or one edit away.
+    """Every line that is not blank, with the line that stays for it.
 
     Lines are ordered by doc_id, then place; a line stays if no earlier one is
-    that close. Lines of fewer than `least_chars` characters must be equal; with
+    equal or one edit away. Any other leads to its earliest such line, that one
+    to its own, and so on to a line that stays. Lines of fewer than `least_chars` characters must be equal; with
     1, all lines are compared up to one edit. Null and blank texts have no lines. Repeated rows of one
     document hold the same places, so their lines stay or go together.
     Columns: doc_id, line_no, keep_doc_id, keep_line_no, kept.
@@ -96,7 +98,9 @@ def find_repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFram
     first = placed.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     texts = lines.select("digest", "code", "line").join(broadcast_if_small(close), "code").drop("code").dropDuplicates(["digest"])
     near = neighbours(stored(texts.join(first, "digest"), "line-texts"))
-    keep = first.join(near, "digest", "left").select("digest", F.least("first", F.coalesce("near", "first")).alias("keep"))
+    # Each line leads to an earlier one, so the smallest of those connected is where all of them end.
+    roots = connected(near.where("near < first").select(F.col("first").alias("a"), F.col("near").alias("b")))
+    keep = first.join(roots.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("keep"))
     return placed.join(keep, "digest").select(
         "doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"),
         (F.struct("doc_id", "line_no") == F.col("keep")).alias("kept"),

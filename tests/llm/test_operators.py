@@ -223,6 +223,12 @@ def test_short_lines_within_one_edit(spark):
     assert {r.line_no: r.keep_line_no for r in found} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 0, 5: 5, 6: 6, 7: 2}
 
 
+def test_chained_lines_name_a_line_that_stays(spark):
+    lines = ["Section number 11 of the text", "Section number 12 of the text", "Section number 22 of the text", "Section number 23 of the text", "Nothing like the others here"]
+    found = line_copies.find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.keep_doc_id, r.kept) for r in found} == {0: (0, True), 1: (0, False), 2: (0, False), 3: (0, False), 4: (4, True)}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     draw = random.Random(8)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)] + [(300, 300)]
