@@ -16,6 +16,8 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 9, 10, 11, 12, 13]] = True
+# What separates terms: every ASCII character but letters and digits.
+SIGNS = np.array([not chr(x).isalnum() if x < 128 else False for x in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_KEYS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -62,14 +64,17 @@ def offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1]
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Fingerprints of the words of each text; a null or blank text has none."""
+def split_words(texts: pa.Array, lower: bool = True, between: np.ndarray = SPACE) -> Words:
+    """Fingerprints of the words of each text; a null or blank text has none.
+
+    `between` marks the bytes that separate words; `lower` makes A to Z equal to a to z.
+    """
     ends = offsets(texts).astype(np.int64)
     if len(texts) == 0 or ends[-1] == ends[0]:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends -= ends[0]
-    solid = ~SPACE[data]
+    solid = ~between[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     inner = ends[1:-1][ends[1:-1] < len(data)]

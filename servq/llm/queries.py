@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servq.llm import exact_copies, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts as counting
+from servq.llm import exact_copies, license_notices, line_copies, mixing, ngram_model, packing, personal_data, pieces
+from servq.llm import quality, ranked_search, similar_sets, token_counts as counting, word_variants
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every document, short ones too, with the earliest one like it."""
     return line_copies.find_repeated_lines(documents(spark, folder), least_chars=1)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item, to find where benchmark passages may have leaked."""
+    return ranked_search.rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The longer words of all documents with the common form of each."""
+    return word_variants.group_variants(documents(spark, folder))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or whose notice it repeats."""
+    return license_notices.scan_licenses(documents(spark, folder))
