@@ -23,18 +23,12 @@ def match_keys(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _grant_aliases(catalog: DataFrame) -> DataFrame:
-    """(key, office, label) for the first catalog office carrying each key."""
-    refs = catalog.where(F.col("office").isNotNull()).select(
-        "catalog_pos",
-        "office",
-        "office_display_name",
-        F.explode(
-            F.array_distinct(F.array(match_key("office"), match_key("office_name"), match_key("office_display_name")))
-        ).alias("key"),
-    ).where(F.col("key").isNotNull() & (F.col("key") != ""))
-    first = refs.groupBy("key").agg(F.min(F.struct("catalog_pos", "office", "office_display_name")).alias("_f"))
-    return first.select("key", F.col("_f.office").alias("_scope"), F.col("_f.office_display_name").alias("_label"))
+def offices_by_key(catalog: DataFrame) -> DataFrame:
+    """(key, office, office_name, office_display_name) of the first catalog office carrying each match key."""
+    names = F.array_distinct(F.array(match_key("office"), match_key("office_name"), match_key("office_display_name")))
+    refs = catalog.where(F.col("office").isNotNull()).select("catalog_pos", "office", "office_name", "office_display_name", F.explode(names).alias("key"))
+    first = F.min(F.struct("catalog_pos", "office", "office_name", "office_display_name")).alias("_f")
+    return refs.where("key != ''").groupBy("key").agg(first).select("key", "_f.office", "_f.office_name", "_f.office_display_name")
 
 
 def resolve_grants(grants: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,7 +38,8 @@ def resolve_grants(grants: DataFrame, catalog: DataFrame) -> DataFrame:
     (catalog order) whose code, name or display key equals the grant's key.
     Blank or unmatched grants are invalid.
     """
-    aliases = broadcast_if_small(_grant_aliases(catalog))
+    offices = offices_by_key(catalog).select("key", F.col("office").alias("_scope"), F.col("office_display_name").alias("_label"))
+    aliases = broadcast_if_small(offices)
     keyed = grants.withColumn("_key", match_key("office_code"))
     joined = keyed.join(aliases, keyed["_key"] == aliases["key"], "left")
     is_all = F.lower(trim_ws("office_code")) == ALL_SCOPE
@@ -66,12 +61,12 @@ def user_scopes(resolved: DataFrame) -> DataFrame:
 
 
 def grant_sets(resolved: DataFrame) -> DataFrame:
-    """(username, grant_set, selected_office): users who see the same offices share one set."""
+    """(username, grant_set, selected_office): users who see the same offices share one set, named by a number."""
     scopes = user_scopes(resolved)
     everything = F.array_contains("_offices", ALL_OFFICES)
     offices = scopes.groupBy("username").agg(F.sort_array(F.collect_set("selected_office")).alias("_offices"))
     offices = offices.withColumn("_offices", F.when(everything, F.array(F.lit(ALL_OFFICES))).otherwise(F.col("_offices")))
-    return offices.select("username", F.to_json("_offices").alias("grant_set"), F.explode("_offices").alias("selected_office"))
+    return offices.select("username", F.xxhash64("_offices").alias("grant_set"), F.explode("_offices").alias("selected_office"))
 
 
 def restrict_to_grants(rows: DataFrame, resolved: DataFrame, username: str) -> DataFrame:
@@ -91,12 +86,12 @@ def with_grant_sets(rows: DataFrame, resolved: DataFrame) -> DataFrame:
     sets = grant_sets(resolved).select("grant_set", "selected_office").distinct()
     by_office = small_table(sets.groupBy("selected_office").agg(F.collect_set("grant_set").alias("_sets")))
     everything = by_office.where(F.col("selected_office") == ALL_OFFICES).select("_sets").collect()
-    found = [F.array(*[F.lit(x) for r in everything for x in r["_sets"]]).cast("array<string>")]
+    found = [F.array(*[F.lit(x) for r in everything for x in r["_sets"]]).cast("array<long>")]
     tagged = rows
     for i, c in enumerate(("office", "office_name", "office_display_name")):
         own = by_office.select(F.col("selected_office").alias(f"_office_{i}"), F.col("_sets").alias(f"_sets_{i}"))
         tagged = tagged.join(own, F.col(c) == F.col(f"_office_{i}"), "left")
-        found.append(F.coalesce(F.col(f"_sets_{i}"), F.array().cast("array<string>")))
+        found.append(F.coalesce(F.col(f"_sets_{i}"), F.array().cast("array<long>")))
     return tagged.withColumn("grant_set", F.explode(F.array_distinct(F.concat(*found)))).select(*rows.columns, "grant_set")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servq.config import COVERED, NO_CLIENT, SETTINGS_COLUMNS, SETTINGS_KEY
-from servq.functions.numbers import pct, round2, sample_size
+from servq.functions.numbers import pct, sample_size
 from servq.functions.text import not_blank, trim_ws
 
 SAVED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -38,16 +38,17 @@ def latest_settings(settings: DataFrame, position: str = "_pos") -> DataFrame:
     ).select(*SETTINGS_COLUMNS)
 
 
-def settings_by_year(settings: DataFrame, position: str = "_pos") -> DataFrame:
+def settings_by_year(settings: DataFrame, position: str = "_pos", earlier_row: bool = False) -> DataFrame:
     """Current settings per (year, display name, type, service), keyed like the worksheet.
 
-    The newest save by saved_at text (blank last), then the later input row.
+    The newest save by saved_at text (blank last), then the later input row; the
+    worksheet takes the earlier one.
     """
     values = ["csm_coverage", "total_transaction", "remarks", "saved_at"]
     newest = _newest(
         settings.where(F.col("dashboard_year").isNotNull()),
         ["dashboard_year", "office_name", "service_type", "service_name"],
-        [not_blank("saved_at"), F.col("saved_at"), F.col(position)],
+        [not_blank("saved_at"), F.col("saved_at"), -F.col(position) if earlier_row else F.col(position)],
         values,
     )
     return newest.select(
@@ -66,13 +67,6 @@ def settings_for_year(settings: DataFrame, year: int, position: str = "_pos") ->
     )
 
 
-def catalog_universe(catalog: DataFrame) -> DataFrame:
-    """Distinct catalog services keyed like the worksheet (services as stored)."""
-    return catalog.select(
-        "office", "office_display_name", "type", F.col("services").alias("service_name")
-    ).distinct()
-
-
 def write_in_universe(unlisted_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct write-in services of a slice's unlisted rows, keyed like the worksheet."""
     return unlisted_rows.select(
@@ -139,9 +133,11 @@ def coverage_worksheet(
 
 def with_coverage_status(df: DataFrame) -> DataFrame:
     """Null totals become 0 and null text ''; coverage 'Yes' with any response,
-    else the saved value when non-blank (as stored), else 'No Client'."""
+    else the saved value when non-blank (as stored), else 'No Client'.
+    `saved_coverage` keeps what was saved, '' without a save."""
     return (
-        df.withColumn("total_transaction", F.coalesce(F.col("total_transaction"), F.lit(0.0)))
+        df.withColumn("saved_coverage", F.coalesce(F.col("csm_coverage"), F.lit("")))
+        .withColumn("total_transaction", F.coalesce(F.col("total_transaction"), F.lit(0.0)))
         .withColumn("remarks", F.coalesce(F.col("remarks"), F.lit("")))
         .withColumn("saved_at", F.coalesce(F.col("saved_at"), F.lit("")))
         .withColumn(
@@ -190,19 +186,3 @@ def worksheet_status(worksheet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ).alias("last_saved"),
     )
 
-
-__all__ = [
-    "latest_settings",
-    "settings_by_year",
-    "settings_for_year",
-    "catalog_universe",
-    "write_in_universe",
-    "coverage_worksheet",
-    "with_coverage_status",
-    "response_rate",
-    "sample_gap",
-    "estimated_rate",
-    "worksheet_totals",
-    "worksheet_status",
-    "round2",
-]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servq.config import DEFAULT, WRITE_IN_CHOICE, Questionnaire
-from servq.functions.dates import with_reporting_year
+from servq.functions.dates import FIRST_YEAR, LAST_YEAR
 from servq.functions.text import WHITESPACE, blank_to_null, is_blank, trim_ws
 from servq.session import broadcast_if_small
 
@@ -221,6 +221,7 @@ def form_rows(accepted: DataFrame, catalog: DataFrame, q: Questionnaire = DEFAUL
         blank_to_null(trim_ws("remarks")).alias("remarks"),
         "submission_key",
         "position",
+        F.when(F.year("transaction_date").between(FIRST_YEAR, LAST_YEAR), F.year("transaction_date")).alias("dashboard_year"),
     )
 
 
@@ -231,5 +232,4 @@ def ingest_forms(forms: DataFrame, catalog: DataFrame, q: Questionnaire = DEFAUL
     partitioned log; row_seq is left to the sink.
     """
     accepted, rejected = validate_forms(unique_forms(forms), q)
-    rows = with_reporting_year(form_rows(accepted, catalog, q), "transaction_date", "dashboard_year")
-    return rows, rejected
+    return form_rows(accepted, catalog, q), rejected

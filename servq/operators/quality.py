@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 
 from servq.config import DEFAULT, Questionnaire
 from servq.functions.text import not_blank
+from servq.session import broadcast_if_small, stored
 
 
 def duplicate_rows(log: DataFrame, source: str) -> DataFrame:
     """(row_seq, first_row_seq, source) for each row that repeats an earlier row.
 
-    Rows are copies when equal in every column but row_seq, nulls equal. The
-    first copy per content is found by a partial aggregation, then joined back
-    on the content, so even one huge group of copies is split across tasks by
-    adaptive skew handling rather than sorted in one.
+    Rows are copies when equal in every column but row_seq, nulls equal. Only
+    fingerprints of all rows are shuffled. Rows whose fingerprint repeats are
+    then compared in full: the first copy of each content is found by a partial
+    aggregation and joined back, so that a huge group of copies is never sorted in one task.
     """
     content = [c for c in log.columns if c != "row_seq"]
-    keyed = log.select(F.struct(*content).alias("_content"), "row_seq")
-    firsts = keyed.groupBy("_content").agg(
-        F.min("row_seq").alias("first_row_seq"), F.count(F.lit(1)).alias("_n")
-    ).where(F.col("_n") > 1)
+    keyed = log.select(F.xxhash64(*content).alias("_print"), "*")
+    repeated = stored(keyed.groupBy("_print").count().where("count > 1").select("_print"), "repeated-rows")
+    rows = keyed.join(broadcast_if_small(repeated), "_print", "left_semi").select("_print", F.struct(*content).alias("_content"), "row_seq")
+    firsts = rows.groupBy("_print", "_content").agg(F.min("row_seq").alias("first_row_seq"))
     return (
-        keyed.join(firsts, "_content")
+        rows.join(firsts, ["_print", "_content"])
         .where(F.col("row_seq") != F.col("first_row_seq"))
         .select("row_seq", "first_row_seq", F.lit(source).alias("source"))
     )

@@ -64,24 +64,32 @@ def count_outstanding(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def slice_aggregates(rows: DataFrame, by: Sequence[str] = (), q: Questionnaire = DEFAULT) -> DataFrame:
-    """Every row-level count the headline metrics need, in one aggregation.
+# What `with_answer_counts` adds to a row; each adds up over rows.
+ANSWER_COUNTS = ("aware", "cc2_favourable", "cc2_answered", "cc3_favourable", "cc3_answered", "favourable", "scorable")
+
+
+def with_answer_counts(rows: DataFrame, q: Questionnaire = DEFAULT) -> DataFrame:
+    """Adds the row's favourable and scorable answers, and 1 or 0 for each charter answer.
 
-    rows, distinct submissions, aware rows (cc1 one of the first three
-    options), visible and answered cc2, helpful and answered cc3, favourable
-    and scorable cells.
+    aware: cc1 is one of the first three options; cc2 and cc3: answered, and
+    answered favourably (easy to see, helped very much).
     """
-    counted = with_cell_counts(rows, q)
-    return counted.groupBy(*by).agg(
+    tests = {
+        "aware": F.col("cc1").isin(*q.aware_options),
+        "cc2_favourable": F.col("cc2") == F.lit(q.visible_option),
+        "cc2_answered": not_blank("cc2"),
+        "cc3_favourable": F.col("cc3") == F.lit(q.helpful_option),
+        "cc3_answered": not_blank("cc3"),
+    }
+    return with_cell_counts(rows, q).withColumns({c: F.when(test, 1).otherwise(0).cast("long") for c, test in tests.items()})
+
+
+def slice_aggregates(rows: DataFrame, by: Sequence[str] = (), q: Questionnaire = DEFAULT) -> DataFrame:
+    """Rows, distinct submissions and the sums of ANSWER_COUNTS, in one aggregation."""
+    return with_answer_counts(rows, q).groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("dashboard_response_id").alias("submissions"),
-        F.count_if(F.col("cc1").isin(*q.aware_options)).alias("aware"),
-        F.count_if(F.col("cc2") == F.lit(q.visible_option)).alias("cc2_favourable"),
-        F.count_if(not_blank("cc2")).alias("cc2_answered"),
-        F.count_if(F.col("cc3") == F.lit(q.helpful_option)).alias("cc3_favourable"),
-        F.count_if(not_blank("cc3")).alias("cc3_answered"),
-        F.sum("favourable").cast("long").alias("favourable"),
-        F.sum("scorable").cast("long").alias("scorable"),
+        *[F.sum(c).alias(c) for c in ANSWER_COUNTS],
     )
 
 

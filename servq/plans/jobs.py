@@ -26,7 +26,8 @@ from servq.functions.numbers import pct, sample_size
 from servq.functions.reasons import display_reasons, parse_reasons, serialize_reasons
 from servq.functions.text import is_blank, not_blank
 from servq.operators import access, coverage as cov, demographics as demo, intake, quality, scoring
-from servq.operators.slicing import filter_listed, filter_office, filter_unlisted, filter_year, with_listed_flag
+from servq.operators.slicing import filter_listed, filter_office, filter_unlisted, filter_year
+from servq.plans import summaries
 from servq.plans.slices import (
     BY,
     Slices,
@@ -60,7 +61,7 @@ PAGE_SIZE = 10
 PAGE = 1
 
 
-def _listed_year_rows(spark: SparkSession, folder: str) -> DataFrame:
+def listed_year_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Listed conformed rows with a reporting year: the per-office reports' rows."""
     survey = load_survey(spark, folder)
     return filter_listed(survey.conformed.where(F.col("dashboard_year").isNotNull()), survey.catalog, keys=survey.keys)
@@ -76,7 +77,7 @@ def _ordinal(partition, *order) -> F.Column:
 
 def response_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per reporting year and service key (listed rows)."""
-    rows = _listed_year_rows(spark, folder)
+    rows = listed_year_rows(spark, folder)
     return rows.groupBy("dashboard_year", "office_display_name", "service_type", "service_name").agg(
         F.count(F.lit(1)).alias("response_count")
     )
@@ -84,7 +85,7 @@ def response_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct submissions per reporting year and office."""
-    rows = _listed_year_rows(spark, folder)
+    rows = listed_year_rows(spark, folder)
     return rows.groupBy("dashboard_year", "office").agg(
         F.count_distinct("dashboard_response_id").alias("submissions")
     )
@@ -92,14 +93,14 @@ def count_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_submission_counts(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct submissions per year and office (1% target error)."""
-    rows = _listed_year_rows(spark, folder)
+    rows = listed_year_rows(spark, folder)
     return rows.groupBy("dashboard_year", "office").agg(
         F.approx_count_distinct("dashboard_response_id", rsd=0.01).cast("double").alias("approx_submissions")
     )
 
 
 def _charter(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _listed_year_rows(spark, folder)
+    rows = listed_year_rows(spark, folder)
     return scoring.charter_metrics(scoring.slice_aggregates(rows, ["dashboard_year", "office"]))
 
 
@@ -107,7 +108,7 @@ def charter_awareness(spark: SparkSession, folder: str, per_submission: bool = F
     """Aware rows over distinct submissions, in percent (may exceed 100); or aware submissions over all."""
     if per_submission:
         aware = F.when(F.col("cc1").isin(*DEFAULT.aware_options), F.col("dashboard_response_id"))
-        counts = _listed_year_rows(spark, folder).groupBy("dashboard_year", "office").agg(
+        counts = listed_year_rows(spark, folder).groupBy("dashboard_year", "office").agg(
             F.count_distinct(aware).alias("aware"), F.count_distinct("dashboard_response_id").alias("submissions")
         )
         return counts.select("dashboard_year", "office", pct("aware", "submissions").alias("awareness"))
@@ -126,23 +127,23 @@ def charter_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
 
 def overall_score(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled score over all nine items per year and office."""
-    return scoring.overall_score(_listed_year_rows(spark, folder), ["dashboard_year", "office"])
+    return scoring.overall_score(listed_year_rows(spark, folder), ["dashboard_year", "office"])
 
 
 def service_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled score per year and service key; null when nothing is scorable."""
-    return scoring.service_scores(_listed_year_rows(spark, folder), ["dashboard_year"]).drop("response_count")
+    return scoring.service_scores(listed_year_rows(spark, folder), ["dashboard_year"]).drop("response_count")
 
 
 def count_outstanding(spark: SparkSession, folder: str) -> DataFrame:
     """Number of services scoring at least 95 per year and office (counted from responses)."""
-    scores = scoring.service_scores(_listed_year_rows(spark, folder), ["dashboard_year"])
+    scores = scoring.service_scores(listed_year_rows(spark, folder), ["dashboard_year"])
     return scoring.count_outstanding(scores, ["dashboard_year", "office"])
 
 
 def rating_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Each service score with its adjectival rating band and band order."""
-    scores = scoring.service_scores(_listed_year_rows(spark, folder), ["dashboard_year"])
+    scores = scoring.service_scores(listed_year_rows(spark, folder), ["dashboard_year"])
     return scoring.rating_bands(scores).select(
         "dashboard_year", "office", "office_display_name", "service_type", "service_name", "score", "rating", "rating_ordinal"
     )
@@ -150,7 +151,7 @@ def rating_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Services per rating band per year and office, all six bands zero-filled."""
-    scores = scoring.rating_bands(scoring.service_scores(_listed_year_rows(spark, folder), ["dashboard_year"]))
+    scores = scoring.rating_bands(scoring.service_scores(listed_year_rows(spark, folder), ["dashboard_year"]))
     counts = scores.groupBy("dashboard_year", "office", "rating").agg(F.count(F.lit(1)).alias("services"))
     bands = F.array(
         *[F.struct(F.lit(label).alias("rating"), F.lit(o).alias("rating_ordinal")) for label, _, o in RATING_BANDS],
@@ -167,48 +168,14 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def responded_services(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct service names that received listed responses, per year."""
-    rows = _listed_year_rows(spark, folder).where(not_blank("service_name"))
+    rows = listed_year_rows(spark, folder).where(not_blank("service_name"))
     names = rows.select("dashboard_year", "service_name").distinct()
     return names.withColumn("ordinal", _ordinal(["dashboard_year"], F.col("service_name")))
 
 
-def remarks_feed(spark: SparkSession, folder: str, service: str | None = None) -> DataFrame:
-    """Non-blank remarks per year and office, newest first; of one service if it is named.
-
-    Ranking all remarks of an office in one window would sort a hot office in
-    one task. Rows are instead ranked within (year, office, submission day),
-    and each day's offset comes from a small table of per-day counts, so the
-    largest sorted group is one office's remarks of one day.
-    """
-    rows = _listed_year_rows(spark, folder).where(not_blank("remarks"))
-    if service is not None:
-        rows = rows.where(F.col("service_name") == service)
-    rows = rows.withColumn("_day", F.substring("submitted_at", 1, 10))
-    group = ["dashboard_year", "office"]
-    days = rows.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(F.col("_day").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = days.select(*group, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = _ordinal(
-        [*group, "_day"],
-        F.col("submitted_at").desc_nulls_last(),
-        F.col("transaction_date").desc_nulls_last(),
-        F.col("row_seq").asc(),
-    )
-    ranked = rows.withColumn("_rank", within)
-    o = broadcast_if_small(offsets).alias("o")
-    r = ranked.alias("r")
-    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*group, "_day")]
-    return r.join(o, on, "inner").select(
-        "r.row_seq", "r.dashboard_year", "r.office", "r.service_name", "r.submitted_at", "r.remarks",
-        (F.col("o._offset") + F.col("r._rank")).cast("int").alias("ordinal"),
-    )
-
-
 def demographic_distribution(spark: SparkSession, folder: str, variable: str = DEMOGRAPHIC_VARIABLE) -> DataFrame:
     """Zero-filled External/Internal/Total submissions per category of one profile variable."""
-    rows = _listed_year_rows(spark, folder)
+    rows = listed_year_rows(spark, folder)
     firsts = demo.recode_demographics(
         demo.one_row_per_submission(rows, ["dashboard_year"], ["service_type", *demo.PROFILE_COLUMNS])
     )
@@ -507,13 +474,11 @@ def scorecard_all_years(spark: SparkSession, folder: str) -> DataFrame:
 def summary_all_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Nine headline metrics for every office (and all offices) and year, in both scopes."""
     survey = load_survey(spark, folder)
-    years = reporting_year_list(survey.conformed)
-    parts = []
-    for scope in (SCOPE_LISTED, SCOPE_ALL):
-        summary = Slices(survey, scope=scope, years=years, codes=True, include_all=True).summary()
-        parts.append(summary.select(F.lit(scope).alias("scope"), *BY, "ordinal", "metric", "value"))
-    out = parts[0].unionByName(parts[1])
-    return out.withColumnRenamed("selected_office", "office")
+    facts = summaries.summary_facts(survey)
+    years = sorted({*summaries.facts_years(facts), *DEFAULT.required_years})
+    every = survey.codes.select("selected_office").unionByName(spark.createDataFrame([(ALL_OFFICES,)], "selected_office string")).distinct()
+    out = summaries.selection_summaries(survey, facts, every.withColumn("selection", F.col("selected_office")), summaries.BOTH_SCOPES, years)
+    return out.withColumnRenamed("selection", "office")
 
 
 def demographics_by_office_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,29 +492,12 @@ def demographics_by_office_year(spark: SparkSession, folder: str) -> DataFrame:
 def grant_scoped_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline metrics per user and year over the offices the user is granted."""
     survey = load_survey(spark, folder)
-    resolved = access.resolve_grants(clean_grants(spark, folder), survey.catalog)
-    years = [y for y in reporting_year_list(survey.conformed)]
-    slices = Slices(survey, scope=SCOPE_LISTED, years=years, codes=True, include_all=True)
-    by_set = ["grant_set", "dashboard_year"]
-    rows = access.with_grant_sets(
-        with_listed_flag(survey.conformed.where(F.col("dashboard_year").isin(*years)), survey.catalog, survey.keys)
-        .where(F.col("listed")),
-        resolved,
-    )
-    grants = access.grant_sets(resolved)
-    ws = slices.worksheet().join(grants.select("grant_set", "selected_office").distinct(), "selected_office")
-    set_ws = ws.select(
-        *by_set, "office", "office_display_name", "type", "service_name", "total_transaction"
-    ).distinct()
-    totals = cov.worksheet_totals(set_ws, by_set)
-    aggs = scoring.slice_aggregates(rows, by_set)
-    outstanding = scoring.count_outstanding(scoring.service_scores(rows, by_set), by_set)
-    from servq.plans.slices import summary_rows
-
-    stats = totals.join(aggs, by_set, "left").join(outstanding, by_set, "left")
-    stats = stats.join(grants.select("username", "grant_set").distinct(), "grant_set").drop("grant_set")
-    data_years = survey.conformed.where(F.col("dashboard_year").isNotNull()).select("dashboard_year").distinct()
-    return summary_rows(stats.join(data_years, "dashboard_year", "left_semi"), ["username", "dashboard_year"])
+    grants = access.grant_sets(access.resolve_grants(clean_grants(spark, folder), survey.catalog))
+    facts = summaries.summary_facts(survey)
+    sets = grants.select(F.col("grant_set").alias("selection"), "selected_office").distinct()
+    found = summaries.selection_summaries(survey, facts, sets, [SCOPE_LISTED], summaries.facts_years(facts))
+    users = grants.select("username", F.col("grant_set").alias("selection")).distinct()
+    return found.join(users, "selection").select("username", "dashboard_year", "ordinal", "metric", "value")
 
 
 def _slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None):
@@ -559,7 +507,7 @@ def _slice(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_Y
 
 def coverage_worksheet(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """The coverage worksheet of one office, year and scope."""
-    return single(_slice(spark, folder, office, year, scope, log).worksheet())
+    return single(_slice(spark, folder, office, year, scope, log).worksheet()).drop("saved_coverage")
 
 
 def service_universe(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:

@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servq.config import SCOPE_LISTED
+from servq.config import DEFAULT, SCOPE_LISTED
 from servq.functions.dates import with_reporting_year
+from servq.functions.text import match_key
 from servq.operators import edits as ed
-from servq.operators import intake, quality
+from servq.operators import access, intake, quality
 from servq.operators.slicing import filter_unlisted, with_listed_flag
 from servq.plans import jobs
-from servq.plans.slices import Slices, load_catalog, load_conformed, load_settings, load_survey, one_slice, single
-from servq.session import run_folder
+from servq.plans.slices import OFFICE_REFS, load_catalog, load_conformed, load_settings, load_survey, one_slice, single
+from servq.session import broadcast_if_small, run_folder
 from servq.sources import sinks
 from servq.sources.responses import LOG_SCHEMA, RESPONSE_COLUMNS, load_import_template, to_current_layout
-from servq.sources.tables import read_table, read_table_with_position
+from servq.sources.responses import conform_response_log as conform_logs
+from servq.sources.tables import exists, read_log, read_table, read_table_with_position, table_path
 
 
 # ---------------------------------------------------------------- response log
@@ -70,6 +73,56 @@ def migrate_legacy_log(spark: SparkSession, folder: str, target: str | None = No
     return log[0].unionByName(log[1]).select(*RESPONSE_COLUMNS, "row_seq")
 
 
+CONSOLIDATED_COLUMNS = (
+    "row_seq", "submission_id", "dashboard_response_id", "dashboard_year", "transaction_date", "office", "office_name", "office_display_name",
+    "service_type", "service_name", "age_group", "sex", "region", "client_type", "cc1", "cc2", "cc3", *DEFAULT.sqd_columns, "remarks",
+)
+
+
+def with_catalog_office(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows that name their office in `office_name` only, with the catalog's code and names for it.
+
+    Case, padding and punctuation of the name do not matter. Rows without a
+    match stay as they are.
+    """
+    offices = access.offices_by_key(catalog)
+    found = broadcast_if_small(offices.select("key", *[F.col(c).alias(f"_{c}") for c in OFFICE_REFS]))
+    joined = rows.join(found, match_key("office_name") == found["key"], "left")
+    known = F.col("key").isNotNull()
+    return joined.withColumns({c: F.when(known, F.col(f"_{c}")).otherwise(F.col(c)) for c in OFFICE_REFS}).select(*rows.columns)
+
+
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """The consolidated log's columns and a hash of them; nulls count as a value."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in CONSOLIDATED_COLUMNS]
+    return rows.select(*CONSOLIDATED_COLUMNS, F.xxhash64(*values).alias("fingerprint"))
+
+
+def consolidate_response_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One log of the current and the older log and the imported rows, without retried copies, stored by reporting year.
+
+    Every stored row keeps a fingerprint of its content. A later run adds only
+    rows whose position and fingerprint are not stored yet, so that running it
+    again adds nothing, and new rows of the inputs are added once. A log or
+    import table that does not exist yet counts as empty.
+    """
+    target = target or os.path.join(run_folder(spark, "consolidate_response_log"), "log")
+    parts = []
+    for name in ("survey_responses", "legacy_responses"):
+        log = read_log(spark, table_path(folder, name), LOG_SCHEMA)
+        copies = quality.duplicate_rows(log, name).select("row_seq")
+        parts.append(log.join(broadcast_if_small(copies), "row_seq", "left_anti"))
+    rows = [with_fingerprint(conform_logs(*parts))]
+    if exists(spark, table_path(folder, "import_rows")):
+        imported = load_import_template(read_table_with_position(spark, folder, "import_rows"))
+        rows.append(with_catalog_office(with_fingerprint(conform_logs(imported)), load_catalog(spark, folder)))
+    merged = reduce(DataFrame.unionByName, rows)
+    if sinks.exists(spark, target):
+        merged = _not_stored(merged, spark.read.schema("row_seq long, fingerprint long").parquet(target), ["row_seq", "fingerprint"])
+    merged.write.mode("append").partitionBy("dashboard_year").parquet(target)
+    return spark.read.schema(merged.schema).parquet(target).select(*CONSOLIDATED_COLUMNS)
+
+
 # ---------------------------------------------------------------- intake
 
 
@@ -86,35 +139,26 @@ def _stored_settings(spark: SparkSession, folder: str, base: str) -> DataFrame:
     return load_settings(spark, folder).drop("_pos")
 
 
-def _ingest_to(spark: SparkSession, forms: DataFrame, catalog: DataFrame, log_path: str, quarantine_path: str,
-               batch_id: int = 0) -> None:
-    """Validate and expand a batch of forms, append accepted rows and quarantine the rest.
+def ingest_survey_forms(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Ingest every submitted form once: response rows appended, rejects quarantined.
 
-    A submission already present in the log (same group id in the same year
-    partition) is skipped, so redelivered forms are ingested once.
+    The stored log keeps the submission key of each row. A form whose key is
+    there already is skipped, whenever and however often it is delivered again.
     """
-    rows, rejected = intake.ingest_forms(forms, catalog)
-    first = batch_id << 50
+    base = target or run_folder(spark, "ingest_survey_forms")
+    log_path, quarantine_path = os.path.join(base, "responses"), os.path.join(base, "quarantine")
+    rows, rejected = intake.ingest_forms(read_table(spark, folder, "survey_forms"), load_catalog(spark, folder))
+    first = 0
     if sinks.exists(spark, log_path):
-        log = spark.read.schema(f"submission_group_id string, row_seq long, dashboard_year {rows.schema['dashboard_year'].dataType.simpleString()}").parquet(log_path)
-        rows = _not_stored(rows, log, ["dashboard_year", "submission_group_id"])
+        log = spark.read.schema("submission_key string, row_seq long").parquet(log_path)
+        rows = _not_stored(rows, log, ["submission_key"])
         # Positions go on above the log's, so that the first row of a submission stays the first.
-        first = max(first, (log.agg(F.max("row_seq")).first()[0] or 0) + 1)
+        first = (log.agg(F.max("row_seq")).first()[0] or 0) + 1
     if sinks.exists(spark, quarantine_path):
         rejected = _not_stored(rejected, spark.read.schema(rejected.schema).parquet(quarantine_path), ["submission_key"])
-    seq = (F.lit(first) + F.monotonically_increasing_id()).cast("long")
-    rows = rows.withColumn("row_seq", seq).drop("submission_key", "position")
-    rows.select(*RESPONSE_COLUMNS, "row_seq", "dashboard_year").write.mode("append").partitionBy(
-        "dashboard_year"
-    ).parquet(log_path)
+    rows = rows.withColumn("row_seq", F.lit(first) + F.monotonically_increasing_id())
+    rows.select(*RESPONSE_COLUMNS, "row_seq", "submission_key", "dashboard_year").write.mode("append").partitionBy("dashboard_year").parquet(log_path)
     rejected.write.mode("append").parquet(quarantine_path)
-
-
-def ingest_survey_forms(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Ingest every submitted form once: response rows appended, rejects quarantined."""
-    base = target or run_folder(spark, "ingest_survey_forms")
-    log_path, quarantine_path = os.path.join(base, "responses"), os.path.join(base, "quarantine")
-    _ingest_to(spark, read_table(spark, folder, "survey_forms"), load_catalog(spark, folder), log_path, quarantine_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path).select(*RESPONSE_COLUMNS, "row_seq")
 
 
@@ -248,8 +292,3 @@ def write_report_bundle(
         rows.unpersist()
     manifest = [(t, p, spark.read.parquet(p).count()) for t, p in paths.items()]
     return spark.createDataFrame(manifest, "table string, path string, rows long")
-
-
-__all__ = [
-    "Slices",
-]

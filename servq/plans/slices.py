@@ -33,7 +33,7 @@ from servq.operators.scoring import count_outstanding, service_scores, slice_agg
 from servq.operators.slicing import filter_office, listed_keys, selects_everything, with_listed_flag
 from servq.session import broadcast_if_small, small_table
 from servq.sources.catalog import conform_catalog
-from servq.sources.responses import LOG_SCHEMA, conform_response_log
+from servq.sources.responses import CONFORMED_SCHEMA, LOG_SCHEMA, conform_response_log
 from servq.sources.settings import read_settings
 from servq.sources.tables import read_log, read_table_with_position, table_path
 
@@ -78,7 +78,7 @@ def load_conformed(spark: SparkSession, folder: str, log: str | None = None) ->
     of some years then read only those years, and parse no dates.
     """
     if log is not None:
-        return spark.read.parquet(log)
+        return spark.read.schema(CONFORMED_SCHEMA).parquet(log)
     logs = [read_log(spark, table_path(folder, name), LOG_SCHEMA) for name in ("survey_responses", "legacy_responses")]
     return conform_response_log(*logs)
 
@@ -214,7 +214,7 @@ class Slices:
         counts = rows.groupBy(*BY, "office_display_name", "service_type", "service_name").agg(
             F.count(F.lit(1)).alias("response_count")
         )
-        settings = cov.settings_by_year(self.survey.settings.where(F.col("dashboard_year").isin(*self.years)))
+        settings = cov.settings_by_year(self.survey.settings.where(F.col("dashboard_year").isin(*self.years)), earlier_row=True)
         return cov.coverage_worksheet(self.universe(), settings, counts, BY, ["dashboard_year"])
 
     def scorecard(self, worksheet: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:

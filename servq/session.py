@@ -40,6 +40,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder under the work folder and read it back.
+
+    Several later steps can then read it without computing it again, and a lost
+    executor costs a re-read.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Small tables gathered once and re-created on the driver stay below this size.
 LOCAL_ROW_LIMIT = 50_000
 

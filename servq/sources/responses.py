@@ -21,38 +21,17 @@ from servq.functions.text import blank_to_null
 # Legacy headers and the current columns they stand for.
 LEGACY_RENAMES = {"office": "office_code", "type": "service_type", "services": "service_name"}
 
-# The 23 columns of the spreadsheet import template, in template order.
-IMPORT_TEMPLATE_COLUMNS = (
-    "transaction_date",
-    "name",
-    "email",
-    "age_group",
-    "sex",
-    "region",
-    "client_type",
-    "office_name",
-    "service_type",
-    "service_name",
-    "cc1",
-    "cc2",
-    "cc3",
-    "sqd_0",
-    "sqd_1",
-    "sqd_2",
-    "sqd_3",
-    "sqd_4",
-    "sqd_5",
-    "sqd_6",
-    "sqd_7",
-    "sqd_8",
-    "remarks",
-)
-
 LOG_COLUMNS = RESPONSE_COLUMNS + ("row_seq",)
 
 # A response log's columns: all text but the row's position.
 LOG_SCHEMA = ", ".join(f"{c} string" for c in RESPONSE_COLUMNS) + ", row_seq long"
 
+# The columns of a conformed log; a stored one may have no files to read them from.
+CONFORMED_SCHEMA = (
+    ", ".join(f"{c} string" for c in RESPONSE_COLUMNS if c not in ("office_name", "office_display_name"))
+    + ", row_seq long, office string, office_name string, office_display_name string, dashboard_response_id string, dashboard_year int"
+)
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

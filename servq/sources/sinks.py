@@ -79,6 +79,12 @@ def write_snapshot(df: DataFrame, base: str, *partition_by: str) -> str:
     return path
 
 
+def drop_snapshot(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot that this run wrote and has since replaced."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def settings_layout(df: DataFrame) -> DataFrame:
     """The fixed eight settings columns: null text as '', year int, total double."""
     text = {"office_name", "service_type", "service_name", "csm_coverage", "remarks", "saved_at"}

@@ -115,7 +115,7 @@ def number_in_scan_order(df: DataFrame, name: str = "_pos") -> DataFrame:
 def read_first_existing(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the first of `paths` that exists; an error names them all when none does."""
     for path in paths:
-        if _exists(spark, path):
+        if exists(spark, path):
             return read_path(spark, path)
     raise FileNotFoundError(f"none of these tables exists: {paths}")
 
@@ -125,7 +125,7 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
 
     A zero-byte file (a log created but never written) reads as no rows.
     """
-    if not _exists(spark, path) or _size(spark, path) == 0:
+    if not exists(spark, path) or _size(spark, path) == 0:
         return spark.createDataFrame([], schema)
     return read_path(spark, path)
 
@@ -137,7 +137,7 @@ def _status(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath))
 

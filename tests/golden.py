@@ -43,12 +43,15 @@ SETTINGS_COLUMNS = [
     "csm_coverage", "total_transaction", "remarks", "saved_at",
 ]
 
+# username, password (a placeholder), office
+GRANTS = [("ann", "x", " reg "), ("ann", "x", "Library"), ("bob", "x", "ALL"), ("bob", "x", "REG"), ("cid", "x", "nowhere"), ("dan", "x", "Office of the Registrar")]
+
 NAMES = {"REG": ("Registrar", "Office of the Registrar"), "LIB": ("Library", "Library"), None: ("Registrar", "Office of the Registrar")}
 
 
-def response_rows():
+def response_rows(more=()):
     out = []
-    for seq, group, date, code, stype, service, sex, cc, items in RESPONSES:
+    for seq, group, date, code, stype, service, sex, cc, items in [*RESPONSES, *more]:
         name, display = NAMES[code]
         row = {c: None for c in RESPONSE_COLUMNS}
         row.update(
@@ -65,8 +68,8 @@ def response_rows():
     return out
 
 
-def write_tables(spark, folder: str) -> str:
-    """Write the fixture as Parquet tables under `folder` and return it."""
+def write_tables(spark, folder: str, more=()) -> str:
+    """Write the fixture, and `more` responses, as Parquet tables under `folder` and return it."""
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     log_schema = StructType([StructField(c, StringType()) for c in RESPONSE_COLUMNS] + [StructField("row_seq", LongType())])
@@ -77,7 +80,8 @@ def write_tables(spark, folder: str) -> str:
         df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
 
     save(spark.createDataFrame(CATALOG, CATALOG_COLUMNS), "service_catalog")
-    save(spark.createDataFrame([tuple(r[c] for c in log_schema.names) for r in response_rows()], log_schema), "survey_responses")
+    save(spark.createDataFrame([tuple(r[c] for c in log_schema.names) for r in response_rows(more)], log_schema), "survey_responses")
     save(spark.createDataFrame([], legacy_schema), "legacy_responses")
     save(spark.createDataFrame(SETTINGS, SETTINGS_COLUMNS), "coverage_settings")
+    save(spark.createDataFrame(GRANTS, ["username", "password", "office_code"]), "office_grants")
     return folder

@@ -86,6 +86,23 @@ def test_all_slices_equal_single_slices(spark, folder):
         assert [r["value"] for r in got.collect()] == pytest.approx(values)
 
 
+def test_a_users_summary_covers_the_offices_granted(spark, folder):
+    rows = jobs.grant_scoped_summary(spark, folder).where("dashboard_year = 2025").orderBy("ordinal").collect()
+    every, registrar = EXPECTED["All", "cc_listed_only"], EXPECTED["REG", "cc_listed_only"]
+    for user, values in {"ann": every, "bob": every, "dan": registrar}.items():
+        assert [r["value"] for r in rows if r["username"] == user] == pytest.approx(values)
+    assert {r["username"] for r in rows} == {"ann", "bob", "dan"}
+
+
+def test_grants_lead_to_offices(spark, folder):
+    got = {(r["username"], r["office_code"]): (r["valid"], r["scope"], r["label"]) for r in jobs.resolve_grants(spark, folder).collect()}
+    registrar = (True, "REG", "Office of the Registrar")
+    assert got == {
+        ("ann", "reg"): registrar, ("ann", "Library"): (True, "LIB", "Library"), ("bob", "ALL"): (True, "all", "All Offices"),
+        ("bob", "REG"): registrar, ("cid", "nowhere"): (False, None, None), ("dan", "Office of the Registrar"): registrar,
+    }
+
+
 def test_display_name_repaired(spark, folder):
     names = {r["office"]: r["office_display_name"] for r in jobs.conform_catalog(spark, folder).collect()}
     assert names["LIB"] == "Library"
@@ -110,7 +127,10 @@ def test_reports_read_only_their_year_of_a_stored_log(spark, folder, scratch):
 
 def test_missing_and_empty_logs_have_no_rows(spark, folder, scratch):
     spark.read.parquet(f"{folder}/service_catalog.parquet").write.parquet(f"{scratch}/service_catalog.parquet")
-    assert maintenance.conform_response_log(spark, scratch).count() == 0
+    log = f"{scratch}/log"
+    assert maintenance.conform_response_log(spark, scratch, log).count() == 0
+    spark.read.parquet(f"{folder}/coverage_settings.parquet").write.parquet(f"{scratch}/coverage_settings.parquet")
+    assert [r["value"] for r in jobs.summary_metrics(spark, scratch, log=log).orderBy("ordinal").collect()] == [0, 110, 0, 0, 0, 0, 0, 0, 4]
 
 
 def test_worksheet_totals_rates_and_status_per_office(spark, folder):

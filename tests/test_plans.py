@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from servq.operators import scoring
-from servq.plans import jobs
+from servq.plans import insights, jobs
 
 REPORTS = [
     jobs.response_counts, jobs.count_submissions, jobs.worksheet_totals, jobs.overall_score,
     jobs.service_scores, jobs.unlisted_services, jobs.resolve_offices, jobs.restrict_to_grants,
     jobs.coverage_worksheet, jobs.service_scorecard, jobs.summary_metrics, jobs.summary_all_slices,
-    jobs.sampling_insights, jobs.demographic_report, jobs.scorecard_all_years, jobs.remarks_feed,
+    jobs.sampling_insights, jobs.demographic_report, jobs.scorecard_all_years, insights.remarks_feed,
     jobs.grant_scoped_summary, jobs.demographics_by_office_year, jobs.coverage_all_offices_years,
 ]
 
@@ -37,8 +37,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "remarks" not in text and "email" not in text
 
 
+@pytest.mark.parametrize("job", [jobs.summary_all_slices, jobs.grant_scoped_summary], ids=lambda j: j.__name__)
+def test_summaries_read_the_logs_once(spark, data_dir, job):
+    text = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "survey_responses" not in text  # only the facts taken from it
+    assert text.count("FileScan") <= 5
+
+
 def test_scores_do_not_depend_on_partitioning(spark, data_dir):
-    rows = jobs._listed_year_rows(spark, os.path.join(data_dir, "sf0.001"))
+    rows = jobs.listed_year_rows(spark, os.path.join(data_dir, "sf0.001"))
     a = scoring.service_scores(rows, ["dashboard_year"])
     b = scoring.service_scores(rows.repartition(7, F.rand(3)), ["dashboard_year"])
     assert set(map(tuple, a.collect())) == set(map(tuple, b.collect()))

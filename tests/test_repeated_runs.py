@@ -19,6 +19,31 @@ def test_ingesting_twice_adds_nothing(spark, data_dir, scratch):
     assert rejects.count() == rejects.dropDuplicates(["submission_key"]).count()
 
 
+def test_a_form_delivered_again_later_adds_nothing(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    later = {"first": "submitted_at", "again": "submitted_at + interval 1 minute"}
+    for name, time in later.items():
+        spark.read.parquet(f"{source}/service_catalog.parquet").write.parquet(f"{scratch}/{name}/service_catalog.parquet")
+        forms = spark.read.parquet(f"{source}/survey_forms.parquet").withColumn("submitted_at", F.expr(time))
+        forms.write.parquet(f"{scratch}/{name}/survey_forms.parquet")
+    counts = [maintenance.ingest_survey_forms(spark, f"{scratch}/{name}", f"{scratch}/out").count() for name in later]
+    assert counts[0] == counts[1] > 0
+
+
+def test_consolidating_adds_each_row_once(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    logs = ("survey_responses", "legacy_responses", "import_rows")
+    copies = maintenance.duplicate_response_rows(spark, folder).count()
+    want = sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in logs) - copies
+    for _ in range(2):
+        log = maintenance.consolidate_response_log(spark, folder, scratch)
+        assert log.count() == log.select("row_seq").distinct().count() == want
+    imported = log.where("row_seq < 0 and office_name is not null")
+    assert imported.where("office is not null").count() > 0
+    codes = {r[0] for r in jobs.conform_catalog(spark, folder).select("office").collect()}
+    assert {r[0] for r in imported.select("office").collect()} <= codes | {None}
+
+
 def test_migrating_twice_adds_nothing(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     first = maintenance.migrate_legacy_log(spark, folder, scratch).count()
@@ -40,9 +65,3 @@ def test_insights_rate_services_as_the_scorecard(spark, data_dir):
     insights, card = (job(spark, folder).select(*columns) for job in (jobs.sampling_insights, jobs.service_scorecard))
     assert insights.where("rating is null").isEmpty()
     assert insights.exceptAll(card).isEmpty() and card.exceptAll(insights).isEmpty()
-
-
-def test_grant_summary_equals_one_user_at_a_time(spark, data_dir):
-    rows = jobs.grant_scoped_summary(spark, f"{data_dir}/sf0.001")
-    assert not rows.isEmpty()
-    assert rows.groupBy("username", "dashboard_year", "metric").count().where("count > 1").isEmpty()

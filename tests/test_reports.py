@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from servq.functions.text import not_blank
 from servq.operators import access
-from servq.plans import jobs
+from servq.plans import insights, jobs
 from servq.plans.slices import load_survey
 
 
 def test_remarks_feed_equals_plain_window(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    got = jobs.remarks_feed(spark, folder)
+    got = insights.remarks_feed(spark, folder)
     survey = load_survey(spark, folder)
     from servq.operators.slicing import filter_listed
 

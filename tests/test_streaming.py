@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from servq.operators import intake, scoring
 from servq.operators.slicing import filter_listed
+from servq.plans import insights
 from servq.plans.slices import load_catalog
+from servq.sources import sinks
 from servq.sources.responses import conform_response_log
 from servq.streaming import jobs as streams
 
@@ -46,6 +50,42 @@ def test_ingest_stream_restart_exactly_once(spark, data_dir, scratch):
     )
 
 
+@pytest.mark.parametrize("batch_id", [8192, 2**25 - 1])
+def test_late_batches_still_get_numbers(spark, data_dir, scratch, batch_id):
+    folder = os.path.join(data_dir, "sf0.001")
+    forms, catalog = spark.read.parquet(os.path.join(folder, "survey_forms.parquet")), load_catalog(spark, folder)
+    streams.write_intake(forms, batch_id, catalog, f"{scratch}/rows", f"{scratch}/rejects")
+    numbers = [r[0] for r in streams.read_batches(spark, f"{scratch}/rows").select("row_seq").collect()]
+    assert len(set(numbers)) == len(numbers) > 0
+    assert min(numbers) > batch_id << streams.ROW_BITS
+
+
+def test_remarks_stream_equals_the_feed_after_restarts(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    log, catalog = spark.read.parquet(os.path.join(folder, "survey_responses.parquet")), load_catalog(spark, folder)
+    source, sink = f"{scratch}/log", f"{scratch}/remarks"
+    for part in (1, 0):
+        # The older half arrives last.
+        log.where(f"int(submitted_at > '2025-06') = {part}").repartition(3).write.mode("append").parquet(source)
+        streams.remarks_stream(streams.listed_responses(streams.read_stream(spark, source, max_files=1), catalog), sink, f"{scratch}/checkpoint")
+    got = insights.newest_first(spark.read.schema(streams.REMARK_SCHEMA).parquet(sink), "dashboard_year", "office")
+    rows = filter_listed(conform_response_log(log).where("dashboard_year is not null"), catalog).where("trim(remarks) != ''")
+    order = Window.partitionBy("dashboard_year", "office").orderBy(F.desc("submitted_at"), F.desc_nulls_last("transaction_date"), "row_seq")
+    cols = ["row_seq", "dashboard_year", "office", "remarks", "ordinal"]
+    assert _rows(got, cols) == _rows(rows.withColumn("ordinal", F.row_number().over(order)), cols)
+
+
+def test_running_totals_keep_two_snapshots(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    log, catalog = spark.read.parquet(os.path.join(folder, "survey_responses.parquet")), load_catalog(spark, folder)
+    log.repartition(5).write.parquet(f"{scratch}/log")
+    listed = streams.listed_responses(streams.read_stream(spark, f"{scratch}/log", max_files=1), catalog)
+    streams.running_scores(listed, f"{scratch}/scores", f"{scratch}/checkpoint")
+    assert len([x for x in os.listdir(f"{scratch}/scores") if x.startswith("snapshot-")]) == 2
+    total = sinks.read_latest_snapshot(spark, f"{scratch}/scores").agg(F.sum("response_count")).first()[0]
+    assert total == filter_listed(conform_response_log(log).where("dashboard_year is not null"), catalog).count()
+
+
 def test_running_scores_equal_batch(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     got = streams.stream_running_scores(spark, folder, base=os.path.join(scratch, "scores"))
