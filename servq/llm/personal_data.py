@@ -60,6 +60,8 @@ KINDS = list(BASE)
 SPAN = "struct<kind:string,at:int,till:int,value:string,before:string,after:string>"
 CLASS_NAMES = ("length", "digits", "before", "after", "mixed")
 LABELERS = 3
+# Matches whose places are added up together.
+RUN = 256
 
 
 def quoted(pattern: str) -> str:
@@ -72,20 +74,44 @@ def let(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def running(values: str, step: str, zero: str = "0") -> str:
+    """SQL for what each place of an array has before it: `step` joins `{0}` and `{1}`, from `zero` on.
+
+    An array that grows is copied at every element, so runs of RUN elements are
+    added up on their own and then moved on by what lies before them. Time stays in
+    proportion to the array, however many matches a text has.
+    """
+    last = "{0}[size({0}) - 1]"
+    one_run = f"aggregate(slice(v, r * {RUN} + 1, {RUN}), array({zero}), (a, x) -> concat(a, array({step.format(last.format('a'), 'x')})))"
+    all_runs = f"transform(sequence(0, (size(v) - 1) div {RUN}), r -> {one_run})"
+    starts = f"aggregate(w, array({zero}), (a, x) -> concat(a, array({step.format(last.format('a'), last.format('x'))})))"
+    moved = f"flatten(transform(w, (run, r) -> transform(slice(run, 1, size(run) - 1), x -> {step.format('s[r]', 'x')})))"
+    return let(values, "v", let(all_runs, "w", let(starts, "s", moved)))
+
+
 def matches(kind: str, pattern: str, hint: str) -> str:
     """SQL for all matches of a pattern in `text` with their places, counted in code points."""
     pieces = f"struct(regexp_extract_all(text, {quoted(pattern)}, 0) as found, split(text, {quoted(pattern)}, -1) as gaps)"
-    step = f"""aggregate(
-        sequence(0, size(p.found) - 1),
-        struct(0 as at, cast(array() as array<{SPAN}>) as spans),
-        (a, i) -> struct(
-            a.at + length(p.gaps[i]) + length(p.found[i]) as at,
-            concat(a.spans, array(struct(
-                '{kind}' as kind, a.at + length(p.gaps[i]) as at, a.at + length(p.gaps[i]) + length(p.found[i]) as till,
-                p.found[i] as value, right(p.gaps[i], 24) as before, left(p.gaps[i + 1], 1) as after))) as spans),
-        a -> a.spans)"""
+    lengths = "transform(p.found, (f, i) -> length(p.gaps[i]) + length(f))"
+    spans = f"""transform(p.found, (f, i) -> struct(
+        '{kind}' as kind, begins[i] + length(p.gaps[i]) as at, begins[i] + length(p.gaps[i]) + length(f) as till,
+        f as value, right(p.gaps[i], 24) as before, left(p.gaps[i + 1], 1) as after))"""
     none = f"cast(array() as array<{SPAN}>)"
-    return f"case when text rlike {quoted(hint)} then {let(pieces, 'p', f'case when size(p.found) = 0 then {none} else {step} end')} else {none} end"
+    return f"case when text rlike {quoted(hint)} then {let(pieces, 'p', let(running(lengths, '{0} + {1}'), 'begins', spans))} else {none} end"
+
+
+def apart(spans: str, others: str) -> str:
+    """SQL for the spans that overlap none of the others.
+
+    In the order of their starts, a span overlaps another one if an earlier one
+    ends after its start, or a later one starts before its end.
+    """
+    events = f"array_sort(concat(transform({others}, (x, i) -> struct(x.at as at, -1 as i, x.till as till)), transform({spans}, (x, i) -> struct(x.at as at, i as i, x.till as till))))"
+    ends = running("transform(e, x -> if(x.i < 0, x.till, 0))", "greatest({0}, {1})")
+    starts = f"reverse({running('transform(reverse(e), x -> if(x.i < 0, x.at, 2147483647))', 'least({0}, {1})', '2147483647')})"
+    free = "filter(transform(e, (x, k) -> if(x.i >= 0 and before[k] <= x.at and after[k] >= x.till, x.i, -1)), i -> i >= 0)"
+    kept = let(events, "e", let(ends, "before", let(starts, "after", free)))
+    return f"case when size({spans}) = 0 or size({others}) = 0 then {spans} else transform({kept}, i -> {spans}[i]) end"
 
 
 def digits(value: str) -> str:
@@ -112,10 +138,10 @@ def find_spans(documents: DataFrame) -> DataFrame:
     """doc_id, `base` spans that passed their checks and `loose` ones that overlap none of them."""
     base = "concat(" + ", ".join(f"filter({matches(k, BASE[k], HINTS[k])}, x -> {CHECKS[k]})" for k in KINDS) + ")"
     loose = "concat(" + ", ".join(matches(k, LOOSE[k], LOOSE_HINTS[k]) for k in LOOSE) + ")"
+    rows = documents.select("doc_id", whole_text().alias("text")).withColumns({"base": F.expr(base), "_loose": F.expr(loose)})
     # A span of letters alone is a long word, no secret.
-    fits = "(x.kind != 'secret' or x.value rlike '[0-9]') and not exists(base, b -> b.at < x.till and x.at < b.till)"
-    rows = documents.select("doc_id", whole_text().alias("text")).withColumn("base", F.expr(base))
-    return rows.withColumn("loose", F.expr(f"filter({loose}, x -> {fits})")).drop("text")
+    rows = rows.withColumn("_loose", F.expr("filter(_loose, x -> x.kind != 'secret' or x.value rlike '[0-9]')"))
+    return rows.select("doc_id", "base", F.expr(apart("_loose", "base")).alias("loose"))
 
 
 def by_kind(rules: dict[str, str], value: str) -> str:
@@ -201,7 +227,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """One row per document with its spans as `kind:start:end`, by kind, then start.
 
     Places count code points, the end is exclusive. A null text counts as
-    empty; repeated rows each get their spans. Columns: doc_id, n_email, n_ip,
+    empty; repeated rows each get their spans. Time grows in proportion to a
+    text and its matches. Columns: doc_id, n_email, n_ip,
     n_card, n_phone (fixed patterns), base (their spans), spans (all), n_added.
     """
     judged = F.expr(f"transform(loose, x -> struct(x.kind as kind, x.at as at, x.till as till, {votes_and_shape()} as seen))")

@@ -188,6 +188,41 @@ def test_personal_data_patterns(spark):
     assert all(set(r.base) <= set(r.spans) for r in found.values())
 
 
+def plain_personal_data(text):
+    """The spans of the fixed patterns, found with Python's own matching."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+        "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def fits(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+        tests = {"ip": lambda: all(int(x) <= 255 for x in value.split(".")), "card": lambda: 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": lambda: 9 <= len(digits) <= 15}
+        return kind == "email" or tests[kind]()
+
+    return [f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in re.finditer(p, text or "") if fits(k, m[0])]
+
+
+def test_personal_data_equals_a_plain_search(spark):
+    # Addresses, numbers and tokens are made up for the test.
+    draw = random.Random(11)
+    bits = ["a@b.com", "x.y@z", "@", ".", "-", " ", "\n", "10.0.0.1", "300.1.2.3", "4111 1111 1111 1111", "4111-1111", "+1 (222) 333-4444", "+", "(", "7", "212-555-0101", "ab12" * 6, "token=", "é", "\U0001f600", "call "]
+    texts = ["".join(draw.choices(bits, k=draw.randint(0, 60))) for _ in range(400)] + [None, ""]
+    texts.append("mail a@b.com or 212-555-0101, 10.0.0.1 and ab12ab12ab12ab12ab12ab12; " * 20_000)
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    order = [*personal_data.KINDS, "secret"]
+    for i, text in enumerate(texts):
+        assert found[i].base == plain_personal_data(text)
+        spans = [(order.index(k), int(a), int(b)) for k, a, b in (x.split(":") for x in found[i].spans)]
+        assert spans == sorted(spans)
+        assert set(found[i].base) <= set(found[i].spans)
+        taken = sorted((a, b) for k, a, b in (x.split(":") for x in found[i].base) for a, b in [(int(a), int(b))])
+        added = [(int(a), int(b)) for x in set(found[i].spans) - set(found[i].base) for _, a, b in [x.split(":")]]
+        assert i == len(texts) - 1 or not any(a < d and c < b for a, b in taken for c, d in added)
+    assert len(found[len(texts) - 1].base) == 40_000
+
+
 @pytest.mark.parametrize("shared", [None, 7])
 def test_no_document_goes_for_another_with_its_id(spark, shared):
     clean, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
