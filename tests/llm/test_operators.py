@@ -246,7 +246,7 @@ def test_mixture_follows_the_rates(spark):
 
 def test_repeated_lines_within_one_edit(spark):
     rows = [(1, "The quick brown fox jumps.\nshort"), (2, "The quick brown fix jumps.\nshirt"), (3, "The quick brown fx jumps.\n\nshort"), (4, None)]
-    found = line_copies.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = line_copies.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_chars=20).collect()
     assert {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in found} == {
         (1, 0): (1, 0), (1, 1): (1, 1), (2, 0): (1, 0), (2, 1): (2, 1), (3, 0): (1, 0), (3, 2): (1, 1),
     }
@@ -258,10 +258,31 @@ def test_short_lines_within_one_edit(spark):
     assert {r.line_no: r.keep_line_no for r in found} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 0, 5: 5, 6: 6, 7: 2}
 
 
-def test_chained_lines_name_a_line_that_stays(spark):
+def test_a_line_goes_only_for_one_that_stays(spark):
     lines = ["Section number 11 of the text", "Section number 12 of the text", "Section number 22 of the text", "Section number 23 of the text", "Nothing like the others here"]
     found = line_copies.find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.keep_doc_id, r.kept) for r in found} == {0: (0, True), 1: (0, False), 2: (0, False), 3: (0, False), 4: (4, True)}
+    assert {r.doc_id: (r.keep_doc_id, r.kept) for r in found} == {0: (0, True), 1: (0, False), 2: (2, True), 3: (2, False), 4: (4, True)}
+
+
+def test_repeated_lines_equal_a_search_in_order(spark):
+    draw = random.Random(6)
+    texts = ["\n".join("".join(draw.choices("abé ", k=draw.randint(0, 6))) for _ in range(8)) for _ in range(40)]
+    long = "".join(draw.choices("abcd ", k=200_000))
+    texts += [None, long, long[:150_000] + "x" + long[150_000:], long[:-1], long + "zz"]
+    want, stay = {}, []
+    for i, text in enumerate(texts):
+        for k, line in enumerate((text or "").split("\n")):
+            if line.strip():
+                near = next((place for place, other in stay if line == other or line_copies.one_edit_apart(line, other)), None)
+                want[i, k] = near or (i, k)
+                stay += [] if near else [((i, k), line)]
+    found = line_copies.find_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in found} == want
+
+
+@pytest.mark.parametrize(("a", "b", "near"), [("", "a", True), ("a", "a", False), ("ab", "ba", False), ("abc", "ac", True), ("abc", "axc", True), ("abc", "xbcx", False), ("aab", "ab", True), ("ab", "cd", False)])
+def test_one_edit(a, b, near):
+    assert line_copies.one_edit_apart(a, b) is line_copies.one_edit_apart(b, a) is near
 
 
 def test_components_of_chains_stars_and_rings(spark):
