@@ -31,6 +31,18 @@ def offices_by_key(catalog: DataFrame) -> DataFrame:
     return refs.where("key != ''").groupBy("key").agg(first).select("key", "_f.office", "_f.office_name", "_f.office_display_name")
 
 
+def with_catalog_office(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows that name their office in `office_name` only, with the catalog's code and names for it.
+
+    Case, padding and punctuation of the name do not matter. Rows that have a
+    code, and those without a match, stay as they are.
+    """
+    names = ("office", "office_name", "office_display_name")
+    found = broadcast_if_small(offices_by_key(catalog).select("key", *[F.col(c).alias(f"_{c}") for c in names]))
+    joined = rows.join(found, F.col("office").isNull() & (match_key("office_name") == found["key"]), "left")
+    return joined.withColumns({c: F.when(F.col("key").isNotNull(), F.col(f"_{c}")).otherwise(F.col(c)) for c in names}).select(*rows.columns)
+
+
 def resolve_grants(grants: DataFrame, catalog: DataFrame) -> DataFrame:
     """(username, office_code, valid, scope, label) for each cleaned grant.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servq.config import DEFAULT, Questionnaire
 from servq.functions.text import not_blank
+from servq.operators.ranking import number_in_order
 from servq.session import broadcast_if_small, stored
 
 
@@ -63,7 +64,4 @@ def write_in_candidates(unlisted: DataFrame) -> DataFrame:
         F.min("dashboard_year").alias("first_year"),
         F.max("dashboard_year").alias("last_year"),
     )
-    order = Window.partitionBy("office", "office_display_name").orderBy(
-        F.col("response_rows").desc(), F.col("service_name").asc()
-    )
-    return agg.withColumn("rank", F.row_number().over(order))
+    return number_in_order(agg, ["office", "office_display_name"], [F.col("response_rows").desc(), F.col("service_name").asc()], "rank")

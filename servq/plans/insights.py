@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servq.config import ALL_OFFICES, CC1_OPTIONS, CC2_OPTIONS, CC3_OPTIONS, DEFAULT, LIKERT, NO_CLIENT, NOT_APPLICABLE, SCOPE_LISTED, SQD_TITLES
+from servq.functions.fit import fitted_effects
 from servq.functions.numbers import pct
 from servq.functions.reasons import parse_reasons
-from servq.functions.text import not_blank
+from servq.functions.text import not_blank, trim_ws
 from servq.operators import access, demographics as demo, scoring
 from servq.operators.ranking import number_in_order
+from servq.operators.slicing import filter_unlisted
 from servq.plans import jobs, summaries
 from servq.plans.slices import Slices, Survey, load_survey
+from servq.session import broadcast_if_small
 
 YEAR_OFFICE = ["dashboard_year", "office"]
 REMARK_COLUMNS = ["row_seq", "dashboard_year", "office", "service_name", "submitted_at", "transaction_date", "remarks"]
@@ -161,6 +164,25 @@ def transaction_weighted_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.join(plain, YEAR_OFFICE, "left").select(*YEAR_OFFICE, "weighted_score", "score", "scored_transactions")
 
 
+def satisfaction_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far overall satisfaction rises with one step on each dimension, the others being equal.
+
+    Answers count 5 (strongly agree) to 1. The fit needs only sums of products,
+    which Spark adds up per year and office; each group's eight equations are
+    then solved exactly. Effects are null where the answers do not determine them.
+    """
+    steps = {label: 5 - i for i, label in enumerate(LIKERT[:5])}
+    values = F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])
+    rows = jobs.listed_year_rows(spark, folder).select(*YEAR_OFFICE, *[values[F.col(c)].cast("long").alias(c) for c in DEFAULT.sqd_columns])
+    used = F.greatest(*[F.col(c).isNull() for c in DEFAULT.sqd_columns]) == F.lit(False)
+    terms = [F.lit(1), *[F.col(c) for c in DEFAULT.sqd_columns]]
+    products = [F.coalesce(F.sum(F.when(used, a * b)), F.lit(0)) for i, a in enumerate(terms) for b in terms[i:]]
+    sums = rows.groupBy(*YEAR_OFFICE).agg(F.array(*products).alias("sums"))
+    fitted = sums.select(*YEAR_OFFICE, F.col("sums")[0].alias("answers"), fitted_effects("sums").alias("effects"))
+    items = F.array(*[F.struct(F.lit(i - 1).alias("at"), F.lit(f"sqd_{i}").alias("item"), F.lit(SQD_TITLES[i]).alias("dimension")) for i in range(1, 9)])
+    return fitted.select("*", F.inline(items)).select(*YEAR_OFFICE, "item", "dimension", "answers", F.round(F.get("effects", F.col("at")), 4).alias("effect"))
+
+
 # ---------------------------------------------------------------- follow-up lists
 
 
@@ -207,3 +229,22 @@ def user_office_choices(spark: SparkSession, folder: str) -> DataFrame:
     single = scopes.join(names, "selected_office").select("username", "office", "label", F.lit(1).alias("_last"))
     order = Window.partitionBy("username").orderBy("_last", "label", "office")
     return all_label.unionByName(single).distinct().withColumn("ordinal", F.row_number().over(order)).drop("_last")
+
+
+def write_in_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed service that each typed one resembles most, with the number of edits between them.
+
+    Case, padding and runs of white space do not count as edits. Typed services
+    are counted first, then compared with the few services of their office.
+    """
+    survey = load_survey(spark, folder)
+    typed = filter_unlisted(survey.conformed, survey.catalog, keys=survey.keys).where(F.col("service_name").isNotNull())
+    counts = access.with_catalog_office(typed, survey.catalog).groupBy("office", "service_name").agg(F.count(F.lit(1)).alias("response_rows"))
+    listed = survey.catalog.where(F.col("type").isNotNull()).select("office", trim_ws("services").alias("suggestion")).distinct()
+
+    def plain(text: str) -> F.Column:
+        return F.regexp_replace(F.lower(trim_ws(text)), r"\s+", " ")
+
+    best = F.min(F.when(F.col("suggestion").isNotNull(), F.struct(F.levenshtein(plain("service_name"), plain("suggestion")).alias("distance"), "suggestion"))).alias("_b")
+    nearest = counts.join(broadcast_if_small(listed), "office", "left").groupBy("office", "service_name", "response_rows").agg(best)
+    return nearest.select("office", "service_name", "response_rows", "_b.suggestion", "_b.distance")

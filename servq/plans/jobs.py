@@ -27,6 +27,7 @@ from servq.functions.reasons import display_reasons, parse_reasons, serialize_re
 from servq.functions.text import is_blank, not_blank
 from servq.operators import access, coverage as cov, demographics as demo, intake, quality, scoring
 from servq.operators.slicing import filter_listed, filter_office, filter_unlisted, filter_year
+from servq.operators.ranking import number_in_order
 from servq.plans import summaries
 from servq.plans.slices import (
     BY,
@@ -510,13 +511,16 @@ def coverage_worksheet(spark: SparkSession, folder: str, office=REPORT_OFFICE, y
     return single(_slice(spark, folder, office, year, scope, log).worksheet()).drop("saved_coverage")
 
 
+def in_report_order(services: DataFrame) -> DataFrame:
+    """Services with their place by office, type and name; those respondents wrote in may be many."""
+    order = [F.col(c).asc_nulls_last() for c in ("office_display_name", "type", "service_name", "office")]
+    return number_in_order(services, [], order)
+
+
 def service_universe(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
     """The services a slice's worksheet covers, in report order."""
     universe = single(_slice(spark, folder, office, year, scope, log).universe()).distinct()
-    return universe.withColumn(
-        "ordinal",
-        _ordinal([], *[F.col(c).asc_nulls_last() for c in ("office_display_name", "type", "service_name", "office")]),
-    )
+    return in_report_order(universe)
 
 
 def service_scorecard(spark: SparkSession, folder: str, office=REPORT_OFFICE, year=REPORT_YEAR, scope=REPORT_SCOPE, log: str | None = None) -> DataFrame:
@@ -556,12 +560,10 @@ def coverage_report(spark: SparkSession, folder: str, office=REPORT_OFFICE, year
 
 def coverage_report_of(ws: DataFrame) -> DataFrame:
     """The exportable coverage table of a worksheet."""
-    return ws.select(
+    rows = in_report_order(ws.withColumn("estimated_rate", cov.estimated_rate("response_count", "total_transaction")))
+    return rows.select(
         "office_display_name", "service_name", "type", "csm_coverage", "total_transaction", "sample_size",
-        "response_count", cov.estimated_rate("response_count", "total_transaction").alias("estimated_rate"),
-        "remarks",
-        _ordinal([], *[F.col(c).asc_nulls_last() for c in ("office_display_name", "type", "service_name", "office")]).alias("ordinal"),
-        "office",
+        "response_count", "estimated_rate", "remarks", "ordinal", "office",
     )
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from servq.config import DEFAULT, SCOPE_LISTED
 from servq.functions.dates import with_reporting_year
-from servq.functions.text import match_key
 from servq.operators import edits as ed
 from servq.operators import access, intake, quality
-from servq.operators.slicing import filter_unlisted, with_listed_flag
+from servq.operators.demographics import recode_demographics
+from servq.operators.privacy import withhold_small_groups
+from servq.operators.slicing import filter_listed, filter_unlisted, with_listed_flag
 from servq.plans import jobs
-from servq.plans.slices import OFFICE_REFS, load_catalog, load_conformed, load_settings, load_survey, one_slice, single
+from servq.plans.slices import load_catalog, load_conformed, load_settings, load_survey, one_slice, single
 from servq.session import broadcast_if_small, run_folder
 from servq.sources import sinks
 from servq.sources.responses import LOG_SCHEMA, RESPONSE_COLUMNS, load_import_template, to_current_layout
@@ -79,19 +80,6 @@ CONSOLIDATED_COLUMNS = (
 )
 
 
-def with_catalog_office(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows that name their office in `office_name` only, with the catalog's code and names for it.
-
-    Case, padding and punctuation of the name do not matter. Rows without a
-    match stay as they are.
-    """
-    offices = access.offices_by_key(catalog)
-    found = broadcast_if_small(offices.select("key", *[F.col(c).alias(f"_{c}") for c in OFFICE_REFS]))
-    joined = rows.join(found, match_key("office_name") == found["key"], "left")
-    known = F.col("key").isNotNull()
-    return joined.withColumns({c: F.when(known, F.col(f"_{c}")).otherwise(F.col(c)) for c in OFFICE_REFS}).select(*rows.columns)
-
-
 def with_fingerprint(rows: DataFrame) -> DataFrame:
     """The consolidated log's columns and a hash of them; nulls count as a value."""
     values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in CONSOLIDATED_COLUMNS]
@@ -115,7 +103,7 @@ def consolidate_response_log(spark: SparkSession, folder: str, target: str | Non
     rows = [with_fingerprint(conform_logs(*parts))]
     if exists(spark, table_path(folder, "import_rows")):
         imported = load_import_template(read_table_with_position(spark, folder, "import_rows"))
-        rows.append(with_catalog_office(with_fingerprint(conform_logs(imported)), load_catalog(spark, folder)))
+        rows.append(access.with_catalog_office(with_fingerprint(conform_logs(imported)), load_catalog(spark, folder)))
     merged = reduce(DataFrame.unionByName, rows)
     if sinks.exists(spark, target):
         merged = _not_stored(merged, spark.read.schema("row_seq long, fingerprint long").parquet(target), ["row_seq", "fingerprint"])
@@ -250,6 +238,18 @@ def write_in_catalog_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.write_in_candidates(filter_unlisted(survey.conformed, survey.catalog, keys=survey.keys))
 
 
+def anonymous_responses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Survey answers to share: written without names, texts, times and ids, and never for fewer than five submissions."""
+    target = target or os.path.join(run_folder(spark, "anonymous_responses"), "responses")
+    log = read_log(spark, table_path(folder, "survey_responses"), LOG_SCHEMA), read_log(spark, table_path(folder, "legacy_responses"), LOG_SCHEMA)
+    copies = [quality.duplicate_rows(part, "").select("row_seq") for part in log]
+    once = [part.join(broadcast_if_small(own), "row_seq", "left_anti") for part, own in zip(log, copies, strict=True)]
+    rows = filter_listed(conform_logs(*once).where(F.col("dashboard_year").isNotNull()), load_catalog(spark, folder))
+    shared = withhold_small_groups(recode_demographics(rows))
+    shared.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(shared.schema).parquet(target)
+
+
 # ---------------------------------------------------------------- report bundle
 
 

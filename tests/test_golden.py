@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from servq.plans import jobs, maintenance
+from servq.sources.responses import nullify_blanks
 from tests.golden import write_tables
 
 
@@ -156,3 +159,72 @@ def test_office_lists(spark, folder):
 def test_awareness_per_submission_counts_each_once(spark, folder):
     got = {r["office"]: r["awareness"] for r in jobs.charter_awareness(spark, folder, per_submission=True).where("dashboard_year = 2025").collect()}
     assert got == {"REG": 66.67, "LIB": 100}
+
+
+def test_report_bundle_holds_the_slice(spark, folder, scratch):
+    manifest = {r["table"]: r for r in maintenance.write_report_bundle(spark, folder, target=scratch, today=datetime.date(2026, 3, 4)).collect()}
+    assert {t: r["rows"] for t, r in manifest.items()} == {"demographics": 32, "raw_data": 5, "summary": 9, "scores": 4, "coverage": 4}
+    assert manifest["summary"]["path"].endswith("csm_report_All_2025_cc_listed_only_20260304/summary")
+    summary = spark.read.parquet(manifest["summary"]["path"]).orderBy("ordinal").collect()
+    assert [r["value"] for r in summary] == pytest.approx(EXPECTED["All", "cc_listed_only"])
+    assert {r["row_seq"] for r in spark.read.parquet(manifest["raw_data"]["path"]).collect()} == {1, 2, 3, 4, 7}
+
+
+def test_reports_of_every_office_and_year(spark, folder):
+    def of(df, *columns):
+        return {r["service_name"]: tuple(r[c] for c in columns) for r in df.where("dashboard_year = 2025 and office = 'REG'").collect()}
+
+    assert of(jobs.coverage_status(spark, folder), "csm_coverage") == {"Transcript": ("Yes",), "Enrollment": ("Yes",), "Records Check": ("No Client",)}
+    coverage = of(jobs.coverage_all_offices_years(spark, folder), "response_rate", "sample_gap")
+    assert coverage == {"Transcript": (2, -97.5), "Enrollment": (10, -90), "Records Check": (0, 0)}
+    card = of(jobs.scorecard_all_years(spark, folder), "ordinal", "score_pct", "rating")
+    assert card == {"Transcript": (1, 94.44, "Very Satisfactory"), "Enrollment": (2, 75, "Fair"), "Records Check": (3, None, "NA")}
+
+
+def test_scorecard_pages(spark, folder):
+    page = jobs.order_scorecard(spark, folder, page=2, page_size=3).collect()
+    assert [(r["ordinal"], r["service_name"], r["score_text"]) for r in page] == [(4, "Records Check", "Not yet rated")]
+
+
+def test_series_and_bands(spark, folder):
+    series = jobs.demographic_series(spark, folder).where("dashboard_year = 2025 and category = 'Female'").collect()
+    assert {r["series"]: r["count"] for r in series} == {"External": 1, "Internal": 1, "Total": 2}
+    bands = jobs.rating_distribution(spark, folder).where("dashboard_year = 2025 and office = 'REG'").orderBy("rating_ordinal").collect()
+    assert len(bands) == 6
+    assert {r["rating"]: r["services"] for r in bands if r["services"]} == {"Outstanding": 1, "Very Satisfactory": 1, "Fair": 1}
+
+
+def test_problems_and_write_ins(spark, folder):
+    profile = maintenance.response_quality_profile(spark, folder).where("dashboard_year = 2025").first().asDict()
+    assert profile == {
+        "dashboard_year": 2025, "rows": 6, "blank_service": 0, "null_office": 1, "unlisted": 1, "odd_sqd_cells": 0, "unaware_with_cc2": 0, "bad_type": 0,
+    }
+    candidate = maintenance.write_in_catalog_candidates(spark, folder).collect()
+    assert [tuple(r) for r in candidate] == [(None, "Office of the Registrar", "Locker Rental", 1, 1, 2025, 2025, 1)]
+
+
+def test_compacted_settings_keep_the_newest_save(spark, folder):
+    saved = maintenance.compact_settings_history(spark, folder).collect()
+    assert {r["service_name"]: r["total_transaction"] for r in saved} == {"Transcript": 100, "Enrollment": 10}
+    assert len(saved) == 2
+
+
+def test_blanks_become_null_and_other_text_stays(spark):
+    rows = spark.createDataFrame([("", 1), (" \t\n", 2), ("NA", 3), (" x ", 4), (None, 5)], "remarks string, row_seq long")
+    assert [tuple(r) for r in nullify_blanks(rows).orderBy("row_seq").collect()] == [(None, 1), (None, 2), ("NA", 3), (" x ", 4), (None, 5)]
+
+
+def test_logs_append_by_column_name(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    current, legacy = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("survey_responses", "legacy_responses"))
+    both = maintenance.append_responses(spark, source)
+    assert both.count() == current.count() + legacy.count()
+    assert both.where("services is not null").count() == legacy.where("services is not null").count()
+    assert both.where("service_name is not null").count() == current.where("service_name is not null").count()
+
+
+def test_imported_rows_are_submissions_of_their_own(spark, data_dir):
+    rows = jobs.load_import_template(spark, f"{data_dir}/sf0.001")
+    typed = spark.read.parquet(f"{data_dir}/sf0.001/import_rows.parquet")
+    assert sorted(-r["row_seq"] for r in rows.collect()) == list(range(1, typed.count() + 1))
+    assert rows.where("submission_id = 'IMP-' || -row_seq and submission_group_id = submission_id and office_code is null and submitted_at is null").count() == typed.count()

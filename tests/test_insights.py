@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from servq.config import CC1_OPTIONS, CC2_OPTIONS, CC3_OPTIONS, SQD_COLUMNS
+from servq.operators import privacy
+from servq.operators.demographics import PROFILE_COLUMNS, recode_demographics
 from servq.operators.ranking import number_in_order
 from servq.plans import insights, jobs
 from tests.golden import write_tables
@@ -17,9 +20,12 @@ from tests.golden import write_tables
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    # Made up for the test: one response two years before the others.
-    early = (8, "G7", "2023-05-01", "REG", "External", "Transcript", "Male", (1, 1, 1), "SSSSSSSSS")
-    return write_tables(spark, str(tmp_path_factory.mktemp("insights")), [early])
+    # Made up for the test: responses two years before the others, one to a service typed by hand.
+    early = [
+        (8, "G7", "2023-05-01", "REG", "External", "Transcript", "Male", (1, 1, 1), "SSSSSSSSS"),
+        (9, "G8", "2023-05-01", None, "Internal", " records  CHECK", "Male", (1, 1, 1), "SSSSSSSSS"),
+    ]
+    return write_tables(spark, str(tmp_path_factory.mktemp("insights")), early)
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +133,58 @@ def test_places_in_a_group_larger_than_a_task(spark, request):
     assert set(map(tuple, got.collect())) == set(map(tuple, want.collect()))
     ranges = spark.read.parquet(got.inputFiles()[0].rsplit("/", 1)[0]).where("office = 'one'").groupBy("_range").count()
     assert ranges.count() > 1
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_typed_services_find_their_listed_one(spark, folder):
+    found = {r["service_name"]: tuple(r)[2:] for r in insights.write_in_matches(spark, folder).where("office = 'REG'").collect()}
+    distance, nearest = min((edits("locker rental", name.lower()), name) for name in ("Transcript", "Enrollment", "Records Check"))
+    assert found == {"Locker Rental": (1, nearest, distance), " records  CHECK": (1, "Records Check", 0)}
+
+
+def test_drivers_equal_a_numeric_fit(spark, data_dir, rows):
+    steps = {"Strongly Agree": 5, "Agree": 4, "Neither Agree nor Disagree": 3, "Disagree": 2, "Strongly Disagree": 1}
+    got = defaultdict(dict)
+    for r in insights.satisfaction_drivers(spark, f"{data_dir}/sf0.001").collect():
+        got[r["dashboard_year"], r["office"]][r["item"]] = (r["answers"], r["effect"])
+    assert got.keys() == rows.keys()
+    fitted = 0
+    for key, group in rows.items():
+        used = np.array([[steps[r[c]] for c in SQD_COLUMNS] for r in group if all(r[c] in steps for c in SQD_COLUMNS)]).reshape(-1, 9)
+        x = np.column_stack([np.ones(len(used)), used[:, 1:]])
+        found = [got[key][f"sqd_{i}"] for i in range(1, 9)]
+        assert {n for n, _ in found} == {len(used)}
+        if len(used) and np.linalg.matrix_rank(x) == 9:
+            fitted += 1
+            assert [e for _, e in found] == pytest.approx(np.linalg.lstsq(x, used[:, 0], rcond=None)[0][1:], abs=1e-4)
+        else:
+            assert {e for _, e in found} == {None}
+    assert fitted
+
+
+def test_small_groups_are_withheld(spark, data_dir):
+    rows = recode_demographics(jobs.listed_year_rows(spark, f"{data_dir}/sf0.01"))
+    got = privacy.withhold_small_groups(rows, least=3)
+    services, profiles = defaultdict(set), defaultdict(set)
+    found = [(tuple(r[c] for c in privacy.SERVICE), tuple(r[c] for c in PROFILE_COLUMNS), r["dashboard_response_id"]) for r in rows.collect()]
+    for service, profile, submission in found:
+        services[service].add(submission)
+        profiles[service, profile].add(submission)
+    small = defaultdict(set)
+    for (service, _), own in profiles.items():
+        small[service] |= own if len(own) < 3 else set()
+    want = Counter()
+    for service, profile, _ in found:
+        if len(services[service]) >= 3:
+            hidden = len(profiles[service, profile]) < 3 or 0 < len(small[service]) < 3
+            want[service, ("Withheld",) * 4 if hidden else profile] += 1
+    assert Counter((tuple(r[c] for c in privacy.SERVICE), tuple(r[c] for c in PROFILE_COLUMNS)) for r in got.collect()) == want
+    assert any(profile[0] != "Withheld" for _, profile in want)
