@@ -21,27 +21,32 @@ from servq.llm import fuse_filter
 from servq.llm.store import BLANKS, shuffle_parts, stored, whole_text
 from servq.session import broadcast_if_small
 
-GROUP = "digest string, n_chars long, keep_id long, group_size long, shard int, code long"
+GROUP = "digest string, n_chars long, keep_id long, keep_mark long, group_size long, shard int, code long"
 
 
 def bare_text() -> Column:
     return F.translate(whole_text(), BLANKS, "")
 
 
+def text_mark() -> Column:
+    """A hash of the original text; it tells rows with the same id apart."""
+    return F.xxhash64(whole_text())
+
+
 def digests(documents: DataFrame, arrival: Column) -> DataFrame:
-    """doc_id, digest of the text without white space, original length and batch of every row."""
+    """doc_id, digest of the text without white space, mark and length of the original, and batch of every row."""
     return documents.select(
-        "doc_id", F.sha2(bare_text(), 256).alias("digest"), F.length(whole_text()).cast("long").alias("n_chars"), arrival.alias("arrival")
+        "doc_id", F.sha2(bare_text(), 256).alias("digest"), text_mark().alias("mark"), F.length(whole_text()).cast("long").alias("n_chars"), arrival.alias("arrival")
     )
 
 
 def group_batch(rows: DataFrame, shards: int) -> DataFrame:
     """One row per distinct text of a batch, with the row that stays."""
-    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("back")))
+    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("back"), "mark"))
     return (
         rows.groupBy("digest")
         .agg(best.alias("best"), F.count("*").alias("group_size"))
-        .select("digest", "best.n_chars", (-F.col("best.back")).alias("keep_id"), "group_size")
+        .select("digest", "best.n_chars", (-F.col("best.back")).alias("keep_id"), F.col("best.mark").alias("keep_mark"), "group_size")
         .withColumn("code", F.conv(F.substring("digest", 1, 15), 16, 10).cast("long"))
         .withColumn("shard", F.pmod("code", F.lit(shards)).cast("int"))
     )
@@ -71,36 +76,47 @@ def screen(batch: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def same_bytes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Digests of `pairs` (digest, keep_id, old_id) whose two texts are the same byte for byte.
+    """Digests of `pairs` whose two texts are the same byte for byte.
 
-    An id may also stand on other texts; those are not compared.
+    `pairs` has digest and, for each side, id and mark of the text: keep_id,
+    keep_mark, old_id, old_mark.
     """
-    wanted = stored(pairs.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id")).distinct(), "copies-to-compare")
-    texts = documents.select("doc_id", bare_text().alias("bare")).join(broadcast_if_small(wanted), "doc_id").where(F.sha2("bare", 256) == F.col("digest"))
+    sides = F.array(F.struct(F.col("keep_id").alias("id"), F.col("keep_mark").alias("mark")), F.struct(F.col("old_id").alias("id"), F.col("old_mark").alias("mark")))
+    wanted = stored(pairs.select("digest", F.inline(sides)).distinct(), "copies-to-compare")
+    found = documents.select("doc_id", text_mark().alias("own_mark"), bare_text().alias("bare"))
+    match = found["doc_id"].eqNullSafe(wanted["id"]) & (found["own_mark"] == wanted["mark"])
+    texts = found.join(broadcast_if_small(wanted), match).where(F.sha2("bare", 256) == F.col("digest"))
     return texts.groupBy("digest").agg(F.min("bare").alias("low"), F.max("bare").alias("high")).where("low = high").select("digest")
 
 
-def find_copies(documents: DataFrame, arrival: Column) -> DataFrame:
-    """Every row with the row that stays of its group of equal texts.
-
-    `arrival` is true for rows of the new batch and false for those that the
-    snapshot holds. Returns doc_id, keep_id, group_size, kept, text_sha256.
-    """
+def mark_copies(documents: DataFrame, arrival: Column) -> DataFrame:
+    """What `find_copies` returns, with the mark of each row's text."""
     shards = shuffle_parts(documents.sparkSession)
     rows = stored(digests(documents, arrival), "copies-digests")
     old = stored(group_batch(rows.where("not arrival"), shards), "copies-snapshot")
     new = stored(screen(group_batch(rows.where("arrival"), shards), snapshot_filters(old)), "copies-screened")
 
-    known = old.select("digest", F.col("keep_id").alias("old_id"), F.col("n_chars").alias("old_chars"), F.col("group_size").alias("old_size"))
+    known = old.select("digest", *[F.col(a).alias(b) for a, b in (("keep_id", "old_id"), ("keep_mark", "old_mark"), ("n_chars", "old_chars"), ("group_size", "old_size"))])
     met = new.where("maybe_known").join(known, "digest")
     met = stored(met.join(same_bytes(documents, met), "digest", "left_semi"), "copies-met")
-    first = F.expr("old_chars > n_chars or old_chars = n_chars and old_id < keep_id")
-    merged = met.select("digest", F.when(first, F.col("old_id")).otherwise(F.col("keep_id")).alias("keep_id"), (F.col("group_size") + F.col("old_size")).alias("group_size"))
-    apart = old.select("digest", "keep_id", "group_size").unionByName(new.select("digest", "keep_id", "group_size"))
+    first = F.expr("struct(old_chars, -old_id, old_mark) > struct(n_chars, -keep_id, keep_mark)")
+    choose = [F.when(first, F.col(a)).otherwise(F.col(b)).alias(b) for a, b in (("old_id", "keep_id"), ("old_mark", "keep_mark"))]
+    merged = met.select("digest", *choose, (F.col("group_size") + F.col("old_size")).alias("group_size"))
+    apart = old.select(merged.columns).unionByName(new.select(merged.columns))
     groups = merged.unionByName(apart.join(merged.select("digest"), "digest", "left_anti"))
-    return rows.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
-    )
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("mark") == F.col("keep_mark"))
+    return rows.join(groups, "digest").select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"), "mark")
+
+
+def find_copies(documents: DataFrame, arrival: Column) -> DataFrame:
+    """Every row with the row that stays of its group of equal texts.
+
+    `arrival` is true for rows of the new batch and false for those that the
+    snapshot holds. A null id is an id like others, and comes last. Of rows with
+    the same id one stays, unless they repeat each other in full.
+    Returns doc_id, keep_id, group_size, kept, text_sha256.
+    """
+    return mark_copies(documents, arrival).drop("mark")
 
 
 def drop_copies(documents: DataFrame, arrival: Column) -> DataFrame:
@@ -109,18 +125,16 @@ def drop_copies(documents: DataFrame, arrival: Column) -> DataFrame:
     Rows that repeat both the id and the text of the row that stays are one
     document delivered again: one of them stays.
     """
-    found = stored(find_copies(documents, arrival), "copies-found")
-    digest = F.sha2(bare_text(), 256)
-    gone = found.where("not kept").select("doc_id", "text_sha256").distinct()
-    left = _without(documents, digest, gone)
-    again = stored(found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count"), "copies-repeated")
+    found = stored(mark_copies(documents, arrival), "copies-found")
+    left = _without(documents, found.where("not kept").select("doc_id", "mark").distinct())
+    again = stored(found.where("kept").groupBy("doc_id", "mark").count().where("count > 1").drop("count"), "copies-repeated")
     if again.isEmpty():
         return left
-    match = documents["doc_id"].eqNullSafe(again["doc_id"]) & (digest == again["text_sha256"])
-    once = documents.join(broadcast_if_small(again), match, "left_semi").withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"])
-    return _without(left, digest, again).unionByName(once.drop("_digest"))
+    match = documents["doc_id"].eqNullSafe(again["doc_id"]) & (text_mark() == again["mark"])
+    once = documents.join(broadcast_if_small(again), match, "left_semi").withColumn("_mark", text_mark()).dropDuplicates(["doc_id", "_mark"])
+    return _without(left, again).unionByName(once.drop("_mark"))
 
 
-def _without(documents: DataFrame, digest: Column, rows: DataFrame) -> DataFrame:
-    match = documents["doc_id"].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"])
+def _without(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    match = documents["doc_id"].eqNullSafe(rows["doc_id"]) & (text_mark() == rows["mark"])
     return documents.join(broadcast_if_small(rows), match, "left_anti")

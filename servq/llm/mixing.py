@@ -56,20 +56,19 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 17) -> DataFra
 
     `rates` has source and rate, at most one row per source; a null source is a
     source like others, and one without a row is left out. A rate of 0 leaves a
-    source out. Rows with the same id and text are drawn alike.
+    source out. Rows with the same id and text are drawn alike. Columns of the
+    documents stay as they are: one named copy_no or shuffle_key takes the place
+    of the mixture's own.
     """
     steps = small_table(with_steps(rates).select(F.col("source").alias("_source"), F.col("steps").alias("_steps")))
-    drawn = documents.withColumn("_draw", uniform(seed, F.col("doc_id"), F.length(whole_text())))
-    count = F.expr("size(filter(_steps, x -> x <= _draw))")
+    # The documents' columns travel in one, apart from those used here.
+    drawn = documents.select(F.struct("*").alias("_row"), F.col("source").alias("_own"), uniform(seed, F.col("doc_id"), F.length(whole_text())).alias("_draw"))
     copies = (
-        drawn.join(steps, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_count", count)
+        drawn.join(steps, F.col("_own").eqNullSafe(F.col("_source")))
+        .withColumn("_count", F.expr("size(filter(_steps, x -> x <= _draw))"))
         .where("_count > 0")
-        .withColumn("copy_no", F.explode(F.expr("sequence(1, _count)")))
-        .withColumn("shuffle_key", F.xxhash64(F.lit(seed + 1), "doc_id", "copy_no"))
-    )
-    return (
-        copies.select(*documents.columns, "copy_no", "shuffle_key")
-        .repartition(shuffle_parts(documents.sparkSession), "shuffle_key")
-        .sortWithinPartitions("shuffle_key")
+        .withColumn("_copy", F.explode(F.expr("sequence(1, _count)")))
+        .withColumn("_key", F.xxhash64(F.lit(seed + 1), "_row.doc_id", "_row.text", "_copy"))
     )
+    own = [F.col(c).alias(name) for c, name in (("_copy", "copy_no"), ("_key", "shuffle_key")) if name not in documents.columns]
+    return copies.repartition(shuffle_parts(documents.sparkSession), "_key").sortWithinPartitions("_key").select("_row.*", *own)

@@ -85,6 +85,18 @@ def test_exact_copies_with_an_id_on_two_texts(spark):
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(1, 1, 1), (1, 1, 2), (2, 1, 2)]
 
 
+def test_exact_copies_with_null_and_repeated_ids(spark):
+    # The last column tells in which half a row arrives.
+    rows = [(None, "a b", 0), (None, "ab", 1), (1, "x y z", 0), (1, "xyz", 0), (1, "x yz", 1), (None, "x y z", 1), (2, "x y z", 1), (None, "alone", 1), (3, "q", 0), (3, "q", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, half int")
+    found = exact_copies.find_copies(docs, F.col("half") == 1).collect()
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == Counter(
+        [(None, None, 2, True), (None, None, 2, False), (1, 1, 5, True), (1, 1, 5, False), (1, 1, 5, False), (None, 1, 5, False), (2, 1, 5, False), (None, None, 1, True), (3, 3, 2, True), (3, 3, 2, True)]
+    )
+    left = exact_copies.drop_copies(docs, F.col("half") == 1).collect()
+    assert sorted(r.text for r in left) == ["a b", "alone", "q", "x y z"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 3, 500, 40_000])
 def test_fuse_filter_finds_all_its_keys(n):
     keys = np.random.default_rng(n).integers(0, 2**62, n)
@@ -171,13 +183,19 @@ def test_model_scores(docs, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_quality_counts_and_repeated_words(docs, texts):
+def test_quality_counts_equal_plain_ones(docs, texts):
     found = by_id(quality.judge(docs))
     for i, t in texts.items():
         words = re.findall(WORD, t or "")
-        runs = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
-        again = {k + j for k, r in enumerate(runs) if runs.count(r) > 1 for j in range(5)}
-        assert (found[i].n_words, found[i].n_repeat_words) == (len(words), len(again))
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        seen = Counter(windows)
+        again = {k + j for k, r in enumerate(windows) if seen[r] > 1 for j in range(5)}
+        lines = [x for x in (t or "").split("\n") if re.search(WORD, x)]
+        want = (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", t or "")), len(lines) - len(set(lines)), len(again))
+        r = found[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words))
+        assert not (r.base_failed and r.kept)
 
 
 def test_personal_data_patterns(spark):
@@ -244,6 +262,13 @@ def test_mixture_follows_the_rates(spark):
     assert mixed.exceptAll(mixing.replicate(docs, rates)).isEmpty()
 
 
+def test_mixture_keeps_columns_that_share_its_names(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "'abc' as text", "'a' as source", "'mine' as copy_no", "1 as _count")
+    mixed = mixing.replicate(docs, spark.createDataFrame([("a", 2.0)], "source string, rate double"))
+    assert mixed.columns == [*docs.columns, "shuffle_key"]
+    assert mixed.select("copy_no").distinct().collect() == [("mine",)]
+
+
 def test_repeated_lines_within_one_edit(spark):
     rows = [(1, "The quick brown fox jumps.\nshort"), (2, "The quick brown fix jumps.\nshirt"), (3, "The quick brown fx jumps.\n\nshort"), (4, None)]
     found = line_copies.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_chars=20).collect()
