@@ -16,7 +16,6 @@ from servq.config import (
     ALL_OFFICES,
     DEFAULT,
     RATING_BANDS,
-    SCOPE_ALL,
     SCOPE_LISTED,
     UNRATED,
     UNRATED_ORDINAL,
@@ -24,8 +23,8 @@ from servq.config import (
 )
 from servq.functions.numbers import pct, sample_size
 from servq.functions.reasons import display_reasons, parse_reasons, serialize_reasons
-from servq.functions.text import is_blank, not_blank
-from servq.operators import access, coverage as cov, demographics as demo, intake, quality, scoring
+from servq.functions.text import not_blank
+from servq.operators import access, coverage as cov, demographics as demo, intake, scoring
 from servq.operators.slicing import filter_listed, filter_office, filter_unlisted, filter_year
 from servq.operators.ranking import number_in_order
 from servq.plans import summaries
@@ -43,7 +42,7 @@ from servq.plans.slices import (
     single,
     tag_offices,
 )
-from servq.session import broadcast_if_small, small_table
+from servq.session import small_table
 from servq.sources.grants import clean_grants as clean_grants_table
 from servq.sources.responses import load_import_template as template_rows
 from servq.sources.responses import nullify_blanks as nullify
