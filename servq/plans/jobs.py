@@ -492,7 +492,7 @@ def demographics_by_office_year(spark: SparkSession, folder: str) -> DataFrame:
 def grant_scoped_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline metrics per user and year over the offices the user is granted."""
     survey = load_survey(spark, folder)
-    grants = access.grant_sets(access.resolve_grants(clean_grants(spark, folder), survey.catalog))
+    grants = small_table(access.grant_sets(access.resolve_grants(clean_grants(spark, folder), survey.catalog)))
     facts = summaries.summary_facts(survey)
     sets = grants.select(F.col("grant_set").alias("selection"), "selected_office").distinct()
     found = summaries.selection_summaries(survey, facts, sets, [SCOPE_LISTED], summaries.facts_years(facts))
