@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servq.llm import fuse_filter
-from servq.llm.store import BLANKS, shuffle_parts, stored, whole_text
+from servq.llm.store import BLANKS, parts_for, stored, whole_text
 from servq.session import broadcast_if_small
 
+# Documents whose digests share a filter, on average.
+SHARD_ROWS = 500_000
 GROUP = "digest string, n_chars long, keep_id long, keep_mark long, group_size long, shard int, code long"
 
 
@@ -91,8 +93,8 @@ def same_bytes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def mark_copies(documents: DataFrame, arrival: Column) -> DataFrame:
     """What `find_copies` returns, with the mark of each row's text."""
-    shards = shuffle_parts(documents.sparkSession)
     rows = stored(digests(documents, arrival), "copies-digests")
+    shards = parts_for(rows, SHARD_ROWS)
     old = stored(group_batch(rows.where("not arrival"), shards), "copies-snapshot")
     new = stored(screen(group_batch(rows.where("arrival"), shards), snapshot_filters(old)), "copies-screened")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servq.llm.arrays import STEP, Words, mix, split_words, text_slices
-from servq.llm.corpus_counts import OWNER, packed, text_blocks, unpacked, with_counts
+from servq.llm.corpus_counts import OWNER, packed, unpacked, with_counts
 from servq.llm.store import stored
 
 # Documents are dealt out by the checksum of their id: one part in five is held out, one gives the weights.
@@ -153,10 +153,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """One row per document with its log10 probability under the word model and under the mixture.
 
     A null or blank text is the end token alone. Documents held out of the
-    counts are marked. Repeated rows count and are scored each. Columns:
+    counts are marked. Repeated rows count and are scored each. `score` is exact
+    to 0.00001 for each token, since the ratios behind it keep 16 bits. Columns:
     doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
-    rows = stored(with_counts(text_blocks(documents), tally_tokens, measure, MEASURES), "model-measures")
+    rows = stored(with_counts(documents, tally_tokens, measure, MEASURES), "model-measures")
     size = rows.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))).alias("tokens"), F.sum("new_words").alias("words")).first()
     tokens, words = size["tokens"] or 0, size["words"] or 0
     scale = tokens + 0.5 * (words + 1)

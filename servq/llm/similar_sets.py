@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from servq.llm.arrays import Words, mix, runs, split_words, text_slices
 from servq.llm.components import connected
-from servq.llm.corpus_counts import OWNER, text_blocks, with_counts
-from servq.llm.store import shuffle_parts, stored
+from servq.llm.corpus_counts import OWNER, with_counts
+from servq.llm.store import parts_for, stored
 
 SHINGLE = 5
 SKETCH_BITS = 512
@@ -39,6 +39,8 @@ POSTING_COST = 12
 LARGEST_SMALL = 20
 # Longer lists are compared block by block.
 LIST_BLOCK = 20_000
+# Postings that one task compares at a time, on average.
+PART_POSTINGS = 50_000
 
 
 def least_overlap(n, m):
@@ -223,7 +225,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def large_links(sets: DataFrame, postings: DataFrame, known: DataFrame) -> DataFrame:
     """Links of sets that share a listed shingle, enough to connect all that link."""
-    spread = 4 * shuffle_parts(sets.sparkSession)
+    spread = 4 * parts_for(postings, 4 * PART_POSTINGS)
     part = F.pmod(F.xxhash64("key", "first_block", "second_block"), F.lit(spread)).cast("int")
     whole = postings.withColumns({"first_block": F.lit(0), "second_block": F.lit(0), "turn": F.col("key") % 4})
 
@@ -252,7 +254,7 @@ def find_similar(documents: DataFrame) -> DataFrame:
     blank texts have no shingles and are alone, as is a null doc_id's row
     unless its text links. Repeated rows have equal sets and so link.
     """
-    rows = stored(with_counts(text_blocks(documents), tally_shingles, find_candidates, CANDIDATES), "similar-candidates")
+    rows = stored(with_counts(documents, tally_shingles, find_candidates, CANDIDATES), "similar-candidates")
     candidates = rows.where("name is not null")
     sets = stored(candidates.select("name", "n_shingles", "sketch", "listed", "shingles").dropDuplicates(["name"]), "similar-sets")
 

@@ -24,10 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def shuffle_parts(spark: SparkSession) -> int:
-    """How finely the session splits a shuffle; packed shuffles follow it."""
+    """How finely the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parts_for(rows: DataFrame, rows_each: int) -> int:
+    """Parts of about `rows_each` rows, so that each fits into a task however many rows there are; small inputs still fill a shuffle."""
+    return max(shuffle_parts(rows.sparkSession), -(-rows.count() // rows_each))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

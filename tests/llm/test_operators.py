@@ -11,13 +11,14 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from servq.llm import components, exact_copies, fuse_filter, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
+from servq.llm import components, corpus_counts, exact_copies, fuse_filter, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -183,6 +184,59 @@ def test_model_scores(docs, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_scores_follow_the_mixture(docs, texts, monkeypatch):
+    weights = np.linspace(0, 0.9, ngram_model.BUCKETS)
+    monkeypatch.setattr(ngram_model, "learn_weights", lambda *_: weights)
+    tokens = {i: [*re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"] for i, t in texts.items()}
+    pairs = {i: list(zip(["\n", *own], own, strict=False)) for i, own in tokens.items()}
+    learned = [i for i in tokens if crc32(str(i).encode()) % 5 != 1]
+    words, followers = Counter(w for i in learned for w in tokens[i]), Counter(p for i in learned for p in pairs[i])
+    scale = sum(words.values()) + 0.5 * (len(words) + 1)
+
+    def log_share(before, word):
+        weight = weights[words[before].bit_length()]
+        return math.log10(weight * followers[before, word] / max(words[before], 1) + (1 - weight) * (words[word] + 0.5) / scale)
+
+    for i, r in by_id(ngram_model.score_documents(docs)).items():
+        assert r.score == pytest.approx(sum(log_share(*p) for p in pairs[i]), abs=0.00001 * r.n_tokens)
+
+
+def test_learned_weight_is_the_likeliest():
+    scale, bins = 100.0, np.array([0, 220, 250])
+    numbers = np.array([30.0, 50.0, 20.0])
+    ratios = np.where(bins > 0, 10 ** (ngram_model.LOWEST + (bins - 0.5) / ngram_model.STEPS) * scale, 0)
+    grid = np.linspace(0.001, 0.999, 999)
+    likelihood = [numbers @ np.log(1 - w + w * ratios) for w in grid]
+    learned = ngram_model.learn_weights(3 * ngram_model.BINS + bins, numbers, scale, rounds=2000)
+    assert learned[3] == pytest.approx(grid[np.argmax(likelihood)], abs=0.002)
+
+
+@pytest.mark.parametrize("fan", [3, 10, 4096])
+def test_corpus_counts_by_any_number_of_teams(spark, docs, texts, fan):
+    def tally(block):
+        keys, counts = np.unique(similar_sets.shingle_sets(block["text"]).keys, return_counts=True)
+        return keys, np.stack([counts, 2 * counts]).astype(np.uint32)
+
+    def finish(_block, keys, counts):
+        owned = (counts[0] & corpus_counts.OWNER).astype(bool)
+        return pa.table([keys.view(np.int64), (counts[0] & ~corpus_counts.OWNER).astype(np.int64), counts[1].astype(np.int64), owned], ["key", "n", "twice", "owned"])
+
+    rows = corpus_counts.with_counts(docs, tally, finish, "key long, n long, twice long, owned boolean", fan).collect()
+    sets = similar_sets.shingle_sets(pa.chunked_array([pa.array([t or "" for t in texts.values()])]))
+    want = Counter(sets.keys.view(np.int64).tolist())
+    assert {r.key: r.n for r in rows} == want
+    assert all(r.twice == 2 * r.n for r in rows)
+    assert Counter(r.key for r in rows if r.owned) == Counter(list(want))
+
+
+def test_a_block_sends_a_bounded_number_of_rows():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 5000, dtype=np.uint64))
+    for ranges in (1, 7, 64):
+        sent = corpus_counts.split(5, keys, np.ones((1, len(keys)), np.uint32), ranges)
+        assert sent["range"].to_pylist() == list(range(ranges))
+        assert np.array_equal(np.concatenate([corpus_counts.released(x, np.uint64) for x in sent["keys"].to_pylist()]), keys)
+
+
 def test_quality_counts_equal_plain_ones(docs, texts):
     found = by_id(quality.judge(docs))
     for i, t in texts.items():
