@@ -45,3 +45,8 @@ def clean_header(name: str) -> str:
     import re
 
     return re.sub(r"[^a-z0-9]+", "_", name.lower())
+
+
+def distinct_words(column: str) -> Column:
+    """The different words of a text in lower case: runs of letters, combining marks and digits of any script."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(column, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower))

@@ -13,10 +13,11 @@ from servq.config import ALL_OFFICES, CC1_OPTIONS, CC2_OPTIONS, CC3_OPTIONS, DEF
 from servq.functions.fit import fitted_effects
 from servq.functions.numbers import pct
 from servq.functions.reasons import parse_reasons
-from servq.functions.text import not_blank, trim_ws
+from servq.functions.text import distinct_words, not_blank, trim_ws
 from servq.operators import access, demographics as demo, scoring
 from servq.operators.ranking import number_in_order
 from servq.operators.slicing import filter_unlisted
+from servq.operators.wording import with_expected_score
 from servq.plans import jobs, summaries
 from servq.plans.slices import Slices, Survey, load_survey
 from servq.session import broadcast_if_small
@@ -54,14 +55,26 @@ def remark_terms(spark: SparkSession, folder: str) -> DataFrame:
     submissions needs no list of them.
     """
     rows = scoring.with_cell_counts(jobs.listed_year_rows(spark, folder).where(not_blank("remarks")))
-    words = F.array_distinct(F.transform(F.regexp_extract_all("remarks", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower))
-    used = rows.select(*YEAR_OFFICE, "dashboard_response_id", "favourable", "scorable", F.explode(words).alias("term"))
+    used = rows.select(*YEAR_OFFICE, "dashboard_response_id", "favourable", "scorable", F.explode(distinct_words("remarks")).alias("term"))
     cells = [F.sum(c).alias(c) for c in ("favourable", "scorable")]
     per_submission = used.groupBy(*YEAR_OFFICE, "term", "dashboard_response_id").agg(*cells)
     terms = per_submission.groupBy(*YEAR_OFFICE, "term").agg(F.count("dashboard_response_id").alias("submissions"), *cells)
     return terms.withColumn("score", F.when(F.col("scorable") > 0, pct("favourable", "scorable")))
 
 
+def hidden_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Remarks by how far their row's score exceeds what their wording leads one to expect.
+
+    Items left unanswered are stored as the best answer, so a complaint may stand
+    beside full marks. Those come first in their year and office.
+    """
+    rows = scoring.with_cell_counts(jobs.listed_year_rows(spark, folder).where(not_blank("remarks"))).where("scorable > 0")
+    scored = rows.select("row_seq", *YEAR_OFFICE, "service_name", "remarks", "dashboard_response_id", pct("favourable", "scorable").alias("row_score"))
+    judged = with_expected_score(scored, "remarks", "row_score", "dashboard_response_id").drop("dashboard_response_id")
+    gaps = judged.withColumn("gap", F.col("row_score") - F.col("expected_score"))
+    return number_in_order(gaps, YEAR_OFFICE, [F.col("gap").desc_nulls_last(), F.col("row_seq").asc()])
+
+
 # ---------------------------------------------------------------- scores and trends
 
 

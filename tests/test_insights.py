@@ -14,6 +14,7 @@ from servq.config import CC1_OPTIONS, CC2_OPTIONS, CC3_OPTIONS, SQD_COLUMNS
 from servq.operators import privacy
 from servq.operators.demographics import PROFILE_COLUMNS, recode_demographics
 from servq.operators.ranking import number_in_order
+from servq.operators.wording import with_expected_score
 from servq.plans import insights, jobs
 from tests.golden import write_tables
 
@@ -188,3 +189,60 @@ def test_small_groups_are_withheld(spark, data_dir):
             want[service, ("Withheld",) * 4 if hidden else profile] += 1
     assert Counter((tuple(r[c] for c in privacy.SERVICE), tuple(r[c] for c in PROFILE_COLUMNS)) for r in got.collect()) == want
     assert any(profile[0] != "Withheld" for _, profile in want)
+
+
+def remarks_of(decides, count=1200, seed=5):
+    """Made up for the test: remarks of random words, whose score follows the word 'slow' or nothing."""
+    draw = np.random.default_rng(seed)
+    rows = []
+    for i in range(count):
+        words = [f"w{x}" for x in draw.integers(0, 300, draw.integers(1, 12))]
+        slow = draw.random() < 0.4
+        score = (0.0 if slow else 100.0) if decides else float(draw.choice([0, 50, 100, 100, 100]))
+        rows.append((f"G{i}", " ".join([*words, "Slow!"] if slow else words), score))
+    return rows
+
+
+@pytest.mark.parametrize(("decides", "most"), [(True, 0.1), (False, 1.1)])
+def test_expected_scores_follow_the_wording(spark, decides, most):
+    df = spark.createDataFrame(remarks_of(decides), "author string, text string, score double")
+    found = with_expected_score(df, "text", "score", "author").collect()
+    scores = np.array([r["score"] for r in found])
+    gaps = scores - np.array([r["expected_score"] for r in found])
+    assert len(found) == 1200
+    assert (gaps**2).mean() <= most * scores.var()
+
+
+def test_own_scores_do_not_count(spark):
+    rows = remarks_of(True, 60)
+
+    def expected(score):
+        df = spark.createDataFrame([*rows, ("H", "slow", score), ("H", None, score)], "author string, text string, score double")
+        return {(r["author"], r["text"]): r["expected_score"] for r in with_expected_score(df, "text", "score", "author").collect() if r["author"] == "H"}
+
+    assert expected(0.0) == expected(100.0)
+
+
+def test_expected_score_of_few_authors(spark):
+    def expected(*rows):
+        df = spark.createDataFrame(list(rows), "author string, text string, score double")
+        return sorted((r["author"], r["expected_score"]) for r in with_expected_score(df, "text", "score", "author").collect())
+
+    assert expected() == []
+    assert expected(("A", "good", 100.0), ("A", "!", 50.0)) == [("A", None), ("A", None)]
+    assert expected(("A", "good", 100.0), ("B", "bad", 40.0)) == [("A", 40.0), ("B", 100.0)]
+
+
+def test_hidden_complaints_cover_the_scored_remarks(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = {r["row_seq"]: r for r in insights.hidden_complaints(spark, folder).collect()}
+    listed = {r["row_seq"]: r for r in jobs.listed_year_rows(spark, folder).collect()}
+    feed = [r["row_seq"] for r in insights.remarks_feed(spark, folder).collect()]
+    assert set(found) == {x for x in feed if cells(listed[x])[1]}
+    groups = defaultdict(list)
+    for r in found.values():
+        assert r["row_score"] == pct(*cells(listed[r["row_seq"]]))
+        assert r["gap"] == r["row_score"] - r["expected_score"]
+        groups[r["dashboard_year"], r["office"]].append(r)
+    for own in groups.values():
+        assert [r["ordinal"] for r in sorted(own, key=lambda r: (-r["gap"], r["row_seq"]))] == list(range(1, len(own) + 1))
