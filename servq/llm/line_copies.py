@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from servq.llm.arrays import STEP, mix
+from servq.llm.hot_keys import join_each
 from servq.llm.store import stored, whole_text
 from servq.session import broadcast_if_small
 
@@ -127,16 +128,16 @@ def find_repeated_lines(documents: DataFrame, least_chars: int = 1) -> DataFrame
     lines = text_lines(documents)
     placed = stored(lines.select("doc_id", "line_no", "digest", "code", F.when(F.length("line") >= least_chars, half_keys()).alias("halves")), "line-places")
     halves = placed.select("code", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high").select("half")
-    close = stored(halves.join(shared, "half").select("code").distinct(), "line-candidates")
+    shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high"), F.count("*").alias("members")).where("low != high").select("half", "members")
+    close = stored(join_each(halves, stored(shared, "line-halves"), "half").select("code").distinct(), "line-candidates")
 
-    first = placed.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    first = placed.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("members"))
     texts = lines.select("digest", "code", "line").join(broadcast_if_small(close), "code").drop("code").dropDuplicates(["digest"])
     texts = stored(texts.join(first, "digest").select("first", "line"), "line-texts")
     found = earliest_kept(shared_keys(texts)).join(texts, "first").join(texts.select(F.col("first").alias("near"), F.col("line").alias("near_line")), "near")
     gone = stored(found.where(verified("line", "near_line")).select("first", F.col("near").alias("keep")), "line-verified")
-    keep = first.join(broadcast_if_small(gone), "first", "left").select("digest", F.coalesce("keep", "first").alias("keep"))
-    return placed.join(keep, "digest").select(
+    keep = first.join(broadcast_if_small(gone), "first", "left").select("digest", F.coalesce("keep", "first").alias("keep"), "members")
+    return join_each(placed.select("doc_id", "line_no", "digest"), stored(keep, "line-keep"), "digest").select(
         "doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"),
         (F.struct("doc_id", "line_no") == F.col("keep")).alias("kept"),
-    )
+    )

@@ -113,7 +113,7 @@ def measure(block: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
             np.count_nonzero(totals[0, at_word[a:b]]), float(logs[a:b].sum()),
             np.bincount(group[a:b], minlength=BUCKETS), np.bincount(group[seen], minlength=BUCKETS), short_floats(ratios[seen]),
             codes if i == 0 else [], numbers if i == 0 else [],
-        ))
+        ))
     new_words = int(np.count_nonzero((counts[0] & OWNER).astype(bool) & (keys & np.uint64(1)).astype(bool) & (totals[0] > 0)))
     longs = pa.list_(pa.int64())
     kinds = [pa.int64(), pa.float64(), longs, longs, pa.binary(), longs, longs]
@@ -178,5 +178,5 @@ def score_documents(documents: DataFrame) -> DataFrame:
     based = rows.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("log_sum") - F.col("n_tokens") * float(np.log10(scale))).alias("base_score"), "contexts", "seen", "ratios",
-    )
+    )
     return based.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

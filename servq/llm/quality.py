@@ -31,7 +31,7 @@ COMMON_WORDS = (
     "der", "die", "und", "das", "den", "von", "zu", "mit", "sich", "des", "auf", "nicht",
     "le", "la", "les", "des", "et", "en", "un", "une", "que", "du", "pour", "dans",
     "el", "los", "las", "de", "y", "que", "por", "con", "para", "una", "se", "no",
-)
+)
 
 
 def let(value: str, name: str, body: str) -> str:
@@ -127,4 +127,4 @@ def judge(documents: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~far).alias("kept"), "char_distance", "word_distance",
-    )
+    )

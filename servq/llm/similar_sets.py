@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from servq.llm.arrays import Words, mix, runs, split_words, text_slices
 from servq.llm.components import connected
 from servq.llm.corpus_counts import OWNER, with_counts
+from servq.llm.hot_keys import join_each
 from servq.llm.store import parts_for, stored
 
 SHINGLE = 5
@@ -219,8 +220,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good.append(common >= least_overlap(len(x), len(y)))
             yield batch.filter(pa.array(good, pa.bool_())).select(["a", "b"])
 
-    side = lambda end, data: sets.select(F.col("name").alias(end), F.col("shingles").alias(data))
-    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInArrow(compare, "a binary, b binary")
+    left, right = (sets.select(F.col("name").alias(end), F.col("shingles").alias(data)) for end, data in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a binary, b binary")
 
 
 def large_links(sets: DataFrame, postings: DataFrame, known: DataFrame) -> DataFrame:
@@ -268,10 +269,22 @@ def find_similar(documents: DataFrame) -> DataFrame:
     postings = stored(listed.join(members, "key"), "similar-postings")
     roots = connected(large_links(sets, postings, small)).withColumnRenamed("node", "name")
 
-    placed = candidates.select("doc_id", "n_shingles", "name").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
-    labels = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (
-        placed.join(labels, "root")
-        .select("doc_id", "n_shingles", "component_id")
-        .unionByName(rows.where("name is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    copies = candidates.groupBy("name").agg(F.min("doc_id").alias("least"), F.count("*").alias("members"))
+    groups = stored(copies.join(roots, "name", "left"), "similar-groups")
+    return label_documents(candidates.select("doc_id", "n_shingles", "name"), groups).unionByName(
+        rows.where("name is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     )
+
+
+def label_documents(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of the candidates.
+
+    `groups` has one row for each set: name, the least doc_id with it, its
+    members, and the root of its component, null for a set without links. One set
+    or one component may hold a large share of the documents.
+    """
+    linked = groups.where("root is not null").select("root", "name", F.col("members").alias("copies"))
+    labels = groups.where("root is not null").groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
+    named = join_each(linked, stored(labels, "similar-components"), "root").select("name", "component_id", F.col("copies").alias("members"))
+    alone = groups.where("root is null").select("name", F.col("least").alias("component_id"), "members")
+    return join_each(candidates, stored(named.unionByName(alone), "similar-labels"), "name").select("doc_id", "n_shingles", "component_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from servq.llm import components, corpus_counts, exact_copies, fuse_filter, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
+from servq.llm import components, corpus_counts, exact_copies, fuse_filter, hot_keys, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,7 +64,7 @@ def test_operators_take_empty_tables(spark, docs):
         pieces.encode_documents(none, piece_model()), token_counts.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
         similar_sets.find_similar(none), exact_copies.find_copies(none, F.lit(True)), packing.pack_documents(none, piece_model()),
         ngram_model.score_documents(none), line_copies.find_repeated_lines(none),
-    ]
+    ]
     assert [df.count() for df in found] == [0] * 10
 
 
@@ -265,7 +265,7 @@ def plain_personal_data(text):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
         "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    }
+    }
 
     def fits(kind, value):
         digits = [int(c) for c in value if c.isdigit()]
@@ -328,7 +328,7 @@ def test_repeated_lines_within_one_edit(spark):
     found = line_copies.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_chars=20).collect()
     assert {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in found} == {
         (1, 0): (1, 0), (1, 1): (1, 1), (2, 0): (1, 0), (2, 1): (2, 1), (3, 0): (1, 0), (3, 2): (1, 1),
-    }
+    }
 
 
 def test_short_lines_within_one_edit(spark):
@@ -376,3 +376,15 @@ def test_components_of_chains_stars_and_rings(spark):
             root[a] = root[b] = min(root[a], root[b])
     found = components.connected(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted((r.node, r.root) for r in found) == sorted(root.items())
+
+
+@pytest.mark.parametrize("parts", [1000, 3])
+def test_hot_keys_join_like_others(spark, monkeypatch, parts):
+    monkeypatch.setattr(hot_keys, "PARTS", parts)
+    keys = ["hot"] * 500 + [None, None] + [f"k{i % 40}" for i in range(200)] + ["unknown"]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
+    values = rows.where("key != 'unknown'").groupBy("key").count().selectExpr("key", "upper(key) as value", "count as members")
+    found = hot_keys.join_each(rows, values, "key")
+    assert sorted(map(tuple, found.select("id", "key", "value").collect())) == [(i, k, k.upper()) for i, k in enumerate(keys) if k and k != "unknown"]
+    assert "members" not in found.columns
+    assert hot_keys.join_each(rows, values.where("false"), "key").isEmpty()
