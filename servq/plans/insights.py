@@ -109,7 +109,7 @@ def charter_answers(spark: SparkSession, folder: str) -> DataFrame:
     counts = firsts.groupBy(*YEAR_OFFICE).agg(
         F.count(F.lit(1)).alias("base_cc1"), F.count("cc2").alias("base_cc2"), F.count("cc3").alias("base_cc3"),
         *[F.count_if(F.col(q) == text).alias(f"{q}_{i}") for q, options in questions.items() for i, text in enumerate(options, 1)],
-    )
+    )
     rows = [
         F.struct(F.lit(q).alias("question"), F.lit(i).alias("option"), F.col(f"{q}_{i}").alias("submissions"), F.col(f"base_{q}").alias("base"))
         for q, options in questions.items()
@@ -143,7 +143,7 @@ def office_year_trend(spark: SparkSession, folder: str) -> DataFrame:
         pct("favourable", "scorable").alias("score"), (F.col("scorable") > 0).alias("has_score"),
         F.when(F.col("total_transactions") > 0, pct("submissions", "total_transactions")).otherwise(0.0).alias("response_rate"),
         (F.col("total_transactions") > 0).alias("has_rate"),
-    )
+    )
     # A range of years, not of rows: a missing year gives no value.
     last_year = Window.partitionBy("office").orderBy("dashboard_year").rangeBetween(-1, -1)
 
@@ -156,7 +156,7 @@ def office_year_trend(spark: SparkSession, folder: str) -> DataFrame:
         "score", change("score", "has_score").alias("score_change"),
         "submissions", (F.col("submissions") - F.first("submissions").over(last_year)).alias("submissions_change"),
         "response_rate", change("response_rate", "has_rate").alias("response_rate_change"),
-    )
+    )
 
 
 def transaction_weighted_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,7 @@ def participation_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
         "dashboard_year", "office", "office_display_name", "type", "service_name", "total_transaction", "sample_size", "response_count",
         (F.col("sample_size") - F.col("response_count")).cast("long").alias("missing_responses"),
         parse_reasons("remarks").alias("_r"),
-    ).select("*", F.col("_r.selected").alias("reasons"), F.col("_r.other_text").alias("other_reason")).drop("_r")
+    ).select("*", F.col("_r.selected").alias("reasons"), F.col("_r.other_text").alias("other_reason")).drop("_r")
 
 
 def coverage_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def migrate_legacy_log(spark: SparkSession, folder: str, target: str | None = No
 CONSOLIDATED_COLUMNS = (
     "row_seq", "submission_id", "dashboard_response_id", "dashboard_year", "transaction_date", "office", "office_name", "office_display_name",
     "service_type", "service_name", "age_group", "sex", "region", "client_type", "cc1", "cc2", "cc3", *DEFAULT.sqd_columns, "remarks",
-)
+)
 
 
 def with_fingerprint(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
@@ -25,10 +25,11 @@ CSV_OPTIONS = {
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of table `name` under `folder`, preferring Parquet."""
+    """Path of table `name` under `folder`, local or remote, preferring Parquet."""
+    spark = SparkSession.active()
     for candidate in (f"{name}.parquet", name, f"{name}.csv"):
         path = os.path.join(folder, candidate)
-        if os.path.exists(path) or "://" in folder:
+        if exists(spark, path):
             return path
     return os.path.join(folder, f"{name}.parquet")
 
@@ -48,8 +49,9 @@ def read_with_position(spark: SparkSession, path: str, name: str = "_pos") -> Da
 
     File order is the files' path order, then each row's index inside its file
     (Parquet's `_metadata.row_index`). Per-file row counts are the only thing
-    aggregated; they are tiny and joined back, so numbering stays distributed
-    and does not depend on how the scan is split.
+    aggregated and joined back, so numbering stays distributed and does not
+    depend on how the scan is split. They are broadcast: one number for each file,
+    less than what planning the scan keeps of it on the driver.
     """
     df = spark.read.parquet(path)
     data_cols = df.columns
@@ -80,16 +82,18 @@ def read_table_with_position(
 ) -> DataFrame:
     path = table_path(folder, name)
     if path.endswith(".csv"):
-        return number_in_scan_order(read_path(spark, path), position)
+        return number_in_scan_order(read_path(spark, path), position, F.col("_metadata.file_path"))
     return read_with_position(spark, path, position)
 
 
-def number_in_scan_order(df: DataFrame, name: str = "_pos") -> DataFrame:
-    """Consecutive 1-based numbers in scan order (partition, then row in partition).
+def number_in_scan_order(df: DataFrame, name: str = "_pos", part: Column | None = None) -> DataFrame:
+    """Consecutive 1-based numbers: by `part`, then in the order in which the scan reads its rows.
 
-    Multi-line CSV is read one file per split, so scan order is file order.
+    `part` is the partition unless another column is given, whose rows must lie
+    next to each other in one partition. So do those of a multi-line CSV file,
+    which is never split; the order of partitions says nothing about that of files.
     """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
+    tagged = df.withColumn("_part", F.spark_partition_id() if part is None else part).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
     per_part = tagged.groupBy("_part").agg(

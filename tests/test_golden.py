@@ -103,7 +103,7 @@ def test_grants_lead_to_offices(spark, folder):
     assert got == {
         ("ann", "reg"): registrar, ("ann", "Library"): (True, "LIB", "Library"), ("bob", "ALL"): (True, "all", "All Offices"),
         ("bob", "REG"): registrar, ("cid", "nowhere"): (False, None, None), ("dan", "Office of the Registrar"): registrar,
-    }
+    }
 
 
 def test_display_name_repaired(spark, folder):
@@ -198,7 +198,7 @@ def test_problems_and_write_ins(spark, folder):
     profile = maintenance.response_quality_profile(spark, folder).where("dashboard_year = 2025").first().asDict()
     assert profile == {
         "dashboard_year": 2025, "rows": 6, "blank_service": 0, "null_office": 1, "unlisted": 1, "odd_sqd_cells": 0, "unaware_with_cc2": 0, "bad_type": 0,
-    }
+    }
     candidate = maintenance.write_in_catalog_candidates(spark, folder).collect()
     assert [tuple(r) for r in candidate] == [(None, "Office of the Registrar", "Locker Rental", 1, 1, 2025, 2025, 1)]
 

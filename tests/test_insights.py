@@ -67,7 +67,7 @@ def test_shortfalls_and_conflicts(spark, folder):
     conflicts = insights.coverage_conflicts(spark, folder).where("dashboard_year >= 2025").collect()
     assert {(r["dashboard_year"], r["service_name"], r["conflict"]) for r in conflicts} == {
         (2025, "Borrowing", "responses, but no transactions"), (2026, "Transcript", "responses, but no transactions"),
-    }
+    }
 
 
 def test_offices_a_user_may_pick(spark, folder):
@@ -75,7 +75,7 @@ def test_offices_a_user_may_pick(spark, folder):
     library, registrar = ("LIB", "Library"), ("REG", "Office of the Registrar")
     assert got == [
         ("ann", 1, *library), ("ann", 2, *registrar), ("bob", 1, "All", "All Offices"), ("bob", 2, *library), ("bob", 3, *registrar), ("dan", 1, *registrar),
-    ]
+    ]
 
 
 def test_remark_terms_equal_a_plain_count(spark, data_dir, rows):

@@ -8,7 +8,7 @@ from servq.config import RESPONSE_COLUMNS
 from servq.sources import sinks
 from servq.sources.responses import conform_response_log
 from servq.sources.settings import read_settings
-from servq.sources.tables import read_first_existing, read_log, read_path
+from servq.sources.tables import read_first_existing, read_log, read_path, read_table_with_position
 
 
 def test_csv_log_keeps_multiline_remarks(spark, scratch):
@@ -63,3 +63,17 @@ def test_settings_snapshot_round_trip(spark, scratch):
     assert rows[2025]["total_transaction"] == 40.0 and rows[2025]["csm_coverage"] == ""
     assert rows[None]["total_transaction"] is None and rows[None]["remarks"] == "x"
     assert sinks.read_latest_snapshot(spark, base).columns == list(settings.columns)
+
+
+def test_rows_of_several_csv_files_are_numbered_by_file(spark, scratch):
+    folder = os.path.join(scratch, "log.csv")
+    os.mkdir(folder)
+    # Spark reads large files first, which is not their order here.
+    wanted = []
+    for k, size in enumerate([1, 40, 3, 0, 200]):
+        rows = [f"{k}-{i}" for i in range(size)]
+        with open(os.path.join(folder, f"part-{k}.csv"), "w") as f:
+            f.write("value\n" + "".join(f"{r}\n" for r in rows))
+        wanted += rows
+    found = read_table_with_position(spark, "file://" + scratch, "log").orderBy("_pos").collect()
+    assert [(r["_pos"], r["value"]) for r in found] == list(enumerate(wanted, 1))
