@@ -246,3 +246,17 @@ def test_hidden_complaints_cover_the_scored_remarks(spark, data_dir):
         groups[r["dashboard_year"], r["office"]].append(r)
     for own in groups.values():
         assert [r["ordinal"] for r in sorted(own, key=lambda r: (-r["gap"], r["row_seq"]))] == list(range(1, len(own) + 1))
+
+
+def test_rows_to_number_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def count(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(100).select((F.col("id") % 3).alias("team"), count("id").alias("at"))
+    got = number_in_order(rows, ["team"], [F.col("at").desc()]).collect()
+    assert {(r.team, r.at, r.ordinal) for r in got} == {(i % 3, i, len(range(i, 100, 3))) for i in range(100)}
+    assert seen.value == 100
