@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from servq.config import RESPONSE_COLUMNS
+from servq.plans import maintenance
 from servq.sources import sinks
 from servq.sources.responses import conform_response_log
 from servq.sources.settings import read_settings
@@ -77,3 +81,27 @@ def test_rows_of_several_csv_files_are_numbered_by_file(spark, scratch):
         wanted += rows
     found = read_table_with_position(spark, "file://" + scratch, "log").orderBy("_pos").collect()
     assert [(r["_pos"], r["value"]) for r in found] == list(enumerate(wanted, 1))
+
+
+@pytest.mark.parametrize("job", ["append_responses"])
+def test_logs_are_written_by_year_without_sorting(spark, data_dir, scratch, monkeypatch, job):
+    used, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **options):
+        used.append(spark.conf.get(sinks.OPEN_FILES))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(sinks.OPEN_FILES)
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = getattr(maintenance, job)(spark, folder, f"{scratch}/log").count()
+    assert rows == sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in ("survey_responses", "legacy_responses"))
+    assert used and set(used) == {str(sinks.OPEN_YEARS)}
+    assert spark.conf.get(sinks.OPEN_FILES) == before
+
+
+def test_more_years_than_open_files(spark, scratch):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id", "int(1950 + id % 40) AS dashboard_year")
+    sinks.write_by_year(rows, f"{scratch}/log")
+    stored = spark.read.parquet(f"{scratch}/log").select("id", "dashboard_year")
+    assert stored.count() == 1000 and stored.exceptAll(rows).isEmpty()
