@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from servq.operators import scoring
+from servq.operators.demographics import one_row_per_submission
 from servq.plans import insights, jobs
 
 REPORTS = [
@@ -49,3 +50,11 @@ def test_scores_do_not_depend_on_partitioning(spark, data_dir):
     a = scoring.service_scores(rows, ["dashboard_year"])
     b = scoring.service_scores(rows.repartition(7, F.rand(3)), ["dashboard_year"])
     assert set(map(tuple, a.collect())) == set(map(tuple, b.collect()))
+
+
+def test_whole_rows_are_dealt_out_before_they_are_combined(spark):
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 3, None)], "dashboard_response_id string, row_seq long, remarks string")
+    firsts = one_row_per_submission(rows)
+    plan = plan_text(firsts)
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+    assert {tuple(r) for r in firsts.collect()} == {("a", 1, "y"), ("b", 3, None)}
