@@ -109,3 +109,22 @@ def test_office_year_counts_equal_batch(spark, data_dir, scratch):
     )
     cols = ["dashboard_year", "office", "response_rows", "submissions"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+@pytest.fixture()
+def many_files(spark, data_dir, scratch) -> str:
+    """The smallest tables with forms and responses in five files each."""
+    for name in ("survey_forms", "survey_responses", "service_catalog"):
+        table = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+        table.repartition(1 if name == "service_catalog" else 5).write.parquet(f"{scratch}/in/{name}.parquet")
+    return f"{scratch}/in"
+
+
+@pytest.mark.parametrize(
+    ("job", "checkpoint"),
+    [("stream_ingest_forms", "")],
+)
+def test_small_files_share_a_batch(spark, many_files, scratch, job, checkpoint):
+    assert getattr(streams, job)(spark, many_files, base=f"{scratch}/out").count() > 0
+    commits = os.listdir(os.path.join(scratch, "out", "checkpoint", checkpoint, "commits"))
+    assert [x for x in commits if not x.startswith(".")] == ["0"]
