@@ -122,7 +122,7 @@ def many_files(spark, data_dir, scratch) -> str:
 
 @pytest.mark.parametrize(
     ("job", "checkpoint"),
-    [("stream_ingest_forms", ""), ("stream_running_scores", "")],
+    [("stream_ingest_forms", ""), ("stream_office_year_counts", "rows"), ("stream_office_year_counts", "submissions"), ("stream_running_scores", "")],
 )
 def test_small_files_share_a_batch(spark, many_files, scratch, job, checkpoint):
     assert getattr(streams, job)(spark, many_files, base=f"{scratch}/out").count() > 0
