@@ -83,7 +83,7 @@ def test_rows_of_several_csv_files_are_numbered_by_file(spark, scratch):
     assert [(r["_pos"], r["value"]) for r in found] == list(enumerate(wanted, 1))
 
 
-@pytest.mark.parametrize("job", ["append_responses"])
+@pytest.mark.parametrize("job", ["append_responses", "conform_response_log"])
 def test_logs_are_written_by_year_without_sorting(spark, data_dir, scratch, monkeypatch, job):
     used, write = [], DataFrameWriter.parquet
 
