@@ -34,9 +34,11 @@ class LibraryCoder(PieceCoder):
     def __init__(self, model: sentencepiece.SentencePieceProcessor):
         super().__init__(model)
         self.model = model
+        # The library puts a space before each text by itself, so each word must begin with one.
+        self.apart[:, np.arange(256) != 32] = False
+        self.apart[32, 32] = False
 
     def solve_all(self, words: list[str]) -> list[list[int]]:
-        # The library puts a space before each text by itself.
         found = self.model.encode([w[1:] for w in words], num_threads=1)
         return [self.solve(w) if w == " " or MARK in w else ids for w, ids in zip(words, found, strict=True)]
 

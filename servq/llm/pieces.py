@@ -4,11 +4,13 @@ An Aho-Corasick automaton over the pieces reads a text once. At each position
 its output links name every piece that ends there, longest first; each relaxes
 the best score of that position from where the piece begins. For a vocabulary
 made by merges, a piece may only follow another if merging their characters
-anew gives the same two pieces; then the path equals the merge order's result.
+anew gives the same two pieces. Only one piece that ends at a position can do
+so, and the path of these pieces equals the merge order's result.
 
-No piece reaches over the start of a run of spaces. So the distinct words of
-some texts are solved once and remembered, and their ids are dealt out to all
-places where they stand.
+Texts are cut into words where no piece can reach over: before a run of spaces,
+and between any two bytes that stand side by side in no piece. So the distinct
+words of some texts are solved once and remembered, and their ids are dealt out
+to all places where they stand.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -50,6 +52,9 @@ class PieceCoder:
         self.merges = merges
         self.bytes_of: list[bytes] = []
         self.byte_id, self.scores, self.texts = {}, {}, {}
+        # Whether a word may begin between two bytes; never inside a character.
+        self.apart = np.ones((256, 256), bool)
+        self.apart[:, 0x80:0xC0] = False
         self.pieces = ahocorasick.Automaton()
         for i in range(size):
             piece = model.id_to_piece(i)
@@ -65,9 +70,13 @@ class PieceCoder:
                 self.bytes_of.append(text.encode())
                 self.scores[text] = model.get_score(i)
                 self.texts[i] = text
-                self.pieces.add_word(text, (len(text), i, self.scores[text]))
+                self.pieces.add_word(text, (len(text), i))
         self.pieces.make_automaton()
+        for text in self.bytes_of:
+            codes = np.frombuffer(text, np.uint8)
+            self.apart[codes[:-1], codes[1:]] = False
         self.unknown_score = min(self.scores.values()) - 10
+        self.merging = cache(self._merging)
         self.joins = lru_cache(1 << 19)(self._joins)
 
     def ids_of(self, words: list[bytes]) -> list[bytes]:
@@ -84,48 +93,78 @@ class PieceCoder:
     def solve_all(self, words: list[str]) -> list[list[int]]:
         return [self.solve(w) for w in words]
 
-    def _joins(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces anew gives these two pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -np.inf), -i))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts == [x for x in (left, right) if x]
+    def _merging(self, piece: int) -> list[tuple[str, str, float]]:
+        """The first and last part of a piece before each merge of its characters, with the merge's score, and at the end."""
+        parts, steps = list(self.texts[piece]), []
+        while True:
+            values = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+            best = max(values, default=-np.inf)
+            steps.append((parts[0], parts[-1], best))
+            if best == -np.inf:
+                return steps
+            at = values.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def _joins(self, left: int, right: int) -> bool:
+        """Whether merging the characters of both pieces anew gives these two pieces; a `left` of -1 is none."""
+        after = self.merging(right)
+        if after[-1][0] != self.texts[right]:
+            return False
+        if left < 0:
+            return True
+        before = self.merging(left)
+        if before[-1][0] != self.texts[left]:
+            return False
+        i = j = 0
+        while True:
+            (_, a, left_score), (b, _, right_score) = before[i], after[j]
+            # The best merge comes first, of equal ones the leftmost.
+            across = self.scores.get(a + b, -np.inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -np.inf:
+                return True
+            if left_score >= right_score:
+                i += 1
+            else:
+                j += 1
 
     def solve(self, word: str) -> list[int]:
         """The ids of the best path through a word; characters without a piece become bytes."""
-        n = len(word)
-        score, last = [0.0] + [-np.inf] * n, [("", -1)] * (n + 1)
-
-        def unknown(at: int) -> None:
-            if score[at + 1] == -np.inf:
-                score[at + 1], last[at + 1] = score[at] + self.unknown_score, (word[at], -1)
-
-        done = 0
-        for end, (length, i, value) in self.pieces.iter(word):
-            while done < end:
-                unknown(done)
-                done += 1
-            start = end + 1 - length
-            total = score[start] + value
-            if total > score[end + 1] and (not self.merges or self.joins(self.piece_before(last[start]), self.texts[i])):
-                score[end + 1], last[end + 1] = total, (self.texts[i], i)
-        while done < n:
-            unknown(done)
-            done += 1
+        last = self.last_by_merges(word) if self.merges else self.last_by_scores(word)
         ids: list[int] = []
+        n = len(word)
         while n:
-            text, i = last[n]
-            ids.extend([i] if i >= 0 else [self.byte_id[b] for b in reversed(text.encode())])
-            n -= len(text)
+            i = last[n]
+            if i >= 0:
+                ids.append(i)
+                n -= len(self.texts[i])
+            else:
+                n -= 1
+                ids.extend([self.byte_id[b] for b in reversed(word[n].encode())])
         return ids[::-1]
 
-    @staticmethod
-    def piece_before(last: tuple[str, int]) -> str:
-        """What a merge could reach to the left; a character without a piece never merges."""
-        return last[0] if last[1] >= 0 else ""
+    def last_by_merges(self, word: str) -> list[int]:
+        """The last piece of the path to each place; -1 at the start and after a character without a piece, which never merges."""
+        last, joins = [-1] * (len(word) + 1), self.joins
+        for end, (length, i) in self.pieces.iter(word):
+            if last[end + 1] < 0 and joins(last[end + 1 - length], i):
+                last[end + 1] = i
+        return last
+
+    def last_by_scores(self, word: str) -> list[int]:
+        """The last piece of the path with the best sum of scores to each place; -1 for a character without a piece."""
+        last, score = [-1] * (len(word) + 1), [0.0] + [-np.inf] * len(word)
+        done = 0  # up to here, every place has its final score
+        for end, (length, i) in self.pieces.iter(word):
+            for at in range(done, end):
+                if score[at + 1] == -np.inf:
+                    score[at + 1] = score[at] + self.unknown_score
+            done = end
+            total = score[end + 1 - length] + self.scores[self.texts[i]]
+            if total > score[end + 1]:
+                score[end + 1], last[end + 1] = total, i
+        return last
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end (after a first 0)."""
@@ -133,8 +172,8 @@ class PieceCoder:
         bounds = offsets(spaced).astype(np.int64)
         data = np.frombuffer(spaced.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
         bounds -= bounds[0]
-        begins = data == 32
-        begins[1:] &= data[:-1] != 32
+        begins = np.empty(len(data), bool)
+        begins[1:] = self.apart[data[:-1], data[1:]]
         begins[bounds[:-1]] = True
         starts = np.flatnonzero(begins)
         _, first, word = np.unique(span_keys(BYTE_KEYS[data], starts), return_index=True, return_inverse=True)

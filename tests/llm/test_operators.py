@@ -16,6 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from unigram_model import unigram_model
 
 import corpus_pipeline
 from servq.llm import components, corpus_counts, exact_copies, fuse_filter, hot_keys, line_copies, mixing, ngram_model, packing, personal_data, pieces, quality, similar_sets, token_counts
@@ -136,6 +137,25 @@ def test_pieces_equal_the_library_and_decode(docs, texts):
     assert all(r.same_text for r in found.values())
 
 
+def test_a_word_is_solved_once_whatever_stands_beside_it(monkeypatch):
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    coder, solved = pieces.PieceCoder(model), []
+    monkeypatch.setattr(coder, "solve_all", lambda words: solved.extend(words) or [coder.solve(w) for w in words])
+    texts = [f"{word}{sign} {word}" for word in ["thereover", "onwhich"] for sign in ".,;漢"]
+    ids, ends = coder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == model.encode(texts)
+    assert sorted(solved) == sorted([" thereover", " onwhich", *".,;漢"])
+
+
+def test_pieces_of_a_unigram_model_equal_the_library():
+    scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.1, "aba": -5.2, "▁a": -2.7, "bb": -6.0, "c": -4.0, ".": -2.0, "▁abc": -3.3}
+    model = sentencepiece.SentencePieceProcessor(model_proto=unigram_model(scores))
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("ababcd. é") for _ in range(draw.randint(0, 30))) for _ in range(500)]
+    ids, ends = pieces.PieceCoder(model, merges=False).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == model.encode(texts)
+
+
 def test_packing_loses_no_token(docs, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
     parts = defaultdict(dict)
