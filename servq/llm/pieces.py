@@ -16,9 +16,9 @@ to all places where they stand.
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,16 +28,70 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servq.llm.arrays import BYTE_KEYS, offsets, span_keys, text_slices
+from servq.llm.arrays import BYTE_KEYS, SLICE_BYTES, offsets, span_keys, text_slices
 from servq.llm.store import whole_text
 
 MARK = "▁"  # stands for a space inside pieces
+# A Python worker keeps its coder for later tasks and jobs, so what is remembered must stay small.
 REMEMBERED = 400_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_IDS = 8 * REMEMBERED
+LONGEST_REMEMBERED = 64  # ids of a word that stays
+REMEMBERED_JOINS = 1 << 17
 # Texts coded together: the more, the fewer distinct words there are to look up.
 CODED_BYTES = 4 << 20
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all spans, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def word_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A fingerprint of the bytes from each start up to the next, made for some words at a time to keep the working arrays small."""
+    cuts = np.unique([0, *np.searchsorted(starts, np.arange(SLICE_BYTES, len(data), SLICE_BYTES)), len(starts)])
+    bounds = np.append(starts, len(data))
+    spans = zip(cuts.tolist(), cuts[1:].tolist(), strict=False)
+    return np.concatenate([span_keys(BYTE_KEYS[data[bounds[a] : bounds[b]]], starts[a:b] - starts[a]) for a, b in spans])
+
+
+class SolvedWords:
+    """The ids of words by the words' fingerprints, in packed arrays: Python objects would take several times the memory."""
+
+    def __init__(self):
+        self.keys = np.empty(0, np.uint64)  # sorted
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32)
+        self.again = np.empty(0, bool)  # whether a later call asked for the word
+        self.ids = np.empty(0, np.int32)
+
+    def find(self, keys: np.ndarray, solve: Callable[[np.ndarray], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `ids` those of each key start, and how many they are; `solve` gives the ids of keys not yet known, by their places."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[at] == keys
+        known &= at < len(self.keys)
+        self.again[at[known]] = True
+        new = np.flatnonzero(~known)
+        if len(new):
+            found = solve(new)
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            starts = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
+            columns = ((self.keys, keys[new]), (self.starts, starts), (self.sizes, sizes), (self.again, False))
+            self.keys, self.starts, self.sizes, self.again = (np.insert(old, at[new], more) for old, more in columns)
+            at = np.searchsorted(self.keys, keys)
+        return self.starts[at], self.sizes[at]
+
+    def trim(self) -> None:
+        """Once there are too many words or ids, only words stay that were asked for again since the last time."""
+        if len(self.keys) <= REMEMBERED and len(self.ids) <= REMEMBERED_IDS:
+            return
+        stay = self.again & (self.sizes <= LONGEST_REMEMBERED)
+        self.ids = self.ids[spread(self.starts[stay], self.sizes[stay])]
+        self.keys, self.sizes = self.keys[stay], self.sizes[stay]
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        self.again = np.zeros(len(self.keys), bool)
+
+
 class PieceCoder:
     """Finds the ids of the pieces of texts.
 
@@ -46,8 +100,7 @@ class PieceCoder:
     """
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor, merges: bool = True):
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.solved = SolvedWords()
         size = model.get_piece_size()
         self.merges = merges
         self.bytes_of: list[bytes] = []
@@ -77,18 +130,7 @@ class PieceCoder:
             self.apart[codes[:-1], codes[1:]] = False
         self.unknown_score = min(self.scores.values()) - 10
         self.merging = cache(self._merging)
-        self.joins = lru_cache(1 << 19)(self._joins)
-
-    def ids_of(self, words: list[bytes]) -> list[bytes]:
-        """The ids of distinct words, as 32-bit numbers; words in use stay in memory."""
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        found = [self.known.get(w) or self.older.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self.solve_all([words[i].decode() for i in new]), strict=True):
-            found[i] = array("i", ids).tobytes()
-        self.known.update((w, ids) for w, ids in zip(words, found, strict=True) if len(w) <= LONGEST_REMEMBERED)
-        return found
+        self.joins = lru_cache(REMEMBERED_JOINS)(self._joins)
 
     def solve_all(self, words: list[str]) -> list[list[int]]:
         return [self.solve(w) for w in words]
@@ -176,17 +218,20 @@ class PieceCoder:
         begins[1:] = self.apart[data[:-1], data[1:]]
         begins[bounds[:-1]] = True
         starts = np.flatnonzero(begins)
-        _, first, word = np.unique(span_keys(BYTE_KEYS[data], starts), return_index=True, return_inverse=True)
+        keys, first, word = np.unique(word_keys(data, starts), return_index=True, return_inverse=True)
         stops, raw = np.append(starts[1:], len(data)), data.tobytes()
-        found = self.ids_of([raw[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)])
 
-        sizes = np.array([len(x) for x in found]) // 4
+        def solve(new: np.ndarray) -> list[list[int]]:
+            spans = zip(starts[first[new]].tolist(), stops[first[new]].tolist(), strict=True)
+            return self.solve_all([raw[a:b].decode() for a, b in spans])
+
+        places, sizes = self.solved.find(keys, solve)
         counts = sizes[word]
         text_starts = np.searchsorted(starts, bounds)
         counts[text_starts[:-1][np.diff(bounds) == 1]] = 0  # an empty text has no ids
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(found), np.int32)[places], ends[text_starts]
+        ids = self.solved.ids[spread(places[word], counts)]
+        self.solved.trim()
+        return ids, np.concatenate([[0], np.cumsum(counts)])[text_starts]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]

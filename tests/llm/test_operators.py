@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -147,6 +148,28 @@ def test_a_word_is_solved_once_whatever_stands_beside_it(monkeypatch):
     assert sorted(solved) == sorted([" thereover", " onwhich", *".,;漢"])
 
 
+def test_remembered_words_take_little_memory():
+    model = sentencepiece.SentencePieceProcessor(model_proto=unigram_model({"▁": -3.0} | {a + b: -2.0 for a in "abcdefghij" for b in ["", *"abcdefghij"]}))
+    coder, words = pieces.PieceCoder(model, merges=False), 50_000
+    texts = pa.array([" ".join(str(i).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(100_000, 100_000 + words))])
+    tracemalloc.start()
+    coder.encode(texts)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100 * words
+
+
+def test_pieces_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 20)
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    coder, draw = pieces.PieceCoder(model), random.Random(3)
+    for _ in range(40):
+        texts = [" ".join(f"word{draw.randint(0, 9)} {draw.randint(0, 999)}" for _ in range(draw.randint(0, 6))) for _ in range(5)] + ["", "x" * 300]
+        ids, ends = coder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == model.encode(texts)
+    assert len(coder.solved.keys) < 100
+
+
 def test_pieces_of_a_unigram_model_equal_the_library():
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.1, "aba": -5.2, "▁a": -2.7, "bb": -6.0, "c": -4.0, ".": -2.0, "▁abc": -3.3}
     model = sentencepiece.SentencePieceProcessor(model_proto=unigram_model(scores))
